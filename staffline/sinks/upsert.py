@@ -1,0 +1,44 @@
+"""Upserts into a Parquet table by key, for streaming outputs.
+
+Plain Parquet has no MERGE, so the table is partitioned into hash buckets of the key. An
+upsert rewrites only the buckets a batch touches: old rows of those buckets minus the
+changed keys, plus the changed rows. Re-running a batch gives the same table, so a batch
+replayed after a failure is harmless. The merged rows are checkpointed before the
+overwrite, which both cuts lineage and keeps the write from reading its own output.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from staffline.workspace import cut_lineage
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def upsert_by_key(changed: DataFrame, path: str, keys: Sequence[str], buckets: int = 16) -> None:
+    """Replace the rows of ``changed``'s keys in the table at ``path`` (creating it if absent)."""
+    spark = changed.sparkSession
+    changed = cut_lineage(changed.withColumn(BUCKET, bucket_of(keys, buckets)))
+    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    try:
+        old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+        merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
+    except AnalysisException:
+        merged = changed
+    merged = cut_lineage(merged)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def read_upserted(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
