@@ -403,3 +403,113 @@ def run_archive_month(spark: SparkSession, data_dir: str, year: int | None = Non
         y, m = (latest.year, latest.month - 1) if latest.month > 1 else (latest.year - 1, 12)
         year, month = (year or y), (month or m)
     return archive_month(spark, live, archive, year, month)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql_case(column: str, mapping: Mapping[str, str], quote_values: bool = True) -> str:
+    arms = " ".join(f"WHEN '{k}' THEN {repr(v) if quote_values else v}" for k, v in mapping.items())
+    return f"CASE {column} {arms} END"
+
+
+_SQL_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_SQL_DUR = f"regexp_replace(time_tracked_text, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
+_SQL_INT = r"'^\s*[+-]?[0-9]+\s*$'"
+_SQL_NUM = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_SQL_CLOCK_OK = (f"(regexp_matches(split_part(d, ':', 1), {_SQL_INT}) AND regexp_matches(split_part(d, ':', 2), {_SQL_INT}))")
+_SQL_READABLE = (f"CASE WHEN d IS NULL OR d = '' THEN false WHEN contains(d, ':') THEN {_SQL_CLOCK_OK} "
+                 f"ELSE regexp_matches(d, {_SQL_NUM}) END")
+_SQL_HOURS = (f"CASE WHEN d IS NULL OR d = '' THEN 0.0 "
+              f"WHEN contains(d, ':') THEN CASE WHEN {_SQL_CLOCK_OK} THEN "
+              f"round(CAST(trim(split_part(d, ':', 1)) AS BIGINT) + CAST(trim(split_part(d, ':', 2)) AS BIGINT) / 60.0, 2) "
+              f"ELSE 0.0 END "
+              f"ELSE COALESCE(CASE WHEN regexp_matches(d, {_SQL_NUM}) THEN TRY_CAST(d AS DOUBLE) END, 0.0) END")
+
+ENTRIES_SQL = f"""
+SELECT CAST(try_strptime(split_part(start_text, ',', 1), '%m/%d/%Y') AS DATE) AS "Date",
+       strftime(CAST(try_strptime(split_part(start_text, ',', 1), '%m/%d/%Y') AS DATE), '%Y-%m') AS Month_Year,
+       COALESCE({_sql_case('category', CATEGORY_TO_CLIENT)}, category) AS Client,
+       username AS Name, {_SQL_HOURS} AS Billable_Hours, task_name AS Task, custom_task_id AS Task_ID,
+       time_entry_id, export_file, category
+FROM (SELECT *, {_SQL_DUR} AS d FROM time_entries)
+"""
+
+PRICED_SQL = f"""
+SELECT *, rate AS Rate,
+       CAST(round_even(CAST(Billable_Hours AS DECIMAL(24,6)) * rate, 2) AS DECIMAL(18,2)) AS Amount
+FROM (SELECT *, CAST({_sql_case('Client', CLIENT_RATES, quote_values=False)} AS DECIMAL(10,2)) AS rate FROM ({ENTRIES_SQL}))
+"""
+
+CLEAN_TIME_ENTRIES_SQL = f"""SELECT "Date", Month_Year, Client, Name, Billable_Hours, Task, Task_ID FROM ({ENTRIES_SQL})"""
+
+BILLING_TOTALS_BY_MEMBER_SQL = f"""
+SELECT Name, COUNT(*) AS entries, SUM(Billable_Hours) AS hours, CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount
+FROM ({PRICED_SQL}) WHERE Name IS NOT NULL GROUP BY Name
+"""
+
+BILLING_TOTALS_BY_CLIENT_MONTH_SQL = f"""
+SELECT Client, Month_Year, SUM(Billable_Hours) AS hours, CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount
+FROM ({PRICED_SQL}) WHERE Client IS NOT NULL AND Month_Year IS NOT NULL GROUP BY Client, Month_Year
+"""
+
+BILLING_REPORT_PERIOD_SQL = f"""
+SELECT COUNT(*) AS entries, COALESCE(SUM(Billable_Hours), 0.0) AS hours,
+       CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount, MIN("Date") AS first_date, MAX("Date") AS last_date,
+       CAST(date_trunc('month', MIN("Date")) AS DATE) AS period_start, last_day(MAX("Date")) AS period_end
+FROM ({PRICED_SQL})
+"""
+
+CLIENT_BUDGET_SUMMARY_SQL = f"""
+WITH per_client AS (
+    SELECT Client, SUM(Billable_Hours) AS hours, CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount
+    FROM ({PRICED_SQL}) WHERE Client IS NOT NULL GROUP BY Client),
+  priced AS (
+    SELECT *, CAST(COALESCE({_sql_case('Client', CLIENT_RATES, quote_values=False)}, 0) AS DECIMAL(10,2)) AS rate,
+           CAST(COALESCE({_sql_case('Client', CLIENT_BUDGETS, quote_values=False)}, 0) AS DECIMAL(18,2)) AS budget
+    FROM per_client)
+SELECT Client, hours, rate, amount, budget, CAST(budget - amount AS DECIMAL(18,2)) AS remaining,
+       CASE WHEN amount > 0 THEN CAST(budget - amount AS DOUBLE) / CAST(amount AS DOUBLE) END AS months_left
+FROM priced
+"""
+
+BUDGET_ALERTS_SQL = f"""
+SELECT Client, amount, remaining, months_left FROM ({CLIENT_BUDGET_SUMMARY_SQL})
+WHERE amount > 0 AND months_left < 2
+"""
+
+BAD_DURATION_COUNTS_SQL = f"""
+SELECT export_file, COUNT(*) AS entries, COUNT(*) FILTER (WHERE NOT ({_SQL_READABLE})) AS bad
+FROM (SELECT *, {_SQL_DUR} AS d FROM time_entries) GROUP BY export_file
+"""
+
+ENTRY_REVISIONS_SQL = """
+SELECT time_entry_id, COUNT(DISTINCT export_file) AS exports, COUNT(*) AS rows, MIN(export_file) AS first_file,
+       MAX(export_file) AS last_file, COUNT(DISTINCT COALESCE('v:' || time_tracked_text, 'null')) > 1 AS changed
+FROM time_entries GROUP BY time_entry_id HAVING COUNT(*) > 1
+"""
+
+MEMBER_WEEKLY_HOURS_SQL = f"""
+SELECT Name, CAST(date_trunc('week', "Date") AS DATE) AS week,
+       COALESCE(SUM(Billable_Hours) FILTER (WHERE category IN ({", ".join(repr(k) for k in CATEGORY_TO_CLIENT)})), 0.0)
+         AS client_hours,
+       COALESCE(SUM(Billable_Hours) FILTER (WHERE category IS NULL OR category NOT IN
+         ({", ".join(repr(k) for k in CATEGORY_TO_CLIENT)})), 0.0) AS other_hours
+FROM ({ENTRIES_SQL}) GROUP BY Name, CAST(date_trunc('week', "Date") AS DATE)
+"""
+
+MONTHLY_BILLING_RUN_SQL = f"""
+SELECT "Date", Month_Year, Client, Name, Billable_Hours, Task, Task_ID, Rate, Amount
+FROM ({PRICED_SQL}) WHERE export_file = (SELECT MAX(export_file) FROM time_entries)
+"""
+
+ARCHIVE_MONTH_SQL = f"""
+WITH e AS ({CLEAN_TIME_ENTRIES_SQL}),
+     target AS (SELECT strftime(CAST(date_trunc('month', MAX("Date")) AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS m FROM e)
+SELECT e.* FROM e, target WHERE e.Month_Year = target.m
+"""
+
+INGEST_NEW_EXPORTS_SQL = f"""
+SELECT "Date", Month_Year, Client, Name, Billable_Hours, Task, Task_ID, time_entry_id, export_file
+FROM ({ENTRIES_SQL})
+QUALIFY ROW_NUMBER() OVER (PARTITION BY time_entry_id ORDER BY export_file) = 1
+"""

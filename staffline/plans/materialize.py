@@ -136,3 +136,14 @@ def run_orders_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return publish_orders_per_item(spark, read_order_seed(spark, data_dir), run_database(spark, "orders"),
                                    fail_on_audit=False)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+AUDIT_ITEM_ORDERS_SQL = "SELECT id, item_id, event_date FROM item_orders WHERE item_id < 0"
+CHECK_GRAIN_SQL = "SELECT id, COUNT(*) AS rows FROM item_orders GROUP BY id HAVING COUNT(*) > 1"
+DAILY_ORDERS_BY_ITEM_SQL = """
+SELECT event_date, item_id, COUNT(DISTINCT id) AS orders, COUNT(*) AS rows FROM item_orders GROUP BY event_date, item_id
+"""
+ORDERS_PER_ITEM_SQL = "SELECT item_id, COUNT(DISTINCT id) AS num_orders FROM item_orders GROUP BY item_id"
+MATERIALIZE_TIME_RANGE_SQL = "SELECT id, item_id, event_date FROM item_orders"

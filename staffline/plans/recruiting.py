@@ -485,3 +485,177 @@ def run_application_progress(spark, data_dir):
         _t(spark, data_dir, "requisitions"), _t(spark, data_dir, "firms"), _t(spark, data_dir, "applicants"),
         _t(spark, data_dir, "applications"), _t(spark, data_dir, "portal_events", _EVENT_COLS),
         _t(spark, data_dir, "screen_scores"), _t(spark, data_dir, "recruiters"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_HIRE = "event_kind = 'offer_response' AND type_id IS NOT NULL AND type_id NOT IN (2, 3, 4, 5, 6)"
+_SQL_RECRUITER_NAME = "COALESCE(u.first_name, '') || ' ' || COALESCE(u.last_name, '')"
+_SQL_BAND = """CASE WHEN chat_score > 86 OR resume_score > 81 THEN 'GREEN'
+                    WHEN chat_score > 67 OR resume_score > 57 THEN 'YELLOW'
+                    WHEN chat_score >= 0 OR resume_score >= 0 THEN 'RED' ELSE 'NONE' END"""
+
+REQUISITION_SCOPE_SQL = """
+SELECT r.requisition_id, r.firm_id, f.name AS firm_name, r.requisition_key, r.fill_by,
+       CASE WHEN r.requisition_key LIKE '%Pipeline%' THEN 1 ELSE 0 END AS pipeline_flag, r.is_pipeline,
+       CASE WHEN r.use_ai_screen THEN 'MINNIE' ELSE 'NO AI' END AS ai_method
+FROM requisitions r JOIN firms f ON f.firm_id = r.firm_id
+WHERE r.fill_by >= DATE '2024-01-01'
+"""
+
+FIRST_VIEW_PER_PAIR_SQL = f"""
+SELECT e.requisition_id, e.applicant_id, e.created_at AS first_view_at, e.recruiter_id,
+       CASE WHEN u.recruiter_id IS NOT NULL THEN {_SQL_RECRUITER_NAME} END AS recruiter_name
+FROM portal_events e LEFT JOIN recruiters u ON u.recruiter_id = e.recruiter_id
+WHERE e.event_kind = 'view'
+QUALIFY ROW_NUMBER() OVER (PARTITION BY e.requisition_id, e.applicant_id
+                           ORDER BY e.created_at, e.recruiter_id NULLS LAST) = 1
+"""
+
+FIRST_STAGE_TIMES_SQL = f"""
+SELECT e.requisition_id, e.applicant_id, e.type_id AS stage, e.created_at AS first_at, e.recruiter_id,
+       CASE WHEN u.recruiter_id IS NOT NULL THEN {_SQL_RECRUITER_NAME} END AS recruiter_name
+FROM portal_events e LEFT JOIN recruiters u ON u.recruiter_id = e.recruiter_id
+WHERE e.event_kind = 'stage' AND e.type_id IN (2, 3, 4, 5, 7, 8) AND e.created_at >= TIMESTAMP '2024-01-01'
+QUALIFY ROW_NUMBER() OVER (PARTITION BY e.requisition_id, e.applicant_id, e.type_id
+                           ORDER BY e.created_at, e.recruiter_id NULLS LAST) = 1
+"""
+
+FIRST_HIRE_PER_PAIR_SQL = f"""
+SELECT requisition_id, applicant_id, MIN(created_at) AS first_hire_date FROM portal_events
+WHERE {_SQL_HIRE} AND created_at >= TIMESTAMP '2024-01-01' GROUP BY requisition_id, applicant_id
+"""
+
+CURRENT_STAGE_PER_PAIR_SQL = """
+WITH s AS (SELECT * FROM portal_events WHERE event_kind = 'stage' AND type_id IS NOT NULL),
+     last AS (SELECT requisition_id, applicant_id, type_id AS last_stage, created_at AS last_at FROM s
+              QUALIFY ROW_NUMBER() OVER (PARTITION BY requisition_id, applicant_id ORDER BY created_at DESC, type_id DESC) = 1),
+     n AS (SELECT requisition_id, applicant_id, COUNT(DISTINCT event_id) AS stage_events FROM s GROUP BY 1, 2)
+SELECT last.requisition_id, last.applicant_id, last_stage, last_at, stage_events
+FROM last JOIN n USING (requisition_id, applicant_id)
+"""
+
+PRESCORE_VIEWS_SQL = """
+WITH v AS (SELECT requisition_id, applicant_id, MIN(created_at) AS first_view_at FROM portal_events
+           WHERE event_kind = 'view' GROUP BY 1, 2),
+     c AS (SELECT requisition_id, applicant_id, MIN(created_at) FILTER (WHERE score_kind = 'chat') AS chat_at,
+                  MIN(created_at) FILTER (WHERE score_kind = 'resume') AS resume_at
+           FROM screen_scores GROUP BY 1, 2)
+SELECT requisition_id, applicant_id, v.first_view_at, c.chat_at, c.resume_at,
+       COALESCE(v.first_view_at < COALESCE(c.chat_at, c.resume_at), false) AS is_prescore_view
+FROM v FULL OUTER JOIN c USING (requisition_id, applicant_id)
+"""
+
+SCORE_FANOUT_PAIRS_SQL = """
+SELECT requisition_id, applicant_id, chat_rows, resume_rows, greatest(chat_rows, 1) * greatest(resume_rows, 1) AS fanout
+FROM (SELECT requisition_id, applicant_id, COUNT(*) FILTER (WHERE score_kind = 'chat') AS chat_rows,
+             COUNT(*) FILTER (WHERE score_kind = 'resume') AS resume_rows FROM screen_scores GROUP BY 1, 2)
+WHERE chat_rows > 1 OR resume_rows > 1
+"""
+
+SCREENING_SCORE_BANDS_SQL = f"""
+WITH p AS (SELECT DISTINCT requisition_id, applicant_id FROM screen_scores),
+     c AS (SELECT requisition_id, applicant_id, score AS chat_score FROM screen_scores WHERE score_kind = 'chat'),
+     r AS (SELECT requisition_id, applicant_id, score AS resume_score FROM screen_scores WHERE score_kind = 'resume')
+SELECT p.requisition_id, p.applicant_id, c.chat_score, r.resume_score, {_SQL_BAND} AS ai_category
+FROM p LEFT JOIN c USING (requisition_id, applicant_id) LEFT JOIN r USING (requisition_id, applicant_id)
+"""
+
+APPLICANT_DISPLAY_NAMES_SQL = """
+SELECT 'applicant' AS kind, applicant_id AS id, first_name || ' ' || last_name AS name FROM applicants
+UNION ALL
+SELECT 'recruiter', recruiter_id, COALESCE(first_name, '') || ' ' || COALESCE(last_name, '') FROM recruiters
+"""
+
+APPLICANT_SOURCES_SQL = """
+SELECT a.applicant_id, a.requisition_id, r.firm_id AS client_id, a.applicant_source_id, s.name AS applicant_source_name,
+       s.url_code AS source_url_code, a.created_at AS application_date, a.job_listing_id, a.is_from_api,
+       a.is_internal_move, p.first_name, p.last_name, p.email, p.created_at AS applicant_first_created_at
+FROM applications a
+JOIN requisitions r ON r.requisition_id = a.requisition_id
+JOIN source_channels s ON s.source_id = a.applicant_source_id
+JOIN applicants p ON p.applicant_id = a.applicant_id
+WHERE p.deleted_at IS NULL
+"""
+
+DISTINCT_APPLICATIONS_SQL = """
+SELECT requisition_id, applicant_id, created_at, applicant_source_id, job_listing_id, is_from_api, is_internal_move,
+       COUNT(*) AS copies
+FROM applications GROUP BY ALL
+"""
+
+_SQL_PAIRS = """(SELECT requisition_id, applicant_id, MIN(created_at) AS applied_at FROM applications GROUP BY 1, 2)"""
+_SQL_HIRES = f"""(SELECT requisition_id, applicant_id, MIN(created_at) AS hired_at FROM portal_events
+                  WHERE {_SQL_HIRE} GROUP BY 1, 2)"""
+
+TIME_TO_HIRE_SQL = f"""
+SELECT p.requisition_id, COUNT(*) AS pairs, COUNT(h.hired_at) AS hired,
+       AVG((epoch_us(h.hired_at) - epoch_us(p.applied_at)) / 86400000000.0) AS avg_days_to_hire
+FROM {_SQL_PAIRS} p LEFT JOIN {_SQL_HIRES} h USING (requisition_id, applicant_id)
+GROUP BY p.requisition_id
+"""
+
+REQUISITION_FILL_STATUS_SQL = f"""
+WITH as_of AS (SELECT CAST(MAX(created_at) AS DATE) AS d FROM portal_events),
+     h AS (SELECT requisition_id, COUNT(DISTINCT applicant_id) AS hires FROM portal_events WHERE {_SQL_HIRE} GROUP BY 1)
+SELECT r.requisition_id, r.fill_by, COALESCE(h.hires, 0) AS hires,
+       CASE WHEN COALESCE(h.hires, 0) = 0 AND r.fill_by < as_of.d
+            THEN CAST(date_diff('day', r.fill_by, as_of.d) AS INTEGER) END AS days_past_fill_by
+FROM requisitions r LEFT JOIN h USING (requisition_id) CROSS JOIN as_of
+"""
+
+FUNNEL_STAGE_COUNTS_SQL = f"""
+WITH p AS (SELECT p.requisition_id, p.applicant_id, r.firm_id, strftime(p.applied_at, '%Y-%m') AS month
+           FROM {_SQL_PAIRS} p JOIN requisitions r USING (requisition_id)),
+     s AS (SELECT DISTINCT requisition_id, applicant_id, type_id AS stage FROM portal_events
+           WHERE event_kind = 'stage' AND type_id BETWEEN 1 AND 8)
+SELECT firm_id, month, stage, COUNT(*) AS pairs FROM p JOIN s USING (requisition_id, applicant_id) GROUP BY 1, 2, 3
+UNION ALL
+SELECT firm_id, month, 0, COUNT(*) FROM p GROUP BY 1, 2
+"""
+
+RECRUITER_WEEKLY_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, recruiter_id, event_kind, applicant_id, created_at FROM portal_events
+           WHERE recruiter_id IS NOT NULL)
+SELECT e.recruiter_id, CAST(date_trunc('week', e.created_at) AS DATE) AS week,
+       COUNT(*) FILTER (WHERE event_kind = 'view') AS views, COUNT(*) FILTER (WHERE event_kind = 'stage') AS stages,
+       COUNT(*) FILTER (WHERE event_kind = 'offer_response') AS offers, COUNT(DISTINCT applicant_id) AS applicants,
+       bool_or(u.recruiter_id IS NOT NULL) AS known
+FROM e LEFT JOIN recruiters u ON u.recruiter_id = e.recruiter_id
+GROUP BY 1, 2
+"""
+
+SOURCE_EFFECTIVENESS_SQL = f"""
+WITH h AS (SELECT DISTINCT requisition_id, applicant_id FROM portal_events WHERE {_SQL_HIRE}),
+     a AS (SELECT a.*, h.requisition_id IS NOT NULL AS hired FROM applications a
+           LEFT JOIN h USING (requisition_id, applicant_id))
+SELECT a.applicant_source_id, MAX(s.name) AS source_name, COUNT(*) AS applications,
+       COUNT(DISTINCT a.applicant_id) AS applicants,
+       COUNT(DISTINCT CASE WHEN hired THEN (a.requisition_id, a.applicant_id) END) AS hired_pairs
+FROM a LEFT JOIN source_channels s ON s.source_id = a.applicant_source_id
+GROUP BY a.applicant_source_id
+"""
+
+AI_SCREENING_COVERAGE_SQL = """
+WITH s AS (SELECT requisition_id, applicant_id, bool_or(score_kind = 'chat') AS has_chat,
+                  bool_or(score_kind = 'resume') AS has_resume FROM screen_scores GROUP BY 1, 2)
+SELECT r.firm_id, strftime(a.created_at, '%Y-%m') AS month,
+       CASE WHEN r.use_ai_screen THEN 'MINNIE' ELSE 'NO AI' END AS ai_method,
+       COUNT(*) AS applications, COUNT(*) FILTER (WHERE s.has_chat) AS completed_bot,
+       COUNT(*) FILTER (WHERE s.has_resume) AS resume_scored
+FROM applications a JOIN requisitions r USING (requisition_id)
+LEFT JOIN s USING (requisition_id, applicant_id)
+GROUP BY 1, 2, 3
+"""
+
+STREAM_FIRST_STAGE_TIMES_SQL = """
+SELECT requisition_id, applicant_id, type_id AS stage, created_at AS first_at, event_id FROM portal_events
+WHERE event_kind = 'stage' AND type_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY requisition_id, applicant_id, type_id ORDER BY created_at, event_id) = 1
+"""
+
+STREAM_HOURLY_PORTAL_COUNTS_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, event_kind, COUNT(DISTINCT event_id) AS events,
+       COUNT(DISTINCT event_id) FILTER (WHERE loaded_at > created_at + INTERVAL 1 DAY) AS late_events
+FROM portal_events GROUP BY 1, 2
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import effective_hire
 from staffline.functions.scores import score_band
 from staffline.operators.matching import nearest_by_date
-from staffline.plans.workforce import clean_roster, latest_rows, tenure_columns
+from staffline.plans.workforce import CLEAN_ROSTER_SQL, clean_roster, latest_rows, tenure_columns
 from staffline.sources.tables import read_table
 
 EXCLUDED_REASON = "Company Code Change"
@@ -160,3 +160,35 @@ def run_scored_tenure(spark, data_dir):
     return scored_tenure(_latest(spark, data_dir), read_table(spark, data_dir, "departments"),
                          read_table(spark, data_dir, "firms"), read_table(spark, data_dir, "requisitions"),
                          read_table(spark, data_dir, "screen_scores"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_LATEST = f"""(SELECT * FROM ({CLEAN_ROSTER_SQL}) h
+                   WHERE snapshot_date = (SELECT MAX(workbook_date) FROM roster_rows))"""
+
+ROSTER_REQUISITION_BACKFILL_SQL = f"""
+SELECT h.associate_id, h.requisition_key, h.requisition_id, COALESCE(h.requisition_id, r.requisition_id) AS calc_requisition_id,
+       r.is_pipeline, r.use_ai_screen
+FROM {_SQL_LATEST} h LEFT JOIN requisitions r ON r.requisition_key = h.requisition_key
+"""
+
+TENURE_PASS_ROUTING_SQL = f"""
+SELECT h.associate_id, h.applicant_id, h.requisition_id, r.is_pipeline,
+       CASE WHEN h.rehire_date IS NOT NULL THEN 3
+            WHEN h.requisition_id IS NOT NULL AND NOT COALESCE(r.is_pipeline, false) THEN 1
+            WHEN h.requisition_id IS NOT NULL AND r.is_pipeline THEN 2 ELSE 0 END AS pass
+FROM {_SQL_LATEST} h LEFT JOIN requisitions r ON r.requisition_key = h.requisition_key
+WHERE COALESCE(h.termination_reason, '') <> 'Company Code Change' AND h.client <> 'INTERNAL'
+"""
+
+NEAREST_REQUISITION_MATCH_SQL = f"""
+WITH w AS (SELECT DISTINCT h.applicant_id, COALESCE(h.rehire_date, h.hire_date) AS calc_hire_date, d.firm_id
+           FROM {_SQL_LATEST} h JOIN departments d ON d.code = h.home_department_code
+           WHERE h.applicant_id IS NOT NULL AND COALESCE(h.rehire_date, h.hire_date) IS NOT NULL AND d.firm_id IS NOT NULL)
+SELECT w.applicant_id, w.firm_id, w.calc_hire_date, r.requisition_id, r.fill_by,
+       CAST(abs(date_diff('day', w.calc_hire_date, r.fill_by)) AS INTEGER) AS distance_days
+FROM w JOIN requisitions r ON r.firm_id = w.firm_id AND r.fill_by IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY w.applicant_id, w.calc_hire_date, w.firm_id
+                           ORDER BY abs(date_diff('day', w.calc_hire_date, r.fill_by)), r.requisition_id) = 1
+"""

@@ -465,3 +465,175 @@ def run_weekly_roster_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from staffline.workspace import run_database
 
     return weekly_roster_load(spark, _raw(spark, data_dir), run_database(spark, "roster"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in SQL over tables registered under their own names; the tests
+# compare each job with its statement.
+
+_SQL_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
+
+
+def _sql_date(c: str) -> str:
+    s = _sql_strip(c)
+    return (f"CAST(COALESCE(try_strptime({s}, '%Y-%m-%d'), try_strptime({s}, '%Y-%m-%d %H:%M:%S'), "
+            f"try_strptime({s}, '%m/%d/%Y')) AS DATE)")
+
+
+def _sql_integral(c: str) -> str:
+    d = f"TRY_CAST({_sql_strip(c)} AS DECIMAL(38,9))"
+    return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END"
+
+
+def _sql_pad(c: str) -> str:
+    s = _sql_strip(c)
+    return (f"CASE WHEN ({s} LIKE '-%' OR {s} LIKE '+%') AND length({s}) < 6 "
+            f"THEN left({s}, 1) || lpad(substr({s}, 2), 5, '0') ELSE lpad({s}, 6, '0') END")
+
+
+def _sql_clean_column(name: str) -> str:
+    if name in DATE_COLUMNS:
+        return f"{_sql_date(name)} AS {name}"
+    if name in ID_COLUMNS:
+        return f"{_sql_integral(name)} AS {name}"
+    if name == "home_department_code":
+        return f"{_sql_pad(name)} AS {name}"
+    return f"{_sql_strip(name)} AS {name}"
+
+
+CLEAN_ROSTER_SQL = (
+    "SELECT workbook_date AS snapshot_date, "
+    + ", ".join(_sql_clean_column(c) for c in ROSTER_TEXT_COLUMNS)
+    + " FROM roster_rows"
+)
+
+_SQL_ACTIVE = """
+    position_status = 'Active' AND file_number IS NOT NULL AND client_code IS NOT NULL
+    AND client_code NOT IN ('01100') AND COALESCE(rehire_date, hire_date) < snapshot_date
+"""
+
+ACTIVE_HEADCOUNT_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL})
+SELECT snapshot_date, snapshot_date - 7 AS report_date, home_department_code AS department_number,
+       COUNT(DISTINCT associate_id) AS active_count, CAST(snapshot_date AS TIMESTAMP) AS created_at
+FROM history
+WHERE {_SQL_ACTIVE} AND home_department_code IS NOT NULL
+GROUP BY snapshot_date, home_department_code, home_department_description
+"""
+
+WEEKLY_ROSTER_LOAD_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL}),
+     week AS (SELECT * FROM history WHERE snapshot_date = (SELECT max(workbook_date) FROM roster_rows))
+SELECT snapshot_date, snapshot_date - 7 AS report_date, home_department_code AS department_number,
+       COUNT(DISTINCT associate_id) AS active_count, CAST(snapshot_date AS TIMESTAMP) AS created_at
+FROM week
+WHERE {_SQL_ACTIVE} AND home_department_code IS NOT NULL
+GROUP BY snapshot_date, home_department_code, home_department_description
+"""
+
+HEADCOUNT_TREND_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL}),
+     counts AS (
+        SELECT home_department_code AS department_number, snapshot_date, COUNT(DISTINCT associate_id) AS n
+        FROM history WHERE {_SQL_ACTIVE} AND home_department_code IS NOT NULL
+        GROUP BY home_department_code, home_department_description, snapshot_date),
+     per_dept AS (SELECT department_number, snapshot_date, SUM(n) AS n FROM counts GROUP BY 1, 2),
+     weeks AS (SELECT DISTINCT workbook_date AS snapshot_date FROM roster_rows),
+     depts AS (SELECT DISTINCT department_number FROM per_dept),
+     grid AS (
+        SELECT d.department_number, w.snapshot_date, CAST(COALESCE(p.n, 0) AS BIGINT) AS active_count
+        FROM depts d CROSS JOIN weeks w
+        LEFT JOIN per_dept p ON p.department_number = d.department_number AND p.snapshot_date = w.snapshot_date)
+SELECT department_number, snapshot_date, active_count,
+       active_count - LAG(active_count) OVER (PARTITION BY department_number ORDER BY snapshot_date) AS change
+FROM grid
+"""
+
+CURRENT_TENURE_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL})
+SELECT *, COALESCE(rehire_date, hire_date) AS calc_hire_date,
+       COALESCE(termination_date, previous_termination_date) AS calc_termination_date,
+       snapshot_date - 7 AS report_date
+FROM history WHERE snapshot_date = (SELECT max(snapshot_date) FROM history)
+"""
+
+WORKER_TENURE_DAYS_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL}),
+     latest AS (SELECT * FROM history WHERE snapshot_date = (SELECT max(snapshot_date) FROM history))
+SELECT DISTINCT associate_id, payroll_name, COALESCE(rehire_date, hire_date) AS calc_hire_date,
+       COALESCE(termination_date, snapshot_date) AS calc_termination_date,
+       CAST(date_diff('day', COALESCE(rehire_date, hire_date), COALESCE(termination_date, snapshot_date)) AS INTEGER)
+         AS tenure_days,
+       termination_date IS NULL AS is_active
+FROM latest
+"""
+
+ROSTER_WEEK_CALENDAR_SQL = """
+WITH d AS (SELECT DISTINCT workbook_date FROM roster_rows),
+     c AS (SELECT workbook_date, CAST(date_trunc('week', workbook_date) AS DATE) AS snapshot_monday FROM d)
+SELECT workbook_date, snapshot_monday, snapshot_monday - 7 AS report_date,
+       workbook_date + CAST((8 - isodow(workbook_date)) % 7 AS INTEGER) AS next_monday,
+       isodow(workbook_date) = 1 AS is_monday,
+       'Week of ' || strftime(snapshot_monday - 7, '%Y-%m-%d') || ' through ' || strftime(snapshot_monday - 1, '%Y-%m-%d')
+         || ' (reported ' || strftime(snapshot_monday, '%Y-%m-%d') || ')' AS period_label,
+       CASE WHEN isodow(workbook_date) <> 1 THEN 'snapshot not Monday'
+            WHEN isodow(workbook_date - 7) <> 1 THEN 'report not Monday'
+            ELSE 'ok' END AS pair_check
+FROM c
+"""
+
+ROSTER_NULL_COUNTS_SQL = f"""
+SELECT workbook_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE NULLIF({_sql_strip('file_number')}, '') IS NULL) AS null_file_number,
+       COUNT(*) FILTER (WHERE NULLIF({_sql_strip('associate_id')}, '') IS NULL) AS null_associate_id
+FROM roster_rows GROUP BY workbook_date
+"""
+
+SNAPSHOT_ROW_COUNTS_SQL = f"""
+SELECT workbook_date, COUNT(*) AS rows, COUNT(DISTINCT {_sql_strip('associate_id')}) AS distinct_workers
+FROM roster_rows GROUP BY workbook_date
+"""
+
+ROSTER_WEEK_CHANGES_SQL = f"""
+WITH present AS (
+        SELECT DISTINCT workbook_date, {_sql_strip('associate_id')} AS associate_id FROM roster_rows
+        WHERE associate_id IS NOT NULL),
+     weeks AS (SELECT workbook_date, LAG(workbook_date) OVER (ORDER BY workbook_date) AS prev_week
+               FROM (SELECT DISTINCT workbook_date FROM roster_rows))
+SELECT w.workbook_date, p.associate_id, 'joined' AS change
+FROM weeks w JOIN present p ON p.workbook_date = w.workbook_date
+WHERE w.prev_week IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM present q WHERE q.workbook_date = w.prev_week AND q.associate_id = p.associate_id)
+UNION ALL
+SELECT w.workbook_date, p.associate_id, 'left' AS change
+FROM weeks w JOIN present p ON p.workbook_date = w.prev_week
+WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.workbook_date = w.workbook_date AND q.associate_id = p.associate_id)
+"""
+
+WORKER_HISTORY_SCD2_SQL = f"""
+WITH cleaned AS (
+        SELECT workbook_date, {_sql_strip('associate_id')} AS associate_id, {_sql_pad('home_department_code')} AS dept,
+               {_sql_strip('client_code')} AS client_code, {_sql_strip('position_status')} AS position_status
+        FROM roster_rows WHERE associate_id IS NOT NULL),
+     weekly AS (
+        SELECT * FROM (
+            SELECT *, ROW_NUMBER() OVER (PARTITION BY associate_id, workbook_date
+                                         ORDER BY dept NULLS FIRST, client_code NULLS FIRST, position_status NULLS FIRST) AS rn
+            FROM cleaned) WHERE rn = 1),
+     marked AS (
+        SELECT *, LAG(workbook_date) OVER w IS NULL
+                  OR (dept IS DISTINCT FROM LAG(dept) OVER w)
+                  OR (client_code IS DISTINCT FROM LAG(client_code) OVER w)
+                  OR (position_status IS DISTINCT FROM LAG(position_status) OVER w) AS is_start
+        FROM weekly WINDOW w AS (PARTITION BY associate_id ORDER BY workbook_date)),
+     versions AS (SELECT associate_id, workbook_date AS valid_from, dept, client_code, position_status
+                  FROM marked WHERE is_start)
+SELECT associate_id, valid_from, LEAD(valid_from) OVER (PARTITION BY associate_id ORDER BY valid_from) AS valid_to,
+       dept AS home_department_code, client_code, position_status,
+       LEAD(valid_from) OVER (PARTITION BY associate_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions
+"""
