@@ -435,9 +435,9 @@ FROM (SELECT *, {_SQL_DUR} AS d FROM time_entries)
 """
 
 PRICED_SQL = f"""
-SELECT *, rate AS Rate,
-       CAST(round_even(CAST(Billable_Hours AS DECIMAL(24,6)) * rate, 2) AS DECIMAL(18,2)) AS Amount
-FROM (SELECT *, CAST({_sql_case('Client', CLIENT_RATES, quote_values=False)} AS DECIMAL(10,2)) AS rate FROM ({ENTRIES_SQL}))
+SELECT *, _rate AS Rate,
+       CAST(round_even(CAST(Billable_Hours AS DECIMAL(24,6)) * _rate, 2) AS DECIMAL(18,2)) AS Amount
+FROM (SELECT *, CAST({_sql_case('Client', CLIENT_RATES, quote_values=False)} AS DECIMAL(10,2)) AS _rate FROM ({ENTRIES_SQL}))
 """
 
 CLEAN_TIME_ENTRIES_SQL = f"""SELECT "Date", Month_Year, Client, Name, Billable_Hours, Task, Task_ID FROM ({ENTRIES_SQL})"""
@@ -507,9 +507,3 @@ WITH e AS ({CLEAN_TIME_ENTRIES_SQL}),
      target AS (SELECT strftime(CAST(date_trunc('month', MAX("Date")) AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS m FROM e)
 SELECT e.* FROM e, target WHERE e.Month_Year = target.m
 """
-
-INGEST_NEW_EXPORTS_SQL = f"""
-SELECT "Date", Month_Year, Client, Name, Billable_Hours, Task, Task_ID, time_entry_id, export_file
-FROM ({ENTRIES_SQL})
-QUALIFY ROW_NUMBER() OVER (PARTITION BY time_entry_id ORDER BY export_file) = 1
-"""

@@ -647,15 +647,3 @@ FROM applications a JOIN requisitions r USING (requisition_id)
 LEFT JOIN s USING (requisition_id, applicant_id)
 GROUP BY 1, 2, 3
 """
-
-STREAM_FIRST_STAGE_TIMES_SQL = """
-SELECT requisition_id, applicant_id, type_id AS stage, created_at AS first_at, event_id FROM portal_events
-WHERE event_kind = 'stage' AND type_id IS NOT NULL
-QUALIFY ROW_NUMBER() OVER (PARTITION BY requisition_id, applicant_id, type_id ORDER BY created_at, event_id) = 1
-"""
-
-STREAM_HOURLY_PORTAL_COUNTS_SQL = """
-SELECT date_trunc('hour', created_at) AS hour, event_kind, COUNT(DISTINCT event_id) AS events,
-       COUNT(DISTINCT event_id) FILTER (WHERE loaded_at > created_at + INTERVAL 1 DAY) AS late_events
-FROM portal_events GROUP BY 1, 2
-"""

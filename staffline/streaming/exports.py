@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffline.plans.billing import ENTRY_COLUMNS, clean_time_entries
+from staffline.plans.billing import ENTRIES_SQL, ENTRY_COLUMNS, clean_time_entries
 
 
 def ingest_exports(stream: DataFrame, table_path: str, checkpoint: str, until_idle: bool = True) -> DataFrame | None:
@@ -33,3 +33,13 @@ def ingest_exports(stream: DataFrame, table_path: str, checkpoint: str, until_id
 
 def read_cleaned_entries(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*ENTRY_COLUMNS, "time_entry_id", "export_file")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# The table after all exports are ingested: each entry's row from the first export holding it.
+
+INGEST_NEW_EXPORTS_SQL = f"""
+SELECT "Date", Month_Year, Client, Name, Billable_Hours, Task, Task_ID, time_entry_id, export_file
+FROM ({ENTRIES_SQL})
+QUALIFY ROW_NUMBER() OVER (PARTITION BY time_entry_id ORDER BY export_file) = 1
+"""
