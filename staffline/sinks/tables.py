@@ -50,7 +50,13 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -
     if not table_exists(spark, table):
         df.write.mode("overwrite").partitionBy(*partition_by).saveAsTable(table)
         return
-    _aligned(df, spark, table).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        _aligned(df, spark, table).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:
