@@ -6,8 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters Python's str.strip() removes: Unicode White_Space plus the four ASCII
-# information separators (0x1C-0x1F). Java's (?U)\s covers the former.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# information separators 0x1C-0x1F.
+EDGE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -17,9 +21,10 @@ def _col(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Remove Unicode white space from both ends; NULL stays NULL, case is kept.
 
-    ``trim`` only removes spaces, so tabs, no-break spaces and line breaks need a regex.
+    Plain ``trim`` only removes spaces; trimming an explicit character set keeps tabs,
+    no-break spaces and line breaks covered without running a regex per cell.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE))
 
 
 def blank_as_null(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ def one(spark, expr, value, schema="v string"):
 
 @pytest.mark.parametrize("raw,want", [
     ("  123456 ", "123456"), ("\tActive \t", "Active"), ("\xa0Leave", "Leave"), ("x\x1c", "x"), ("a b", "a b"),
-    ("", ""), (None, None),
+    ("\u2003em\u3000", "em"), ("\u200bzero-width", "\u200bzero-width"), ("", ""), (None, None),
 ])
 def test_strip_text(spark, raw, want):
     assert one(spark, strip_text("v"), raw) == want
