@@ -137,13 +137,17 @@ def score_fanout_pairs(scores: DataFrame) -> DataFrame:
         "fanout", F.greatest("chat_rows", F.lit(1)) * F.greatest("resume_rows", F.lit(1)))
 
 
-def score_combinations(scores: DataFrame, extra_chat: Sequence[str] = (), extra_resume: Sequence[str] = ()) -> DataFrame:
-    """Every (chat row, resume row) combination per scored pair; a missing side is one NULL row.
+def score_combinations(
+    scores: DataFrame, extra_chat: Sequence[str] = (), extra_resume: Sequence[str] = (), pairs: DataFrame | None = None,
+) -> DataFrame:
+    """Every (chat row, resume row) combination per pair; a missing side is one NULL row.
 
-    The product per pair is what the reports show when both score tables are joined to a
-    pair; it is an equi-join on the pair, and its size is the report's own size.
+    ``pairs`` defaults to every scored pair. The product per pair is what the reports show
+    when both score tables are joined to a pair; it is an equi-join on the pair, and its size
+    is the report's own size.
     """
-    pairs = scores.select(*PAIR).distinct()
+    if pairs is None:
+        pairs = scores.select(*PAIR).distinct()
     chat = scores.filter(F.col("score_kind") == "chat").select(
         *PAIR, F.col("score").alias("chat_score"), *[F.col(c).alias(f"chat_{c}") for c in extra_chat])
     resume = scores.filter(F.col("score_kind") == "resume").select(
@@ -367,9 +371,9 @@ def application_progress(
         wide = first_of(wide, name, when_col, who_col)
     people = applicants.select("applicant_id", join_name_strict("first_name", "last_name").alias("applicant_name"),
                                "email", "phone_number")
-    combos = score_combinations(scores, extra_chat=("conversation_type", "created_at"), extra_resume=("created_at",))
     base = wide.join(applied, list(PAIR)).join(scope, "requisition_id").join(people, "applicant_id")
-    rows = base.join(combos, list(PAIR), "left")
+    rows = score_combinations(scores, extra_chat=("conversation_type", "created_at"), extra_resume=("created_at",),
+                              pairs=base)
     return rows.select(
         "client_id", "client_name", "requisition_id", "requisition_key", "is_pipeline", "use_ai_screen", "fill_by",
         "ai_method", "applicant_id", "applicant_name", "email", "phone_number", "chat_score",

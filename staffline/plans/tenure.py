@@ -116,10 +116,11 @@ def scored_tenure(
     winners = searching.join(nearest, ["firm_id", "calc_hire_date"]).groupBy("pass", "applicant_id").agg(
         F.min(F.struct("distance_days", "requisition_id")).alias("_w")).select(
         "pass", "applicant_id", F.col("_w.requisition_id").alias("matched_id"))
-    direct = rows.filter(F.col("pass") == 1).withColumn("calc_requisition_id", F.col("final_requisition_id"))
-    matched = rows.filter(F.col("pass") > 1).join(winners, ["pass", "applicant_id"]).withColumn(
-        "calc_requisition_id", F.col("matched_id")).drop("matched_id")
-    routed = direct.unionByName(matched)
+    # Pass 1 keeps its own requisition; passes 2 and 3 take their applicant's nearest one and
+    # drop out without a candidate. One left join keeps a single pass over the routed rows.
+    routed = rows.join(winners, ["pass", "applicant_id"], "left").withColumn(
+        "calc_requisition_id", F.when(F.col("pass") == 1, F.col("final_requisition_id")).otherwise(F.col("matched_id"))
+    ).filter(F.col("calc_requisition_id").isNotNull()).drop("matched_id")
 
     chat = scores.filter(F.col("score_kind") == "chat").select(
         "applicant_id", F.col("requisition_id").alias("calc_requisition_id"), F.col("score").alias("chat_score"))
