@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only when none is configured."""
+    """The session's checkpoint folder, setting a fresh local one only when none is configured.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so an unset folder is
+    given to the context with ``setCheckpointDir``, where later calls find it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        root = current.get()
     if not root:
         root = tempfile.mkdtemp(prefix="staffline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not current.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -27,7 +27,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="staffline-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staffline-test-"))
     yield session
 
 
