@@ -54,6 +54,7 @@ CASES = [
     (recruiting.run_source_effectiveness, recruiting.SOURCE_EFFECTIVENESS_SQL),
     (recruiting.run_current_stage_per_pair, recruiting.CURRENT_STAGE_PER_PAIR_SQL),
     (recruiting.run_ai_screening_coverage, recruiting.AI_SCREENING_COVERAGE_SQL),
+    (recruiting.run_application_progress, recruiting.APPLICATION_PROGRESS_SQL),
 ]
 
 
