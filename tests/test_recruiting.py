@@ -111,3 +111,65 @@ def test_scored_tenure_passes(spark, portal):
     w1 = [r for r in rows if r.associate_id == "W1"]
     assert len(w1) == 4 and all(r.completed_bot for r in w1)
     assert all(r.calc_client == "Firm One" for r in rows)
+
+
+def raw_roster(spark, week, rows):
+    data = []
+    for worker, app, hire, rehire, req_id, key, dept, client, reason in rows:
+        cells = {c: None for c in ROSTER_TEXT_COLUMNS}
+        cells.update(associate_id=worker, applicant_id=app, hire_date=hire, rehire_date=rehire, requisition_id=req_id,
+                     requisition_key=key, home_department_code=dept, client=client, payroll_name=worker,
+                     termination_reason=reason)
+        data.append((week, *[cells[c] for c in ROSTER_TEXT_COLUMNS]))
+    return spark.createDataFrame(data, "workbook_date date, " + ", ".join(f"{c} string" for c in ROSTER_TEXT_COLUMNS))
+
+
+def test_funnel_and_scored_tenure_match_sql_on_built_tables(spark, portal, scratch):
+    from staffline.plans.recruiting import APPLICATION_PROGRESS_SQL, run_application_progress
+    from staffline.plans.tenure import SCORED_TENURE_SQL, run_scored_tenure
+    from tests.frames import assert_same
+
+    reqs, firms, people, apps, events, scores, recruiters = portal
+    more_reqs = spark.createDataFrame([
+        (5, 1, "REQ-5", dt.date(2024, 4, 25), True, False, T(2023, 1, 1)),
+        (6, 2, "REQ-6-Pipeline", dt.date(2024, 3, 1), False, True, T(2023, 1, 1)),
+        (7, 1, "REQ-7", dt.date(2024, 4, 25), False, False, T(2023, 1, 1)),  # same fill-by as 5: tie
+    ], reqs.schema)
+    # Invented departments and weekly rosters.
+    depts = spark.createDataFrame([("000100", 1, "Dept"), ("000200", 2, "Other"), ("000300", None, "Loose")],
+                                  "code string, firm_id bigint, description string")
+    more_firms = spark.createDataFrame([(2, "Firm Two", "01300")], firms.schema)
+    more_scores = spark.createDataFrame([
+        (5, 13, "chat", 70.0, "screening", T(2024, 4, 1), None), (4, 11, "resume", 85.0, None, T(2024, 1, 2), None),
+        (4, 11, "resume", 85.0, None, T(2024, 1, 2), None),
+    ], "requisition_id bigint, applicant_id bigint, score_kind string, score double, conversation_type string, "
+       "created_at timestamp_ntz, scored_at timestamp_ntz").withColumn("score", F.col("score").cast("decimal(5,2)"))
+    latest = dt.date(2024, 6, 3)
+    roster_rows = raw_roster(spark, dt.date(2024, 5, 27), [
+        ("OLD", "10", "2024-01-01", None, "1", "REQ-4", "100", "Site", None),
+    ]).unionByName(raw_roster(spark, latest, [
+        ("W1", "10", "2024-01-01", None, "1", "REQ-4", "100", "Site", None),
+        ("W1", "10", "2024-01-01", None, "1", "REQ-4", "100", "Site", None),           # repeated row
+        ("W2", "13", "4/20/2024", None, "9", "REQ-1-Pipeline", " 100 ", "Site", ""),  # pass 2
+        ("W2b", "13", "2024-06-01", None, None, "REQ-1-Pipeline", "100", "Site", None),  # same applicant, pass 2
+        ("W3", "11", "2023-01-01", "2024-01-25", None, None, "100", "Site", None),     # rehire: pass 3
+        ("W3b", "14", "2023-01-01", "2024-02-27", None, None, "200", "Site", None),    # rehire, other firm
+        ("W6", "15", "2023-01-01", "2024-02-01", None, None, "300", "Site", None),     # firm unknown: dropped
+        ("W7", None, "2023-01-01", "2024-02-01", None, None, "100", "Site", None),     # no applicant: dropped
+        ("W8", "16", "2024-01-01", None, "4", "REQ-4", "100", "Site", "Company Code Change"),
+        ("W9", "17", "2024-01-01", None, "4", "REQ-4", "100", None, None),             # no client: dropped
+        ("W10", "18", None, None, "4", "REQ-4", "100", "Site", None),                  # no hire date, pass 1
+        ("W11", "19", "2024-01-01", None, "1", "REQ-1-Pipeline", "100", "Site", None),  # own id on pipeline req
+    ]))
+    tables = {
+        "requisitions": reqs.unionByName(more_reqs), "firms": firms.unionByName(more_firms), "applicants": people,
+        "applications": apps, "portal_events": events.withColumn("loaded_at", F.col("created_at")),
+        "screen_scores": scores.unionByName(more_scores), "recruiters": recruiters, "departments": depts,
+        "roster_rows": roster_rows,
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    tenure_rows = run_scored_tenure(spark, scratch)
+    assert {r.associate_id for r in tenure_rows.collect()} >= {"W1", "W2", "W2b", "W3", "W3b", "W10", "W11"}
+    assert_same(tenure_rows, SCORED_TENURE_SQL, scratch)
+    assert_same(run_application_progress(spark, scratch), APPLICATION_PROGRESS_SQL, scratch)
