@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between, year_floor
 from staffline.functions.scores import ai_method, pipeline_flag, score_band, viewed_before_score
-from staffline.functions.text import join_name_keep_space, join_name_strict, normalise_email, normalise_phone
+from staffline.functions.text import EDGE_SPACE, join_name_keep_space, join_name_strict, normalise_email, normalise_phone
 from staffline.operators.graph import connected_components
 from staffline.operators.ranking import conditional_first, first_per_key
 from staffline.sources.tables import read_table
@@ -724,3 +724,21 @@ JOIN applied ad USING (requisition_id, applicant_id)
 {chr(10).join(f"LEFT JOIN {n} USING (requisition_id, applicant_id)" for n in _SQL_STAGE_COLUMNS)}
 LEFT JOIN hires h USING (requisition_id, applicant_id)
 """
+
+# Components as a transitive closure over pairs that share a link: quadratic in a cluster's
+# size, so fit for checking small tables only; the Spark job propagates labels instead.
+APPLICANT_DEDUP_CLUSTERS_SQL = f"""
+WITH RECURSIVE keys AS (
+  SELECT applicant_id, 'e:' || lower(NULLIF(trim(email, '{EDGE_SPACE}'), '')) AS link FROM applicants
+  UNION ALL
+  SELECT applicant_id, 'p:' || NULLIF(CASE WHEN length(d) = 11 AND d LIKE '1%' THEN substr(d, 2) ELSE d END, '')
+  FROM (SELECT applicant_id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS d FROM applicants)),
+edges AS (SELECT DISTINCT a.applicant_id AS src, b.applicant_id AS dst
+          FROM keys a JOIN keys b ON a.link = b.link WHERE a.link IS NOT NULL),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst),
+labelled AS (
+  SELECT p.applicant_id, COALESCE(MIN(r.dst), p.applicant_id) AS cluster_id
+  FROM (SELECT DISTINCT applicant_id FROM applicants) p LEFT JOIN reach r ON r.src = p.applicant_id
+  GROUP BY p.applicant_id)
+SELECT applicant_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labelled
+"""

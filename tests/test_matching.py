@@ -86,3 +86,22 @@ def test_dedup_clusters(spark):
     df = spark.createDataFrame(rows, "applicant_id bigint, email string, phone_number string")
     got = {r.applicant_id: (r.cluster_id, r.cluster_size) for r in applicant_dedup_clusters(df).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1), 7: (7, 2), 8: (7, 2)}
+
+
+def test_dedup_clusters_match_sql(spark, scratch):
+    from staffline.plans.recruiting import APPLICANT_DEDUP_CLUSTERS_SQL, run_applicant_dedup_clusters
+    from tests.frames import assert_same
+
+    # Invented applicants; contact details are made up for the test. Chains link through
+    # alternating e-mail and phone matches.
+    rng = random.Random(11)
+    rows = []
+    for i in range(1, 400):
+        email = rng.choice([None, "", f" U{rng.randint(0, 150)}@Example.org ", f"u{rng.randint(0, 150)}@example.org"])
+        phone = rng.choice([None, "", f"1-555-{rng.randint(0, 150):04d}", f"(555) {rng.randint(0, 150):04d}", "12345678901"])
+        rows.append((i, email, phone))
+    df = spark.createDataFrame(rows, "applicant_id bigint, email string, phone_number string")
+    df.write.parquet(f"{scratch}/applicants.parquet")
+    got = run_applicant_dedup_clusters(spark, scratch)
+    assert got.filter("cluster_size > 1").count() > 0
+    assert_same(got, APPLICANT_DEDUP_CLUSTERS_SQL, scratch)

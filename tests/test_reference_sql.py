@@ -56,6 +56,7 @@ CASES = [
     (recruiting.run_current_stage_per_pair, recruiting.CURRENT_STAGE_PER_PAIR_SQL),
     (recruiting.run_ai_screening_coverage, recruiting.AI_SCREENING_COVERAGE_SQL),
     (recruiting.run_application_progress, recruiting.APPLICATION_PROGRESS_SQL),
+    (recruiting.run_applicant_dedup_clusters, recruiting.APPLICANT_DEDUP_CLUSTERS_SQL),
 ]
 
 
