@@ -203,6 +203,30 @@ def headcount_trend(history: DataFrame, excluded_codes: Sequence[str] = EXCLUDED
     return dense.withColumn("change", (F.col("active_count") - F.lag("active_count").over(w)).cast("bigint"))
 
 
+def headcount_by_firm(
+    history: DataFrame,
+    departments: DataFrame,
+    firms: DataFrame,
+    excluded_codes: Sequence[str] = EXCLUDED_CLIENT_CODES,
+) -> DataFrame:
+    """Distinct active associates per roster week and the firm their department belongs to.
+
+    Activity is judged as for the department headcount. The firm comes from the department
+    list on the padded code; a code listed under two firms counts its workers for both, and
+    workers whose department has no known firm are counted under a NULL firm so none drop
+    out of the weekly total. An associate in several departments of one firm counts once.
+    """
+    depts = departments.select(F.col("code").alias("home_department_code"), "firm_id").distinct()
+    names = firms.select("firm_id", F.col("name").alias("firm_name"))
+    active = history.filter(active_worker_filter(excluded_codes)).select(
+        "snapshot_date", "associate_id", "home_department_code")
+    counts = active.join(depts, "home_department_code", "left").groupBy("snapshot_date", "firm_id").agg(
+        F.count_distinct("associate_id").alias("active_count"))
+    return counts.join(names, "firm_id", "left").select(
+        "snapshot_date", report_date("snapshot_date").alias("report_date"), "firm_id", "firm_name",
+        F.col("active_count").cast("bigint").alias("active_count"))
+
+
 # --------------------------------------------------------------------------- tenure
 
 def current_tenure(history: DataFrame) -> DataFrame:
@@ -431,6 +455,11 @@ def run_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return headcount_trend(clean_roster(_raw(spark, data_dir)))
 
 
+def run_headcount_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount_by_firm(clean_roster(_raw(spark, data_dir)), read_table(spark, data_dir, "departments"),
+                             read_table(spark, data_dir, "firms"))
+
+
 def run_current_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_tenure(clean_roster(_raw(spark, data_dir)))
 
@@ -637,3 +666,15 @@ SELECT associate_id, valid_from, LEAD(valid_from) OVER (PARTITION BY associate_i
        LEAD(valid_from) OVER (PARTITION BY associate_id ORDER BY valid_from) IS NULL AS is_current
 FROM versions
 """
+
+HEADCOUNT_BY_FIRM_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL}),
+     depts AS (SELECT DISTINCT code, firm_id FROM departments),
+     counts AS (
+        SELECT h.snapshot_date, d.firm_id, COUNT(DISTINCT h.associate_id) AS active_count
+        FROM history h LEFT JOIN depts d ON d.code = h.home_department_code
+        WHERE {_SQL_ACTIVE}
+        GROUP BY h.snapshot_date, d.firm_id)
+SELECT c.snapshot_date, c.snapshot_date - 7 AS report_date, c.firm_id, f.name AS firm_name, c.active_count
+FROM counts c LEFT JOIN firms f ON f.firm_id = c.firm_id
+"""

@@ -38,3 +38,29 @@ def test_quantiles_within_rank_error(spark, sf001):
         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
             rank = np.searchsorted(values, getattr(got[firm], name), side="right")
             assert abs(rank - q * n) <= max(1, 0.01 * n) + 1
+
+
+def test_recruiter_view_median_within_rank_error(spark, sf001):
+    from staffline.plans.recruiting import run_recruiter_time_to_first_view
+    from tests.frames import duck
+
+    got = {r.recruiter_id: r for r in run_recruiter_time_to_first_view(spark, sf001).collect()}
+    # Brute force: every (recruiter, pair) with a view and an application, in DuckDB.
+    rows = duck(sf001).sql("""
+        WITH v AS (SELECT recruiter_id, requisition_id, applicant_id, MIN(created_at) AS seen FROM portal_events
+                   WHERE event_kind = 'view' AND recruiter_id IS NOT NULL GROUP BY 1, 2, 3),
+             a AS (SELECT requisition_id, applicant_id, MIN(created_at) AS applied FROM applications GROUP BY 1, 2)
+        SELECT recruiter_id, (epoch_us(seen) - epoch_us(applied)) / 3600e6 AS hours
+        FROM v JOIN a USING (requisition_id, applicant_id)""").fetchall()
+    by_recruiter = {}
+    for rid, hours in rows:
+        by_recruiter.setdefault(rid, []).append(hours)
+    assert by_recruiter and set(got) == set(by_recruiter)
+    names = {r.recruiter_id for r in read_table(spark, sf001, "recruiters").collect()}
+    for rid, values in by_recruiter.items():
+        values = np.sort(np.array(values))
+        n = len(values)
+        assert got[rid].viewed_pairs == n
+        assert (got[rid].recruiter_name is not None) == (rid in names)
+        rank = np.searchsorted(values, got[rid].median_hours, side="right")
+        assert abs(rank - 0.5 * n) <= max(1, 0.01 * n) + 1

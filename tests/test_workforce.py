@@ -96,3 +96,27 @@ def test_weekly_load_requires_headers(spark):
     raw = roster(spark, FIVE_WORKERS).drop("associate_id")
     with pytest.raises(ValueError, match="associate_id"):
         weekly_roster_load(spark, raw, run_database(spark, "test_roster"))
+
+
+def test_headcount_by_firm_cases(spark):
+    from staffline.plans.workforce import ROSTER_TEXT_COLUMNS, clean_roster, headcount_by_firm
+
+    # Invented roster rows: (associate, department, status, client code, hire date).
+    rows = [("A1", "100", "Active", "01200", "2024-01-01"), ("A1", "101", "Active", "01200", "2024-01-01"),
+            ("A2", "100", "Active", "01200", "2024-01-01"), ("A3", "200", "Active", "01200", "2024-01-01"),
+            ("A4", "300", "Active", "01200", "2024-01-01"), ("A5", "100", "Terminated", "01200", "2024-01-01"),
+            ("A6", "100", "Active", "01100", "2024-01-01"), ("A7", "100", "Active", "01200", "2024-06-03")]
+    data = []
+    for worker, dept, status, code, hire in rows:
+        cells = {c: None for c in ROSTER_TEXT_COLUMNS}
+        cells.update(associate_id=worker, home_department_code=dept, position_status=status, client_code=code,
+                     hire_date=hire, file_number="F" + worker)
+        data.append((dt.date(2024, 6, 3), *[cells[c] for c in ROSTER_TEXT_COLUMNS]))
+    history = clean_roster(spark.createDataFrame(
+        data, "workbook_date date, " + ", ".join(f"{c} string" for c in ROSTER_TEXT_COLUMNS)))
+    depts = spark.createDataFrame([("000100", 1, "x"), ("000101", 1, "y"), ("000200", 1, "z"), ("000200", 2, "z")],
+                                  "code string, firm_id bigint, description string")
+    firms = spark.createDataFrame([(1, "One", "c1"), (2, "Two", "c2")], "firm_id bigint, name string, firm_code string")
+    got = {r.firm_id: (r.firm_name, r.active_count) for r in headcount_by_firm(history, depts, firms).collect()}
+    # A1 counts once across two departments of firm 1; A3's code belongs to both firms; A4's to none.
+    assert got == {1: ("One", 3), 2: ("Two", 1), None: (None, 1)}
