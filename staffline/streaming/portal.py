@@ -4,7 +4,8 @@
 late and replayed events are folded in, so the table converges to the batch answer.
 ``hourly_counts`` counts distinct events per event-time hour and kind; replays share their
 ``event_id`` and arrival time, so they are dropped with state bounded by a watermark on the
-arrival time. Both aggregate in update mode and upsert only the keys a micro-batch changed.
+arrival time. Both aggregate in update mode; each micro-batch appends the keys it changed to
+a changelog table, and readers take the newest row per key.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.sinks.upsert import read_upserted, upsert_by_key
+from staffline.sinks.changelog import append_changes, read_latest
 
 STAGE_KEY = ("requisition_id", "applicant_id", "stage")
 HOUR_KEY = ("hour", "event_kind")
@@ -20,12 +21,12 @@ HOUR_KEY = ("hour", "event_kind")
 
 def _run(agg: DataFrame, keys, table_path: str, checkpoint: str, until_idle: bool):
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert_by_key(batch, table_path, keys)
+        append_changes(batch, table_path, epoch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if until_idle:
         writer.trigger(availableNow=True).start().awaitTermination()
-        return read_upserted(agg.sparkSession, table_path)
+        return read_latest(agg.sparkSession, table_path, agg.schema, keys)
     writer.start()
     return None
 
@@ -57,8 +58,16 @@ def hourly_counts(events: DataFrame, table_path: str, checkpoint: str, late_afte
     return _run(agg, HOUR_KEY, table_path, checkpoint, until_idle)
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_upserted(spark, table_path)
+def read_first_stage_times(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table of the first-stage stream."""
+    schema = "requisition_id bigint, applicant_id bigint, stage int, first_at timestamp_ntz, event_id bigint"
+    return read_latest(spark, table_path, spark.createDataFrame([], schema).schema, STAGE_KEY)
+
+
+def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table of the hourly-count stream."""
+    schema = "hour timestamp_ntz, event_kind string, events bigint, late_events bigint"
+    return read_latest(spark, table_path, spark.createDataFrame([], schema).schema, HOUR_KEY)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

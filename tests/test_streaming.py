@@ -76,3 +76,27 @@ def test_hourly_counts_drop_replays(spark, scratch):
     out = portal.hourly_counts(file_stream(spark, folder, EVENT_SCHEMA), f"{scratch}/t", f"{scratch}/ckpt")
     got = sorted((r.hour.hour, r.event_kind, r.events, r.late_events) for r in out.collect())
     assert got == [(10, "view", 2, 1), (11, "stage", 1, 0)]
+
+
+def test_changelog_replay_and_restart(spark, scratch):
+    from staffline.sinks.changelog import append_changes, read_latest
+
+    schema = "k bigint, v string"
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    append_changes(batch, f"{scratch}/log", 0)
+    append_changes(spark.createDataFrame([(2, "c")], schema), f"{scratch}/log", 1)
+    append_changes(spark.createDataFrame([(2, "c")], schema), f"{scratch}/log", 1)  # the same batch replayed
+    got = sorted(map(tuple, read_latest(spark, f"{scratch}/log", batch.schema, ["k"]).collect()))
+    assert got == [(1, "a"), (2, "c")]
+    assert read_latest(spark, f"{scratch}/none", batch.schema, ["k"]).count() == 0
+
+    # A restarted stream folds a later file with an earlier event into the existing key.
+    folder = f"{scratch}/drop"
+    os.makedirs(folder)
+    drop(spark, events([(1, "stage", 1, 2, 5, 0)]), EVENT_SCHEMA, folder, "p1", 1)
+    out = portal.first_stage_times(file_stream(spark, folder, EVENT_SCHEMA), f"{scratch}/t", f"{scratch}/ckpt")
+    assert [r.event_id for r in out.collect()] == [1]
+    drop(spark, events([(9, "stage", 1, 2, 1, 9), (10, "stage", 1, 3, 1, 9)]), EVENT_SCHEMA, folder, "p2", 2)
+    portal.first_stage_times(file_stream(spark, folder, EVENT_SCHEMA), f"{scratch}/t", f"{scratch}/ckpt")
+    got = sorted((r.stage, r.event_id) for r in portal.read_first_stage_times(spark, f"{scratch}/t").collect())
+    assert got == [(2, 9), (3, 10)]
