@@ -46,6 +46,15 @@ def next_monday(c: Column | str) -> Column:
     return F.next_day(F.date_sub(_col(c), 1), "Mon")
 
 
+def week_range(monday: Column | str) -> Column:
+    """(start, end) of the Monday-to-Sunday week starting at ``monday``; any other day fails
+    the query with an error naming the date. NULL stays NULL."""
+    m = _col(monday)
+    checked = F.when(m.isNull() | is_monday(m), m).otherwise(
+        F.raise_error(F.concat(F.lit("not a Monday: "), m.cast("string"))).cast("date"))
+    return F.when(checked.isNotNull(), F.struct(checked.alias("start"), F.date_add(checked, 6).alias("end")))
+
+
 def report_date(snapshot: Column | str, days: int = 7) -> Column:
     """The reporting week starts seven days before the snapshot Monday."""
     return F.date_sub(_col(snapshot), days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.billing import duration_is_readable, duration_to_hours, entry_amount, export_work_date
 from staffline.functions.dates import (
-    is_monday, next_monday, parse_date_text, parse_integral, period_label, week_monday, week_pair_check,
+    is_monday, next_monday, parse_date_text, parse_integral, period_label, week_monday, week_pair_check, week_range,
 )
 from staffline.functions.scores import ai_method, pipeline_flag, score_band, viewed_before_score
 from staffline.functions.text import (
@@ -130,3 +130,12 @@ def test_week_pair_check(spark, s, r, want):
 def test_period_label(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 15), dt.date(2024, 1, 8))], "s date, r date")
     assert df.select(period_label("s", "r")).first()[0] == "Week of 2024-01-08 through 2024-01-14 (reported 2024-01-15)"
+
+
+def test_week_range(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, 15),), (None,)], "d date")
+    got = [tuple(r[0]) if r[0] else None for r in df.select(week_range("d")).collect()]
+    assert got == [(dt.date(2024, 1, 15), dt.date(2024, 1, 21)), None]
+    bad = spark.createDataFrame([(dt.date(2024, 1, 16),)], "d date")
+    with pytest.raises(Exception, match="not a Monday: 2024-01-16"):
+        bad.select(week_range("d")).collect()
