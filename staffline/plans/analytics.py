@@ -34,9 +34,14 @@ DECLINED_RESPONSES = (2, 3, 4, 5, 6)
 
 # --------------------------------------------------------------------------- hire likelihood
 
-def pair_features(applications: DataFrame, scores: DataFrame, events: DataFrame) -> DataFrame:
+def pair_features(
+    applications: DataFrame, scores: DataFrame, events: DataFrame, sources: DataFrame | None = None,
+) -> DataFrame:
     """One row per applied pair: screening scores, source, view activity, timing and outcome.
 
+    The source is the channel name from ``sources`` (``source_id``, ``name``) when given, else
+    the channel id as text; a pair without a known channel has source ``none``.
+
     ``label`` is 1 for hired pairs and 0 for rejected or declined ones; open pairs have a
     NULL label. Stage events other than the closing ones are not used as features, since
     they are part of the outcome being predicted.
@@ -56,10 +61,15 @@ def pair_features(applications: DataFrame, scores: DataFrame, events: DataFrame)
               | ((F.col("event_kind") == "offer_response") & F.col("type_id").isin(list(DECLINED_RESPONSES)))).alias("closed"),
     )
     joined = first_app.join(repeats, list(PAIR)).join(score_feats, list(PAIR), "left").join(event_feats, list(PAIR), "left")
+    if sources is not None:
+        names = sources.select(F.col("source_id").alias("applicant_source_id"), F.col("name").alias("_source"))
+        joined = joined.join(names, "applicant_source_id", "left")
+    else:
+        joined = joined.withColumn("_source", F.col("applicant_source_id").cast("string"))
     label = F.when(F.col("hired"), F.lit(1.0)).when(F.col("closed"), F.lit(0.0))
     return joined.select(
         *PAIR, "applied_at",
-        F.coalesce(F.col("applicant_source_id").cast("string"), F.lit("none")).alias("source"),
+        F.coalesce(F.col("_source"), F.lit("none")).alias("source"),
         F.coalesce("chat_score", F.lit(0.0)).alias("chat_score"),
         F.coalesce("resume_score", F.lit(0.0)).alias("resume_score"),
         F.col("chat_score").isNotNull().cast("double").alias("has_chat"),
@@ -149,6 +159,7 @@ def run_hire_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "screen_scores"),
         read_table(spark, data_dir, "portal_events", ["event_id", "event_kind", "requisition_id", "applicant_id", "type_id",
                                                       "created_at"]),
+        read_table(spark, data_dir, "source_channels", ["source_id", "name"]),
     ).persist()
     model, _ = train_hire_model(feats)
     return hire_likelihood(feats, model)
