@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between
 from staffline.operators.ranking import first_per_key
-from staffline.plans.billing import clean_time_entries
+from staffline.plans.billing import ENTRIES_SQL, clean_time_entries
 from staffline.plans.recruiting import PAIR, is_hire
 from staffline.sources.tables import read_table
 
@@ -169,3 +169,28 @@ def run_hours_forecast_by_client(spark: SparkSession, data_dir: str) -> DataFram
     raw = read_table(spark, data_dir, "time_entries", ["start_text", "category", "username", "time_tracked_text",
                                                        "task_name", "custom_task_id"])
     return hours_forecast(clean_time_entries(raw))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+HOURS_FORECAST_BY_CLIENT_SQL = f"""
+WITH e AS (SELECT "Date", Client, Billable_Hours FROM ({ENTRIES_SQL}) WHERE Client IS NOT NULL AND "Date" IS NOT NULL),
+m AS (SELECT Client, CAST(date_trunc('month', "Date") AS DATE) AS month, SUM(Billable_Hours) AS hours FROM e GROUP BY 1, 2),
+last AS (SELECT MAX(month) AS last_month FROM m),
+grid AS (
+  SELECT c.Client, CAST(unnest(generate_series(c.first_month, last.last_month, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT Client, MIN(month) AS first_month FROM m GROUP BY 1) c CROSS JOIN last),
+dense AS (
+  SELECT g.Client, CAST(date_diff('month', last.last_month, g.month) AS DOUBLE) AS x, COALESCE(m.hours, 0.0) AS y
+  FROM grid g CROSS JOIN last LEFT JOIN m ON m.Client = g.Client AND m.month = g.month),
+sums AS (SELECT Client, COUNT(*) AS n, SUM(x) AS sx, SUM(y) AS sy, SUM(x * y) AS sxy, SUM(x * x) AS sxx
+         FROM dense GROUP BY Client),
+fitted AS (
+  SELECT *, CASE WHEN n > 1 AND n * sxx - sx * sx <> 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0.0 END
+              AS slope
+  FROM sums)
+SELECT Client, CAST((SELECT last_month FROM last) + INTERVAL 1 MONTH AS DATE) AS forecast_month, n AS months_observed,
+       sy / n AS mean_monthly_hours, slope AS trend_per_month,
+       greatest(0.0, (sy - slope * sx) / n + slope) AS forecast_hours
+FROM fitted
+"""
