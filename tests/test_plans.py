@@ -53,3 +53,26 @@ def test_scans_read_only_needed_columns(spark, sf001):
     read = plan.split("ReadSchema: struct<")[1].split(">")[0]
     assert "associate_id" in read and "home_department_code" in read
     assert "payroll_name" not in read and "home_phone" not in read and "email" not in read
+
+
+@pytest.mark.parametrize("job", [
+    recruiting.run_application_progress, tenure.run_scored_tenure, tenure.run_nearest_requisition_match,
+    recruiting.run_first_view_per_pair, recruiting.run_applicant_dedup_clusters, workforce.run_worker_history_scd2,
+    billing.run_monthly_billing_run,
+], ids=lambda f: f.__name__.removeprefix("run_"))
+def test_results_do_not_depend_on_partitioning(spark, sf001, job):
+    from tests.frames import rows_of
+
+    # Many small input splits, an odd shuffle width, and sort-merge joins everywhere.
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.files.maxPartitionBytes": str(64 * 1024),
+                "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    baseline = rows_of(job(spark, sf001).collect(), 6)
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        split = rows_of(job(spark, sf001).collect(), 6)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert baseline == split
