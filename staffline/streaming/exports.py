@@ -4,25 +4,39 @@ Each new export file is cleaned once and appended to the cleaned-entries table.
 seen in an earlier export is dropped, even when the repeat was edited: corrections go
 through the monthly billing run instead. The stream's checkpoint records which files were
 read and which ids were seen, so a restart reads no file twice and appends nothing twice.
-The set of seen ids is streaming state that grows with the number of entries; on a cluster
-use the RocksDB state store provider for it.
+By default the set of seen ids is streaming state that grows with the number of entries; on a
+cluster use the RocksDB state store provider for it. ``dedupe_within`` bounds it instead: an id
+is remembered until the watermark on entry start times passes the entry's start plus that
+interval. A repeat arriving later is appended again, so the interval must exceed the span over
+which exports can repeat an entry; that is why the bound is opt-in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.plans.billing import ENTRIES_SQL, ENTRY_COLUMNS, clean_time_entries
 
 
-def ingest_exports(stream: DataFrame, table_path: str, checkpoint: str, until_idle: bool = True) -> DataFrame | None:
+def ingest_exports(
+    stream: DataFrame, table_path: str, checkpoint: str, until_idle: bool = True, dedupe_within: str | None = None,
+) -> DataFrame | None:
     """Clean a stream of export rows, drop repeated ``time_entry_id`` and append to Parquet.
 
     With ``until_idle`` the query processes every file available now and stops, returning
     the table; otherwise the running query keeps polling and ``None`` is returned.
+    ``dedupe_within`` (an interval such as ``"90 days"``) bounds the seen-id state by a
+    watermark on the entry's start time (epoch milliseconds in ``start``).
     """
-    cleaned = clean_time_entries(stream, keep=("time_entry_id", "export_file"))
-    deduped = cleaned.dropDuplicates(["time_entry_id"])
+    if dedupe_within is None:
+        cleaned = clean_time_entries(stream, keep=("time_entry_id", "export_file"))
+        deduped = cleaned.dropDuplicates(["time_entry_id"])
+    else:
+        started = stream.withColumn("_started", F.timestamp_millis(F.col("start").try_cast("bigint")))
+        cleaned = clean_time_entries(started, keep=("time_entry_id", "export_file", "_started"))
+        deduped = cleaned.withWatermark("_started", dedupe_within).dropDuplicatesWithinWatermark(
+            ["time_entry_id"]).drop("_started")
     writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if until_idle:
         writer.trigger(availableNow=True).start(table_path).awaitTermination()

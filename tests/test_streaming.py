@@ -100,3 +100,23 @@ def test_changelog_replay_and_restart(spark, scratch):
     portal.first_stage_times(file_stream(spark, folder, EVENT_SCHEMA), f"{scratch}/t", f"{scratch}/ckpt")
     got = sorted((r.stage, r.event_id) for r in portal.read_first_stage_times(spark, f"{scratch}/t").collect())
     assert got == [(2, 9), (3, 10)]
+
+
+def test_ingest_with_bounded_dedupe(spark, scratch):
+    folder, table, ckpt = f"{scratch}/drop", f"{scratch}/entries", f"{scratch}/ckpt"
+    os.makedirs(folder)
+    schema = EXPORT_SCHEMA + ", start string"
+    day = 86_400_000
+    t0 = 1_704_067_200_000  # 2024-01-01 00:00 UTC in epoch milliseconds
+
+    def row(entry, file, start_ms):
+        return (*export_row(entry, file), str(start_ms))
+
+    drop(spark, [row("1", "a.csv", t0), row("2", "a.csv", t0 + day), row("2", "a.csv", t0 + day)], schema, folder, "a", 1)
+    drop(spark, [row("2", "b.csv", t0 + day), row("3", "b.csv", t0 + 100 * day)], schema, folder, "b", 2)
+    # Entry 3 moves the watermark to day 70; a new entry starting on day 2 is still kept, and
+    # entry 3 repeated within its window is dropped.
+    drop(spark, [row("4", "c.csv", t0 + 2 * day), row("3", "c.csv", t0 + 100 * day)], schema, folder, "c", 3)
+    out = exports.ingest_exports(file_stream(spark, folder, schema), table, ckpt, dedupe_within="30 days")
+    got = sorted((r.time_entry_id, r.export_file) for r in out.collect())
+    assert got == [("1", "a.csv"), ("2", "a.csv"), ("3", "b.csv"), ("4", "c.csv")]
