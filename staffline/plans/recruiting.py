@@ -375,9 +375,13 @@ def application_progress(
     names = recruiter_names(recruiters)
 
     def first_of(df: DataFrame, name: str, when_col: str, who_col: str) -> DataFrame:
+        # Every milestone joins the same, unrenamed name frame, so its broadcast is built once
+        # and reused; the name column is renamed after the join.
         picked = df.withColumn(f"_{name}_rec", F.col(f"{name}._o1")).withColumn(when_col, F.col(f"{name}._o0"))
-        rn = names.select(F.col("recruiter_id").alias(f"_{name}_rec"), F.col("recruiter_name").alias(who_col))
-        return picked.join(rn, f"_{name}_rec", "left").drop(name, f"_{name}_rec")
+        rn = names.alias(f"_n_{name}")
+        joined = picked.join(rn, F.col(f"_{name}_rec") == F.col(f"_n_{name}.recruiter_id"), "left")
+        keep = [F.col(c) for c in picked.columns if c not in (name, f"_{name}_rec")]
+        return joined.select(*keep, F.col(f"_n_{name}.recruiter_name").alias(who_col))
 
     wide = per_pair
     wide = first_of(wide, "view", "first_applicant_view_date", "first_view_recruiter_name")
