@@ -1,6 +1,7 @@
 """Approximate distinct counts and quantiles against exact values on the regular tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between
@@ -40,10 +41,12 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert abs(rank - q * n) <= max(1, 0.01 * n) + 1
 
 
-def test_recruiter_view_median_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_recruiter_view_median_within_rank_error(spark, request, tables):
     from staffline.plans.recruiting import run_recruiter_time_to_first_view
     from tests.frames import duck
 
+    sf001 = request.getfixturevalue(tables)
     got = {r.recruiter_id: r for r in run_recruiter_time_to_first_view(spark, sf001).collect()}
     # Brute force: every (recruiter, pair) with a view and an application, in DuckDB.
     rows = duck(sf001).sql("""
