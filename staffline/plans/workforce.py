@@ -227,6 +227,33 @@ def headcount_by_firm(
         F.col("active_count").cast("bigint").alias("active_count"))
 
 
+def department_turnover(history: DataFrame, excluded_codes: Sequence[str] = EXCLUDED_CLIENT_CODES) -> DataFrame:
+    """Per department and roster week: the previous week's active workers, how many of them
+    are active nowhere this week, and that share.
+
+    Activity is judged as for the headcount. Moving to another department is not leaving; a
+    worker active in two departments last week counts in both. Rows exist for departments with
+    active workers in the week before; the first roster week has none. Weeks pair through the
+    calendar of distinct snapshot dates, one row per week, which is broadcast.
+    """
+    active = history.filter(active_worker_filter(excluded_codes) & F.col("associate_id").isNotNull())
+    in_dept = active.filter(F.col("home_department_code").isNotNull()).select(
+        F.col("snapshot_date").alias("prev_week"), F.col("home_department_code").alias("department_number"),
+        "associate_id").distinct()
+    still = active.select(F.col("snapshot_date").alias("week"), "associate_id").distinct().withColumn(
+        "_stayed", F.lit(True))
+    following = history.select("snapshot_date").distinct().select(
+        F.col("snapshot_date").alias("prev_week"),
+        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("week"),
+    ).filter(F.col("week").isNotNull())
+    prior = in_dept.join(F.broadcast(following), "prev_week")
+    flagged = prior.join(still, ["week", "associate_id"], "left")
+    counts = flagged.groupBy("department_number", "week").agg(
+        F.count(F.lit(1)).alias("prior_active"), F.count_if(F.col("_stayed").isNull()).alias("leavers"))
+    return counts.select("department_number", "week", "prior_active", "leavers",
+                         (F.col("leavers") / F.col("prior_active")).alias("turnover_rate"))
+
+
 # --------------------------------------------------------------------------- tenure
 
 def current_tenure(history: DataFrame) -> DataFrame:
@@ -460,6 +487,10 @@ def run_headcount_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "firms"))
 
 
+def run_department_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return department_turnover(clean_roster(_raw(spark, data_dir)))
+
+
 def run_current_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_tenure(clean_roster(_raw(spark, data_dir)))
 
@@ -678,3 +709,19 @@ WITH history AS ({CLEAN_ROSTER_SQL}),
 SELECT c.snapshot_date, c.snapshot_date - 7 AS report_date, c.firm_id, f.name AS firm_name, c.active_count
 FROM counts c LEFT JOIN firms f ON f.firm_id = c.firm_id
 """
+
+DEPARTMENT_TURNOVER_SQL = f"""
+WITH history AS ({CLEAN_ROSTER_SQL}),
+     active AS (SELECT * FROM history WHERE {_SQL_ACTIVE} AND associate_id IS NOT NULL),
+     in_dept AS (SELECT DISTINCT snapshot_date, home_department_code AS department_number, associate_id
+                 FROM active WHERE home_department_code IS NOT NULL),
+     still AS (SELECT DISTINCT snapshot_date, associate_id FROM active),
+     weeks AS (SELECT snapshot_date AS prev_week, LEAD(snapshot_date) OVER (ORDER BY snapshot_date) AS week
+               FROM (SELECT DISTINCT snapshot_date FROM history))
+SELECT d.department_number, w.week, COUNT(*) AS prior_active, COUNT(*) FILTER (WHERE s.associate_id IS NULL) AS leavers,
+       COUNT(*) FILTER (WHERE s.associate_id IS NULL) / COUNT(*) AS turnover_rate
+FROM in_dept d JOIN weeks w ON w.prev_week = d.snapshot_date
+LEFT JOIN still s ON s.snapshot_date = w.week AND s.associate_id = d.associate_id
+WHERE w.week IS NOT NULL
+GROUP BY d.department_number, w.week
+"""

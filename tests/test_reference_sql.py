@@ -35,6 +35,7 @@ CASES = [
     (workforce.run_worker_history_scd2, workforce.WORKER_HISTORY_SCD2_SQL),
     (workforce.run_headcount_trend, workforce.HEADCOUNT_TREND_SQL),
     (workforce.run_headcount_by_firm, workforce.HEADCOUNT_BY_FIRM_SQL),
+    (workforce.run_department_turnover, workforce.DEPARTMENT_TURNOVER_SQL),
     (workforce.run_snapshot_row_counts, workforce.SNAPSHOT_ROW_COUNTS_SQL),
     (tenure.run_roster_requisition_backfill, tenure.ROSTER_REQUISITION_BACKFILL_SQL),
     (tenure.run_tenure_pass_routing, tenure.TENURE_PASS_ROUTING_SQL),

@@ -120,3 +120,30 @@ def test_headcount_by_firm_cases(spark):
     got = {r.firm_id: (r.firm_name, r.active_count) for r in headcount_by_firm(history, depts, firms).collect()}
     # A1 counts once across two departments of firm 1; A3's code belongs to both firms; A4's to none.
     assert got == {1: ("One", 3), 2: ("Two", 1), None: (None, 1)}
+
+
+def test_department_turnover_cases(spark):
+    from staffline.plans.workforce import ROSTER_TEXT_COLUMNS, clean_roster, department_turnover
+
+    # Invented roster weeks: (week, associate, department, status).
+    w1, w2, w3 = dt.date(2024, 6, 3), dt.date(2024, 6, 10), dt.date(2024, 6, 17)
+    rows = [(w1, "A", "100", "Active"), (w1, "B", "100", "Active"), (w1, "C", "100", "Active"),
+            (w1, "D", "200", "Active"), (w1, "D", "100", "Active"),
+            (w2, "A", "100", "Active"),                              # stays
+            (w2, "B", "200", "Active"),                              # moves: not a leaver
+            (w2, "C", "100", "Terminated"),                          # leaves
+            (w2, "E", "200", "Active"),                              # joins
+            (w3, "A", "100", "Active"), (w3, "B", "200", "Active")]  # E leaves
+    data = []
+    for week, worker, dept, status in rows:
+        cells = {c: None for c in ROSTER_TEXT_COLUMNS}
+        cells.update(associate_id=worker, home_department_code=dept, position_status=status, client_code="01200",
+                     hire_date="2024-01-01", file_number="F" + worker)
+        data.append((week, *[cells[c] for c in ROSTER_TEXT_COLUMNS]))
+    history = clean_roster(spark.createDataFrame(
+        data, "workbook_date date, " + ", ".join(f"{c} string" for c in ROSTER_TEXT_COLUMNS)))
+    got = {(r.department_number, r.week): (r.prior_active, r.leavers, r.turnover_rate)
+           for r in department_turnover(history).collect()}
+    # D was active in two departments in week 1 and is gone in week 2, so both lose D.
+    assert got == {("000100", w2): (4, 2, 0.5), ("000200", w2): (1, 1, 1.0),
+                   ("000100", w3): (1, 0, 0.0), ("000200", w3): (2, 1, 0.5)}
