@@ -2,10 +2,11 @@
 
 Records and keys form a bipartite graph. Each round gives every key the smallest label of
 its records and every record the smallest label of its keys; labels only shrink, so the
-rounds stop when none changes, after about as many rounds as the widest component's
-diameter. Both steps are ``groupBy(...).min`` with map-side partial aggregation, so a key
-shared by a third of all records is reduced inside each task before the shuffle. Lineage is
-cut with a reliable checkpoint every few rounds.
+rounds stop when none changes. Both steps are ``groupBy(...).min`` with map-side partial
+aggregation, so a key shared by a third of all records is reduced inside each task before
+the shuffle. Each round also replaces a record's label by its label's own label (pointer
+jumping), so a long chain of linked records settles in about logarithmically many rounds
+instead of one round per link. Lineage is cut with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
     for round_no in range(1, max_rounds + 1):
         key_label = links.join(labels, node).groupBy(key).agg(F.min("component").alias("k_label"))
         proposed = links.join(key_label, key).groupBy(node).agg(F.min("k_label").alias("proposed"))
-        updated = labels.join(proposed, node, "left").select(
+        stepped = labels.join(proposed, node, "left").select(
             node, F.least("component", F.coalesce("proposed", "component")).alias("component"))
+        # Labels are node ids of the same component, so a label's own label is a valid, smaller
+        # or equal label; the lookup uses the persisted labels of the previous round.
+        parents = labels.select(F.col(node).alias("component"), F.col("component").alias("_parent"))
+        updated = stepped.join(parents, "component", "left").select(
+            node, F.least("component", F.coalesce("_parent", "component")).alias("component"))
         updated = cut_lineage(updated) if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.join(labels.withColumnRenamed("component", "old"), node).filter(
             F.col("component") != F.col("old")).count()

@@ -105,3 +105,13 @@ def test_dedup_clusters_match_sql(spark, scratch):
     got = run_applicant_dedup_clusters(spark, scratch)
     assert got.filter("cluster_size > 1").count() > 0
     assert_same(got, APPLICANT_DEDUP_CLUSTERS_SQL, scratch)
+
+
+def test_long_chain_settles_within_default_rounds(spark):
+    # A chain of 150 records, each linked to the next, numbered so the smallest id sits at the
+    # far end; one round per link would exceed the default round limit.
+    n = 150
+    edges = [(n - i, f"k{i}") for i in range(n)] + [(n - i, f"k{i + 1}") for i in range(n)]
+    df = spark.createDataFrame(edges, "node bigint, key string")
+    got = {r.node: r.component for r in connected_components(df, "node", "key").collect()}
+    assert got == {i: 1 for i in range(1, n + 1)}
