@@ -26,9 +26,10 @@ EXCLUDED_REASON = "Company Code Change"
 INTERNAL_CLIENT = "INTERNAL"
 
 
-def latest_history(raw: DataFrame) -> DataFrame:
-    """Cleaned rows of the table-wide latest roster week (the filter runs before cleaning)."""
-    return clean_roster(latest_rows(raw, "workbook_date"))
+def latest_history(raw: DataFrame, snapshot: date | None = None) -> DataFrame:
+    """Cleaned rows of the table-wide latest roster week, or of ``snapshot`` when given (the
+    filter runs before cleaning, so it reaches the scan)."""
+    return clean_roster(latest_rows(raw, "workbook_date", snapshot))
 
 
 def tenure_population(history: DataFrame) -> DataFrame:

@@ -123,8 +123,13 @@ def latest_value(df: DataFrame, column: str):
     return df.agg(F.max(column).alias("m")).first()["m"]
 
 
-def latest_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows at the table-wide latest value of ``column`` (not each worker's latest row)."""
+def latest_rows(df: DataFrame, column: str, value=None) -> DataFrame:
+    """Rows at the table-wide latest value of ``column`` (not each worker's latest row).
+
+    A known ``value`` (for instance this week's snapshot date) skips the scan for the maximum.
+    """
+    if value is not None:
+        return df.filter(F.col(column) == F.lit(value))
     value = latest_value(df, column)
     if value is None:
         return df.limit(0)
@@ -256,12 +261,13 @@ def department_turnover(history: DataFrame, excluded_codes: Sequence[str] = EXCL
 
 # --------------------------------------------------------------------------- tenure
 
-def current_tenure(history: DataFrame) -> DataFrame:
+def current_tenure(history: DataFrame, snapshot: date | None = None) -> DataFrame:
     """Latest snapshot rows with effective dates and the report date (repeats stay).
 
-    The termination fallback here is the previous termination date.
+    The termination fallback here is the previous termination date. ``snapshot`` names the
+    snapshot to report instead of looking up the latest one.
     """
-    latest = latest_rows(history, "snapshot_date")
+    latest = latest_rows(history, "snapshot_date", snapshot)
     return latest.select(
         *HISTORY_COLUMNS,
         effective_hire("rehire_date", "hire_date").alias("calc_hire_date"),
@@ -282,12 +288,13 @@ def tenure_columns(as_of: Column) -> list[Column]:
     ]
 
 
-def worker_tenure_days(history: DataFrame, as_of: date | None = None) -> DataFrame:
+def worker_tenure_days(history: DataFrame, as_of: date | None = None, snapshot: date | None = None) -> DataFrame:
     """Tenure in days for the latest snapshot's workers, one row per distinct result.
 
-    ``as_of`` closes open tenures; by default it is the snapshot date itself.
+    ``as_of`` closes open tenures; by default it is the snapshot date itself. ``snapshot``
+    names the snapshot to report instead of looking up the latest one.
     """
-    latest = latest_rows(history, "snapshot_date")
+    latest = latest_rows(history, "snapshot_date", snapshot)
     end = F.lit(as_of).cast("date") if as_of is not None else F.col("snapshot_date")
     return latest.select("associate_id", "payroll_name", *tenure_columns(end)).distinct()
 

@@ -147,3 +147,16 @@ def test_department_turnover_cases(spark):
     # D was active in two departments in week 1 and is gone in week 2, so both lose D.
     assert got == {("000100", w2): (4, 2, 0.5), ("000200", w2): (1, 1, 1.0),
                    ("000100", w3): (1, 0, 0.0), ("000200", w3): (2, 1, 0.5)}
+
+
+def test_explicit_snapshot_matches_latest(spark, sf001):
+    from staffline.plans.workforce import clean_roster, current_tenure, latest_value
+    from staffline.sources.tables import read_table
+
+    history = clean_roster(read_table(spark, sf001, "roster_rows"))
+    latest = latest_value(history, "snapshot_date")
+    looked_up = sorted(map(tuple, current_tenure(history).collect()), key=str)
+    named = sorted(map(tuple, current_tenure(history, snapshot=latest).collect()), key=str)
+    assert looked_up == named and named
+    earlier = sorted({r.snapshot_date for r in history.select("snapshot_date").distinct().collect()})[0]
+    assert {r.snapshot_date for r in current_tenure(history, snapshot=earlier).collect()} == {earlier}
