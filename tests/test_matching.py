@@ -115,3 +115,16 @@ def test_long_chain_settles_within_default_rounds(spark):
     df = spark.createDataFrame(edges, "node bigint, key string")
     got = {r.node: r.component for r in connected_components(df, "node", "key").collect()}
     assert got == {i: 1 for i in range(1, n + 1)}
+
+
+def test_components_with_a_hot_key(spark):
+    # One key shared by a third of all records, plus small random links among the rest.
+    rng = random.Random(5)
+    n = 3000
+    edges = [(i, "hot") for i in range(0, n, 3)]
+    edges += [(i, f"k{rng.randint(0, 900)}") for i in range(n) if i % 3]
+    df = spark.createDataFrame(edges, "node bigint, key string")
+    got = {r.node: r.component for r in connected_components(df, "node", "key").collect()}
+    want = union_find(edges)
+    assert got == want
+    assert sum(1 for v in got.values() if v == 0) >= n // 3

@@ -76,3 +76,71 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
         for k, v in previous.items():
             spark.conf.set(k, v)
     assert baseline == split
+
+
+def test_funnel_with_a_hot_requisition_and_skew_splitting(spark, scratch):
+    """A requisition holding a third of all events, with sort-merge joins and skew splitting
+    forced on tiny partitions, still gives the rows its SQL gives."""
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tests.frames import assert_same
+
+    # Invented portal tables.
+    rng = random.Random(17)
+    t0 = dt.datetime(2024, 1, 1)
+    reqs = [(r, 1 + r % 2, f"REQ-{r}" + ("-Pipeline" if r % 4 == 0 else ""), dt.date(2024, 6, 1), r % 3 == 0, False, t0)
+            for r in range(1, 31)]
+    people = [(a, f"F{a}", None if a % 17 == 0 else f"L{a}", None, None, t0, None) for a in range(1, 301)]
+    apps, events, scores = [], [], []
+    eid = 0
+    for _ in range(3000):
+        req = 1 if rng.random() < 0.34 else rng.randint(2, 30)
+        app = rng.randint(1, 300)
+        when = t0 + dt.timedelta(hours=rng.randint(-9000, 9000))
+        apps.append((req, app, when, 1, 1, False, False))
+        for kind, typ in (("view", None), ("stage", rng.choice([1, 2, 3, 4, 5, 7, 8])), ("offer_response", rng.randint(1, 7))):
+            eid += 1
+            events.append((eid, kind, req, app, rng.choice([None, 1, 2, 3]), typ,
+                           when + dt.timedelta(hours=rng.randint(0, 2000)), when))
+        if rng.random() < 0.3:
+            scores.append((req, app, rng.choice(["chat", "resume"]), float(rng.randint(0, 100)), None, when, None))
+    tables = {
+        "requisitions": spark.createDataFrame(reqs, "requisition_id bigint, firm_id bigint, requisition_key string, "
+                                                    "fill_by date, use_ai_screen boolean, is_pipeline boolean, created_at timestamp_ntz"),
+        "firms": spark.createDataFrame([(1, "One", "c1"), (2, "Two", "c2")], "firm_id bigint, name string, firm_code string"),
+        "applicants": spark.createDataFrame(people, "applicant_id bigint, first_name string, last_name string, email string, "
+                                                    "phone_number string, created_at timestamp_ntz, deleted_at timestamp_ntz"),
+        "applications": spark.createDataFrame(apps, "requisition_id bigint, applicant_id bigint, created_at timestamp_ntz, "
+                                                    "applicant_source_id bigint, job_listing_id bigint, is_from_api boolean, "
+                                                    "is_internal_move boolean"),
+        "portal_events": spark.createDataFrame(events, "event_id bigint, event_kind string, requisition_id bigint, "
+                                                       "applicant_id bigint, recruiter_id bigint, type_id int, "
+                                                       "created_at timestamp_ntz, loaded_at timestamp_ntz"),
+        "screen_scores": spark.createDataFrame(scores, "requisition_id bigint, applicant_id bigint, score_kind string, "
+                                                       "score double, conversation_type string, created_at timestamp_ntz, "
+                                                       "scored_at timestamp_ntz").withColumn("score", F.col("score").cast("decimal(5,2)")),
+        "recruiters": spark.createDataFrame([(1, "A", "B"), (2, None, "C")], "recruiter_id bigint, first_name string, last_name string"),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "true",
+                "spark.sql.adaptive.skewJoin.enabled": "true", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for job, sql in ((recruiting.run_application_progress, recruiting.APPLICATION_PROGRESS_SQL),
+                         (recruiting.run_first_view_per_pair, recruiting.FIRST_VIEW_PER_PAIR_SQL),
+                         (recruiting.run_time_to_hire, recruiting.TIME_TO_HIRE_SQL)):
+            assert_same(job(spark, scratch), sql, scratch)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
