@@ -136,6 +136,25 @@ def latest_rows(df: DataFrame, column: str, value=None) -> DataFrame:
     return df.filter(F.col(column) == F.lit(value))
 
 
+# Most roster weeks a week-pair list may hold and still be broadcast (about 1,900 years of weeks).
+MAX_BROADCAST_WEEKS = 100_000
+
+
+def week_pairs(df: DataFrame, column: str, week_name: str = "week") -> DataFrame:
+    """(prev_week, week) for each pair of consecutive distinct values of ``column``.
+
+    One row per roster week. Its size is checked before it is marked for broadcast: with at
+    most ``MAX_BROADCAST_WEEKS`` rows it is broadcast to the joins that use it, and beyond
+    that it joins like any other table.
+    """
+    pairs = df.select(column).distinct().select(
+        F.col(column).alias("prev_week"), F.lead(column).over(Window.orderBy(column)).alias(week_name),
+    ).filter(F.col(week_name).isNotNull())
+    if pairs.limit(MAX_BROADCAST_WEEKS + 1).count() <= MAX_BROADCAST_WEEKS:
+        return F.broadcast(pairs)
+    return pairs
+
+
 # --------------------------------------------------------------------------- headcount
 
 def active_worker_filter(excluded_codes: Sequence[str] = EXCLUDED_CLIENT_CODES) -> Column:
@@ -239,7 +258,7 @@ def department_turnover(history: DataFrame, excluded_codes: Sequence[str] = EXCL
     Activity is judged as for the headcount. Moving to another department is not leaving; a
     worker active in two departments last week counts in both. Rows exist for departments with
     active workers in the week before; the first roster week has none. Weeks pair through the
-    calendar of distinct snapshot dates, one row per week, which is broadcast.
+    calendar of distinct snapshot dates (``week_pairs``).
     """
     active = history.filter(active_worker_filter(excluded_codes) & F.col("associate_id").isNotNull())
     in_dept = active.filter(F.col("home_department_code").isNotNull()).select(
@@ -247,11 +266,7 @@ def department_turnover(history: DataFrame, excluded_codes: Sequence[str] = EXCL
         "associate_id").distinct()
     still = active.select(F.col("snapshot_date").alias("week"), "associate_id").distinct().withColumn(
         "_stayed", F.lit(True))
-    following = history.select("snapshot_date").distinct().select(
-        F.col("snapshot_date").alias("prev_week"),
-        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("week"),
-    ).filter(F.col("week").isNotNull())
-    prior = in_dept.join(F.broadcast(following), "prev_week")
+    prior = in_dept.join(week_pairs(history, "snapshot_date"), "prev_week")
     flagged = prior.join(still, ["week", "associate_id"], "left")
     counts = flagged.groupBy("department_number", "week").agg(
         F.count(F.lit(1)).alias("prior_active"), F.count_if(F.col("_stayed").isNull()).alias("leavers"))
@@ -348,15 +363,10 @@ def _worker_weeks(raw: DataFrame) -> DataFrame:
 def roster_week_changes(raw: DataFrame) -> DataFrame:
     """Associates who joined or left between each roster week and the one before it."""
     present = _worker_weeks(raw)
-    weeks = raw.select("workbook_date").distinct()
-    following = weeks.select(
-        F.col("workbook_date").alias("prev_week"),
-        F.lead("workbook_date").over(Window.orderBy("workbook_date")).alias("workbook_date"),
-    ).filter(F.col("workbook_date").isNotNull())
-    # The week list is one row per roster week, so it is broadcast to both sides.
-    carried = present.withColumnRenamed("workbook_date", "prev_week").join(F.broadcast(following), "prev_week").select(
+    following = week_pairs(raw, "workbook_date", week_name="workbook_date")
+    carried = present.withColumnRenamed("workbook_date", "prev_week").join(following, "prev_week").select(
         "workbook_date", "associate_id")
-    current = present.join(F.broadcast(following.select("workbook_date")), "workbook_date", "left_semi")
+    current = present.join(following.select("workbook_date"), "workbook_date", "left_semi")
     joined = current.join(carried, ["workbook_date", "associate_id"], "left_anti").withColumn("change", F.lit("joined"))
     left = carried.join(present, ["workbook_date", "associate_id"], "left_anti").withColumn("change", F.lit("left"))
     return joined.unionByName(left)
