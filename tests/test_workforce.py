@@ -160,3 +160,24 @@ def test_explicit_snapshot_matches_latest(spark, sf001):
     assert looked_up == named and named
     earlier = sorted({r.snapshot_date for r in history.select("snapshot_date").distinct().collect()})[0]
     assert {r.snapshot_date for r in current_tenure(history, snapshot=earlier).collect()} == {earlier}
+
+
+def test_append_twice_doubles_rows_and_aligns_columns(spark):
+    from staffline.sinks.tables import append_rows, count_partition, drop_partitions
+
+    db = run_database(spark, "append_test")
+    table = f"{db}.roster_history"
+    rows = [("EMP001", "2023-01-15", "Active", "123", "01200"), ("EMP002", "2022-06-01", "Active", "456", "01200"),
+            ("EMP003", "2023-03-10", "Active", "789", "01100")]
+    history = clean_roster(roster(spark, rows))
+    assert append_rows(history, table, ["snapshot_date"]) == 3
+    assert append_rows(history, table, ["snapshot_date"]) == 3  # appending again repeats the rows
+    assert spark.table(table).count() == 6
+    # An absent column is filled with NULL; an unknown one is refused.
+    assert append_rows(history.drop("payroll_name"), table) == 3
+    assert spark.table(table).filter(F.col("payroll_name").isNull()).count() == 3
+    with pytest.raises(ValueError, match="not_a_column"):
+        append_rows(history.withColumn("not_a_column", F.lit(1)), table)
+    assert count_partition(spark, table, "snapshot_date", "2024-01-15") == 9
+    drop_partitions(spark, table, "snapshot_date", ["2024-01-15"])
+    assert count_partition(spark, table, "snapshot_date", "2024-01-15") == 0
