@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between
-from staffline.operators.ranking import first_per_key
+from staffline.operators.ranking import order_struct
 from staffline.plans.billing import ENTRIES_SQL, clean_time_entries
 from staffline.plans.recruiting import PAIR, is_hire
 from staffline.sources.tables import read_table
@@ -46,9 +46,12 @@ def pair_features(
     NULL label. Stage events other than the closing ones are not used as features, since
     they are part of the outcome being predicted.
     """
-    first_app = first_per_key(applications, PAIR, [("created_at", False), ("applicant_source_id", True)])
-    first_app = first_app.withColumnRenamed("created_at", "applied_at")
-    repeats = applications.groupBy(*PAIR).agg((F.count(F.lit(1)) - 1).alias("prior_applications"))
+    # The first application (its time and source) and the repeat count come from one pass.
+    first = order_struct([("created_at", False), ("applicant_source_id", True)])
+    first_app = applications.groupBy(*PAIR).agg(
+        F.min(first).alias("_first"), (F.count(F.lit(1)) - 1).alias("prior_applications")).select(
+        *PAIR, F.col("_first._o0").alias("applied_at"), F.col("_first._o1").alias("applicant_source_id"),
+        "prior_applications")
     score_feats = scores.groupBy(*PAIR).agg(
         F.max(F.when(F.col("score_kind") == "chat", F.col("score"))).cast("double").alias("chat_score"),
         F.max(F.when(F.col("score_kind") == "resume", F.col("score"))).cast("double").alias("resume_score"),
@@ -60,7 +63,7 @@ def pair_features(
         F.max(((F.col("event_kind") == "stage") & (F.col("type_id") == REJECTED_STAGE))
               | ((F.col("event_kind") == "offer_response") & F.col("type_id").isin(list(DECLINED_RESPONSES)))).alias("closed"),
     )
-    joined = first_app.join(repeats, list(PAIR)).join(score_feats, list(PAIR), "left").join(event_feats, list(PAIR), "left")
+    joined = first_app.join(score_feats, list(PAIR), "left").join(event_feats, list(PAIR), "left")
     if sources is not None:
         names = sources.select(F.col("source_id").alias("applicant_source_id"), F.col("name").alias("_source"))
         joined = joined.join(names, "applicant_source_id", "left")
