@@ -236,11 +236,16 @@ def funnel_stage_counts(applications: DataFrame, requisitions: DataFrame, events
     """Per firm, application month and stage (1-8, plus 0 for all pairs): pairs reaching it."""
     pairs = application_pairs(applications).join(requisitions.select("requisition_id", "firm_id"), "requisition_id").select(
         *PAIR, "firm_id", F.date_format("applied_at", "yyyy-MM").alias("month"))
-    reached = events.filter((F.col("event_kind") == "stage") & F.col("type_id").between(1, 8)).select(
-        *PAIR, F.col("type_id").alias("stage")).distinct()
-    staged = pairs.join(reached, list(PAIR)).groupBy("firm_id", "month", "stage").agg(F.count(F.lit(1)).alias("pairs"))
-    everyone = pairs.groupBy("firm_id", "month").agg(F.count(F.lit(1)).alias("pairs")).withColumn("stage", F.lit(0))
-    return staged.unionByName(everyone).select("firm_id", "month", F.col("stage").cast("int"), "pairs")
+    # Each pair's reached stages as one bit mask, so every count comes from one aggregation.
+    reached = events.filter((F.col("event_kind") == "stage") & F.col("type_id").between(1, 8)).groupBy(*PAIR).agg(
+        F.bit_or(F.pow(F.lit(2), F.col("type_id")).cast("int")).alias("_stages"))
+    stages = range(1, 9)
+    counts = pairs.join(reached, list(PAIR), "left").groupBy("firm_id", "month").agg(
+        F.count(F.lit(1)).alias("s0"),
+        *[F.count_if(F.col("_stages").bitwiseAND(F.lit(1 << k)) != 0).alias(f"s{k}") for k in stages])
+    rows = counts.unpivot(["firm_id", "month"], [f"s{k}" for k in (0, *stages)], "_stage", "pairs")
+    return rows.select("firm_id", "month", F.substring("_stage", 2, 1).cast("int").alias("stage"), "pairs").filter(
+        (F.col("stage") == 0) | (F.col("pairs") > 0))
 
 
 def recruiter_weekly_activity(events: DataFrame, recruiters: DataFrame) -> DataFrame:
