@@ -181,3 +181,19 @@ def test_append_twice_doubles_rows_and_aligns_columns(spark):
     assert count_partition(spark, table, "snapshot_date", "2024-01-15") == 9
     drop_partitions(spark, table, "snapshot_date", ["2024-01-15"])
     assert count_partition(spark, table, "snapshot_date", "2024-01-15") == 0
+
+
+def test_week_pairs_broadcast_only_under_the_limit(spark, sf001, monkeypatch):
+    from staffline.plans import workforce
+    from staffline.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "roster_rows", ["workbook_date", "associate_id"])
+    hinted = workforce.week_pairs(raw, "workbook_date")
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    monkeypatch.setattr(workforce, "MAX_BROADCAST_WEEKS", 1)
+    plain = workforce.week_pairs(raw, "workbook_date")
+    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hinted.collect()))
+    changes = sorted(map(tuple, workforce.roster_week_changes(raw).collect()))
+    monkeypatch.setattr(workforce, "MAX_BROADCAST_WEEKS", 100_000)
+    assert changes == sorted(map(tuple, workforce.roster_week_changes(raw).collect()))
