@@ -58,7 +58,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 @pytest.mark.parametrize("job", [
     recruiting.run_application_progress, tenure.run_scored_tenure, tenure.run_nearest_requisition_match,
     recruiting.run_first_view_per_pair, recruiting.run_applicant_dedup_clusters, workforce.run_worker_history_scd2,
-    billing.run_monthly_billing_run,
+    billing.run_monthly_billing_run, workforce.run_department_turnover, recruiting.run_funnel_stage_counts,
 ], ids=lambda f: f.__name__.removeprefix("run_"))
 def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     from tests.frames import rows_of
