@@ -6,7 +6,7 @@ The package is organised the way a Spark data team usually lays out a job librar
 * ``operators`` – reusable DataFrame operators (filters, top-1 per key, nearest-date matching,
   connected components, history tracking, data-quality checks);
 * ``sources`` / ``sinks`` – readers for warehouse tables, CSV exports, seeds and workbooks, and
-  writers for partitioned tables, accounting files and text reports;
+  writers for partitioned tables, keyed stream changelogs, accounting files and text reports;
 * ``plans`` – end-to-end jobs (roster, recruiting, billing, materialised models, analytics);
 * ``streaming`` – Structured Streaming jobs over dropped exports and portal events.
 

@@ -1 +1 @@
-"""Writers for partitioned tables, accounting files and text reports."""
+"""Writers for partitioned tables, keyed changelogs of streams, accounting files and text reports."""
