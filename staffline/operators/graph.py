@@ -1,12 +1,12 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph. Each round gives every key the smallest label of
-its records and every record the smallest label of its keys; labels only shrink, so the
-rounds stop when none changes. Both steps are ``groupBy(...).min`` with map-side partial
-aggregation, so a key shared by a third of all records is reduced inside each task before
-the shuffle. Each round also replaces a record's label by its label's own label (pointer
-jumping), so a long chain of linked records settles in about logarithmically many rounds
-instead of one round per link. Lineage is cut with a reliable checkpoint every few rounds.
+"""Connected components of records linked in pairs or through shared keys.
+
+Each round points every node at its smallest neighbour, follows that pointer once more, and replaces
+the links' ends by the nodes they now point at. Links inside one component vanish, so the graph
+shrinks by a large factor a round, long chains included, and the rounds end when no link is left.
+
+Hot nodes and keys are safe: minima are aggregated inside each task before the shuffle, and every
+table joined back is written first, so both sides are shuffled for that join alone and adaptive
+execution can split a key that many rows share.
 """
 
 from __future__ import annotations
@@ -14,34 +14,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.workspace import cut_lineage
+from staffline.workspace import spooled
+
+
+def _followed(nodes: DataFrame, column: str, up: DataFrame) -> DataFrame:
+    """Replace ``column`` by the node it points at, where it points anywhere."""
+    step = up.select(F.col("node").alias("_from"), F.col("up").alias("_to"))
+    return nodes.join(step, F.col(column) == F.col("_from"), "left").withColumn(
+        column, F.coalesce("_to", column)).drop("_from", "_to")
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Label every node of the links (a, b) with the smallest node of its component.
+
+    Returns (node, component), one row per linked node; NULL ends and self-links link nothing.
+    """
+    links = spooled(pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "components")
+    labels = None
+    while labels is None or not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        up = spooled(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up")).withColumn(
+            "up", F.least("node", "up")), "components")
+        up = spooled(_followed(up, "up", up), "components")
+        labels = up if labels is None else spooled(_followed(labels, "up", up), "components")
+        ends = _followed(_followed(links, "a", up), "b", up).filter("a <> b")
+        links = spooled(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "components")
+    return labels.select("node", F.col("up").alias("component"))
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     """Label every node with the smallest node id in its component.
 
     ``edges`` holds (node, key) links; NULL keys link nothing. Nodes are expected to be
     listed with at least one edge; isolated nodes are the caller's to add. Returns
     (node, component).
     """
-    links = edges.filter(F.col(key).isNotNull()).select(node, key).distinct()
-    links = cut_lineage(links)
-    labels = links.select(node).distinct().withColumn("component", F.col(node)).persist()
-    for round_no in range(1, max_rounds + 1):
-        key_label = links.join(labels, node).groupBy(key).agg(F.min("component").alias("k_label"))
-        proposed = links.join(key_label, key).groupBy(node).agg(F.min("k_label").alias("proposed"))
-        stepped = labels.join(proposed, node, "left").select(
-            node, F.least("component", F.coalesce("proposed", "component")).alias("component"))
-        # Labels are node ids of the same component, so a label's own label is a valid, smaller
-        # or equal label; the lookup uses the persisted labels of the previous round.
-        parents = labels.select(F.col(node).alias("component"), F.col("component").alias("_parent"))
-        updated = stepped.join(parents, "component", "left").select(
-            node, F.least("component", F.coalesce("_parent", "component")).alias("component"))
-        updated = cut_lineage(updated) if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), node).filter(
-            F.col("component") != F.col("old")).count()
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = spooled(edges.filter(F.col(key).isNotNull()).select(F.col(node).alias("b"), F.col(key).alias("key")).distinct(), "components")
+    hubs = spooled(links.groupBy("key").agg(F.min("b").alias("a")), "components")
+    labels = components_of_pairs(links.join(hubs, "key").select("a", "b"))
+    return links.select(F.col("b").alias(node)).distinct().join(labels.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("component"))

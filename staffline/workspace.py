@@ -55,3 +55,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spooled(df: DataFrame, job: str) -> DataFrame:
+    """Write a frame once to the shared folder and read it back.
+
+    Cuts lineage like ``cut_lineage`` but computes the frame a single time (a checkpoint computes it
+    twice unless it is cached), and the files outlive any executor.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
