@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space.
@@ -68,3 +69,31 @@ def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
         factor = factor * 0x9E3779B97F4A7C15 % (1 << 64)
         out += symbols[k:count + k] * np.uint64(factor)
     return mix64(out)
+
+
+FILTER_BITS = 1 << 27
+
+
+def filter_place(value: Column) -> Column:
+    """A value's place in the shared filters."""
+    return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+
+
+def shared_filter(values: DataFrame, column: str, hashed: bool = False) -> Broadcast:
+    """A bitmap of hashed values, 16 megabytes for any number of them, for every task to test against.
+
+    It spares rows that cannot match a shuffle. A false hit costs time only, so callers decide exactly later.
+    Values that are hashes already take their place by their last bits.
+    """
+    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1)) if hashed else filter_place(F.col(column))
+    word = F.floor(F.col("place") / 64)
+    spots = values.select(place.alias("place")).groupBy(word.alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS >> 6, np.int64)
+    bitmap[spots["word"].to_numpy()] = spots["bits"].to_numpy()
+    return values.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def passes(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which places are set."""
+    return (bitmap[places >> 6] >> (places & 63)) & 1 == 1

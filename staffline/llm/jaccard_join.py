@@ -21,11 +21,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from staffline.llm.common import WordHashes, mix64, window_hashes, words
+from staffline.llm.common import WordHashes, filter_place, mix64, passes, shared_filter, window_hashes, words
 from staffline.operators.graph import components_of_pairs
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
@@ -111,8 +111,7 @@ def _contents(length: int, wanted):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(length)
         for batch in batches:
-            at = batch["place"].to_numpy()
-            batch = batch[(wanted.value[at >> 6] >> (at & 63)) & 1 == 1]
+            batch = batch[passes(wanted.value, batch["place"].to_numpy())]
             out = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 items = shingles(text)
@@ -122,22 +121,6 @@ def _contents(length: int, wanted):
     return rows
 
 
-FILTER_BITS = 1 << 24
-
-
-def _place(doc_id: str) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
-
-
-def _filter_of(ids: DataFrame):
-    """A bitmap of hashed ids, two megabytes for any number of them; a false hit costs time only."""
-    spots = ids.select(_place("id").alias("p")).groupBy(F.shiftright("p", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(FILTER_BITS >> 6, np.int64)
-    bitmap[spots["word"].to_numpy()] = spots["bits"].to_numpy()
-    return ids.sparkSession.sparkContext.broadcast(bitmap)
-
-
 @F.pandas_udf(LongType())
 def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     """Size of the intersection of two sorted arrays of distinct values."""
@@ -180,8 +163,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     tiles = spooled(tiles.withColumn("leader", F.min("set_hash").over(tile)).withColumn(
         "last", F.max("set_hash").over(tile)).filter("leader <> last").select("key", "set_hash", "leader").distinct(), "jaccard")
     involved = classes.join(tiles.select("set_hash").distinct(), "set_hash", "left_semi")
-    contents = source.withColumn("place", _place("id")).mapInPandas(
-        _contents(shingle, _filter_of(involved)), f"id {id_type}, items array<long>, bitmap array<long>")
+    contents = source.withColumn("place", filter_place(F.col("id"))).mapInPandas(
+        _contents(shingle, shared_filter(involved, "id")), f"id {id_type}, items array<long>, bitmap array<long>")
     sets = spooled(involved.join(contents, "id"), "jaccard")
 
     met = tiles.filter("set_hash <> leader").groupBy("set_hash", "leader").agg(F.count(F.lit(1)).alias("tiles"))
