@@ -83,11 +83,15 @@ def shared_filter(values: DataFrame, column: str, hashed: bool = False) -> Broad
     """A bitmap of hashed values, 16 megabytes for any number of them, for every task to test against.
 
     It spares rows that cannot match a shuffle. A false hit costs time only, so callers decide exactly later.
-    Values that are hashes already take their place by their last bits.
+    Values that are hashes already take two places, given by their bits.
     """
-    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1)) if hashed else filter_place(F.col(column))
-    word = F.floor(F.col("place") / 64)
-    spots = values.select(place.alias("place")).groupBy(word.alias("word")).agg(
+    value = F.col(column)
+    if hashed:
+        value = F.explode(F.array(value, F.shiftrightunsigned(value, 27)))
+        places = values.select(value.alias("place")).select(F.col("place").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("place"))
+    else:
+        places = values.select(filter_place(value).alias("place"))
+    spots = places.groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS >> 6, np.int64)
     bitmap[spots["word"].to_numpy()] = spots["bits"].to_numpy()
@@ -97,3 +101,9 @@ def shared_filter(values: DataFrame, column: str, hashed: bool = False) -> Broad
 def passes(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Which places are set."""
     return (bitmap[places >> 6] >> (places & 63)) & 1 == 1
+
+
+def hash_passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have both their places set."""
+    last = np.uint64(FILTER_BITS - 1)
+    return passes(bitmap, (hashes & last).astype(np.int64)) & passes(bitmap, ((hashes >> np.uint64(27)) & last).astype(np.int64))

@@ -23,15 +23,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType
 
 from staffline.llm.common import WordHashes, filter_place, mix64, passes, shared_filter, window_hashes, words
 from staffline.operators.graph import components_of_pairs
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
-BAND, MISSED, BITS = 1.5, 1e-9, 1024
+BAND, MISSED, BITS = 1.5, 1e-9, 512
 KNOWN_SETS = 300_000
+#: Sets of a tile compared in one place, and rows of tiles compared in one task.
+BLOCK, TASK_ROWS = 2048, 100_000
 
 
 class Shingles:
@@ -95,10 +97,11 @@ def _describe(length: int, percent: int):
                 # Copies have equal sets, so the first of a task stands for them in the tiles.
                 keys = tile_keys(items, percent) if total not in seen else items[:0]
                 seen.add(total)
-                out.append((doc_id, len(items), _signed(total), _signed(check), keys.view(np.int64)))
+                odd = np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+                out.append((doc_id, len(items), _signed(total), _signed(check), np.packbits(odd.astype(np.uint8)).tobytes(), keys.view(np.int64)))
             if len(seen) > KNOWN_SETS:
                 seen.clear()
-            yield pd.DataFrame(out, columns=["id", "n", "set_hash", "set_check", "keys"])
+            yield pd.DataFrame(out, columns=["id", "n", "set_hash", "set_check", "bitmap", "keys"])
     return rows
 
 
@@ -107,17 +110,40 @@ def _signed(x: int) -> int:
 
 
 def _contents(length: int, wanted):
-    """Shingles and bitmap signature of the documents whose id is in the shared filter."""
+    """Shingles of the documents whose id is in the shared filter."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(length)
         for batch in batches:
             batch = batch[passes(wanted.value, batch["place"].to_numpy())]
-            out = []
-            for doc_id, text in zip(batch["id"], batch["text"]):
-                items = shingles(text)
-                odd = np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-                out.append((doc_id, items.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)))
-            yield pd.DataFrame(out, columns=["id", "items", "bitmap"])
+            yield pd.DataFrame({"id": batch["id"], "items": [shingles(t).view(np.int64) for t in batch["text"]]})
+    return rows
+
+
+def possible(n_a: np.ndarray, bits_a: np.ndarray, n_b: np.ndarray, bits_b: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs whose overlap can reach ``percent``: each differing bit stands for at least one differing element."""
+    differ = np.bitwise_count(bits_a[:, None] ^ bits_b[None]).sum(axis=2, dtype=np.int64)
+    total = n_a[:, None] + n_b[None]
+    return (total - differ) * (100 + percent) >= 2 * percent * total
+
+
+def _tile_pairs(percent: int):
+    def rows(part: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of different groups within each tile that may link."""
+        part = part.sort_values(["key", "i", "j"], ignore_index=True)
+        bits = np.frombuffer(b"".join(part["bitmap"]), np.uint64).reshape(-1, BITS // 64)
+        n, sets, g, block = (part[c].to_numpy() for c in ("n", "set_hash", "g", "block"))
+        tile = part[["key", "i", "j"]].to_numpy()
+        edges = np.concatenate([[0], np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1, [len(part)]])
+        out = [np.zeros((0, 2), np.int64)]
+        for start, end in zip(edges[:-1], edges[1:]):
+            at = np.arange(start, end)
+            left, right = at[block[at] == tile[start, 1]], at[block[at] == tile[start, 2]]
+            for top in range(0, len(left), 128):
+                rows = left[top:top + 128]
+                x, y = np.nonzero(possible(n[rows], bits[rows], n[right], bits[right], percent) & (g[rows][:, None] != g[right][None]))
+                x, y = sets[rows[x]], sets[right[y]]
+                out.append(np.column_stack([np.minimum(x, y), np.maximum(x, y)]))
+        return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
     return rows
 
 
@@ -127,19 +153,24 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set hashes whose similarity reaches ``percent``."""
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("set_hash").alias(name), F.col("n").alias(f"n_{name}"), F.col(column).alias(f"{column}_{name}"))
+def _bound(n_a: pd.Series, bits_a: pd.Series, n_b: pd.Series, bits_b: pd.Series, percent: int) -> pd.Series:
+    a, b = (np.frombuffer(b"".join(x), np.uint64).reshape(-1, BITS // 64) for x in (bits_a, bits_b))
+    differ, total = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64), (n_a + n_b).to_numpy()
+    return pd.Series((total - differ) * (100 + percent) >= 2 * percent * total)
+
 
+def _linked(pairs: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set hashes whose similarity reaches ``percent``, by intersecting their sets."""
+    ends = pairs.select(F.col("a").alias("set_hash")).unionByName(pairs.select(F.col("b").alias("set_hash"))).distinct()
+    needed = spooled(classes.join(ends, "set_hash").select("set_hash", "id", "n"), "jaccard")
+    kind = source.schema["id"].dataType.simpleString()
+    contents = source.withColumn("place", filter_place(F.col("id"))).mapInPandas(
+        _contents(shingle, shared_filter(needed, "id")), f"id {kind}, items array<long>")
+    sets = spooled(needed.join(contents, "id"), "jaccard")
+    a, b = (sets.select(F.col("set_hash").alias(x), F.col("n").alias(f"n_{x}"), F.col("items").alias(f"items_{x}")) for x in "ab")
     # 100 * shared >= percent * (n_a + n_b - shared)
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    differ = sum((F.bit_count(F.col("bitmap_a")[k].bitwiseXOR(F.col("bitmap_b")[k])) for k in range(BITS // 64)), F.lit(0))
-    possible = pairs.join(side("a", "bitmap"), "a").join(side("b", "bitmap"), "b").filter(
-        F.col("n_a") + F.col("n_b") - differ >= 2 * needed).select("a", "b")
-    full = possible.join(side("a", "items"), "a").join(side("b", "items"), "b")
-    return full.withColumn("shared", overlap("items_a", "items_b")).filter(
-        F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return spooled(pairs.join(a, "a").join(b, "b").withColumn("shared", overlap("items_a", "items_b")).filter(
+        F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "jaccard")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -151,33 +182,39 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     other texts, keep their own sets; an empty table gives no rows.
     """
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
+    kind = source.schema["id"].dataType.simpleString()
     described = spooled(source.mapInPandas(
-        _describe(shingle, percent), f"id {id_type}, n long, set_hash long, set_check long, keys array<long>"), "jaccard")
+        _describe(shingle, percent), f"id {kind}, n long, set_hash long, set_check long, bitmap binary, keys array<long>"), "jaccard")
     # Documents with equal sets are one class, led by the smallest id.
     classes = spooled(described.filter("n > 0").groupBy("set_hash", "set_check").agg(
-        F.min("id").alias("id"), F.first("n").alias("n")), "jaccard")
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "jaccard")
 
     tiles = described.select("set_hash", F.explode("keys").alias("key"))
     tile = Window.partitionBy("key")
     tiles = spooled(tiles.withColumn("leader", F.min("set_hash").over(tile)).withColumn(
         "last", F.max("set_hash").over(tile)).filter("leader <> last").select("key", "set_hash", "leader").distinct(), "jaccard")
-    involved = classes.join(tiles.select("set_hash").distinct(), "set_hash", "left_semi")
-    contents = source.withColumn("place", filter_place(F.col("id"))).mapInPandas(
-        _contents(shingle, shared_filter(involved, "id")), f"id {id_type}, items array<long>, bitmap array<long>")
-    sets = spooled(involved.join(contents, "id"), "jaccard")
-
     met = tiles.filter("set_hash <> leader").groupBy("set_hash", "leader").agg(F.count(F.lit(1)).alias("tiles"))
     best = met.groupBy(F.col("set_hash").alias("a")).agg(F.max_by("leader", F.struct("tiles", "leader")).alias("b"))
-    links = spooled(_linked(best, sets, percent), "jaccard")
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("set_hash").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bits_{name}"))
+
+    bound = F.pandas_udf(lambda n_a, x, n_b, y: _bound(n_a, x, n_b, y, percent), BooleanType())
+    likely = spooled(best.join(side("a"), "a").join(side("b"), "b").filter(bound("n_a", "bits_a", "n_b", "bits_b")).select("a", "b"), "jaccard")
+    links = _linked(likely, classes, source, shingle, percent)
+
+    # Tiles that still hold several groups compare all sets of different groups, large tiles block by block.
     groups = components_of_pairs(links)
     grouped = spooled(tiles.join(groups, F.col("set_hash") == F.col("node"), "left").select(
         "key", "set_hash", F.coalesce("component", "set_hash").alias("g")), "jaccard")
-    mixed = spooled(grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low <> high").select("key"), "jaccard")
-    rest = spooled(grouped.join(mixed, "key"), "jaccard")
-    pairs = rest.select("key", F.col("set_hash").alias("a"), F.col("g").alias("g_a")).join(
-        rest.select("key", F.col("set_hash").alias("b"), F.col("g").alias("g_b")), "key").filter("g_a < g_b").select("a", "b").distinct()
-    links = links.unionByName(_linked(spooled(pairs, "jaccard"), sets, percent))
+    mixed = spooled(grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).filter(
+        "low <> high").select("key", "blocks"), "jaccard")
+    rest = grouped.join(mixed, "key").join(classes.select("set_hash", "n", "bitmap"), "set_hash").withColumn(
+        "block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = rest.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+    tasks = grouped.count() // TASK_ROWS + 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = spooled(rest.groupBy(F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)).alias("task")).applyInPandas(
+        _tile_pairs(percent), "a long, b long").distinct(), "jaccard")
+    links = links.unionByName(_linked(pairs, classes, source, shingle, percent))
 
     # From set hashes to the ids of their classes, then to the smallest id of a component.
     ids = classes.select(F.col("set_hash").alias("node"), F.col("id"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.common import FILTER_BITS, WordHashes, filter_place, passes, shared_filter, window_hashes, words
+from staffline.llm.common import WordHashes, filter_place, hash_passes, passes, shared_filter, window_hashes, words
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
@@ -40,23 +40,30 @@ def _anchor_rows(window: int):
     return rows
 
 
-def _window_rows(window: int, shared):
-    """Windows that hold an anchor of several documents."""
+def _window_rows(window: int, shared, repeated=None):
+    """Windows that hold an anchor of several documents; given ``repeated``, only those that may repeat whole."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
+            out = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 symbols = known.of(words(text))
                 if len(symbols) < window:
                     continue
                 at, hashes = anchors(symbols, window)
-                at = at[passes(shared.value, (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64))]
+                at = at[hash_passes(shared.value, hashes)]
                 reach = np.zeros(len(symbols) + 1, np.int64)
                 np.add.at(reach, np.maximum(at - PERIOD + 1, 0), 1)
                 np.add.at(reach, at + 1, -1)
                 start = np.flatnonzero(np.cumsum(reach)[:len(symbols) - window + 1])
-                if len(start):
-                    yield pd.DataFrame({"id": doc_id, "at": start, "hash": window_hashes(symbols, window)[start].view(np.int64)})
+                found = window_hashes(symbols, window)[start]
+                if repeated is not None:
+                    again = hash_passes(repeated.value, found)
+                    start, found = start[again], found[again]
+                out.append((np.repeat(doc_id, len(start)), start, found.view(np.int64)))
+            if out:
+                ids, at, hashes = (np.concatenate(x) for x in zip(*out))
+                yield pd.DataFrame({"id": ids, "at": at, "hash": hashes})
     return rows
 
 
@@ -107,10 +114,13 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     kind = source.schema["id"].dataType.simpleString()
     shared = named.mapInPandas(_anchor_rows(window), "anchor long").groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n")).filter("n > 1")
-    windows = spooled(named.mapInPandas(_window_rows(window, shared_filter(shared, "anchor", hashed=True)),
-                                        f"id {kind}, at int, hash long"), "substring_dedup")
+    shared = shared_filter(shared, "anchor", hashed=True)
+    rows = f"id {kind}, at int, hash long"
+    windows = named.mapInPandas(_window_rows(window, shared), rows)
     first = spooled(windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter(
         "first <> last").drop("last"), "substring_dedup")
+    # Reading the texts again is cheaper than keeping all those windows.
+    windows = named.mapInPandas(_window_rows(window, shared, shared_filter(first, "hash", hashed=True)), rows)
     starts = spooled(windows.join(first, "hash").filter("id > first").groupBy("id").agg(
         F.collect_set("at").alias("starts")), "substring_dedup")
 
