@@ -77,7 +77,7 @@ def _untouched(repeating):
             batch = batch[~passes(repeating.value, batch["place"].to_numpy())]
             found = [words(t) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"].to_numpy(), "n_words": [len(w) for w in found], "n_removed": 0,
-                                "kept_text": [b" ".join(w).decode("utf-8", "surrogatepass") for w in found],
+                                "kept_text": pd.Series([b" ".join(w).decode("utf-8", "surrogatepass") for w in found], dtype=object).to_numpy(),
                                 "kept_sha256": [_digest(w) for w in found]})
     return rows
 
@@ -131,7 +131,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     def touched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[passes(repeating.value, batch["place"].to_numpy())][["id", "text"]]
+            batch = batch[passes(repeating.value, batch["place"].to_numpy())]
+            yield pd.DataFrame({"id": batch["id"], "text": batch["text"].astype(object)})
 
     cut = placed.mapInPandas(touched, f"id {kind}, text string").join(starts, "id", "left").mapInPandas(_cut(window), schema)
     return placed.mapInPandas(_untouched(repeating), schema).unionByName(cut).withColumnRenamed("id", doc_id)
