@@ -76,9 +76,9 @@ def _untouched(repeating):
         for batch in batches:
             batch = batch[~passes(repeating.value, batch["place"].to_numpy())]
             found = [words(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"].to_numpy(), "n_words": [len(w) for w in found], "n_removed": 0,
-                                "kept_text": pd.Series([b" ".join(w).decode("utf-8", "surrogatepass") for w in found], dtype=object).to_numpy(),
-                                "kept_sha256": [_digest(w) for w in found]})
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "n_words": [len(w) for w in found], "n_removed": [0] * len(found),
+                                "kept_text": [b" ".join(w).decode("utf-8", "surrogatepass") for w in found],
+                                "kept_sha256": [_digest(w) for w in found]}, dtype=object)
     return rows
 
 
@@ -95,7 +95,7 @@ def _cut(window: int):
                     np.add.at(covered, starts + window, -1)
                 kept = [w for w, c in zip(found, np.cumsum(covered)) if not c]
                 out.append((doc_id, len(found), len(found) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass"), _digest(kept)))
-            yield pd.DataFrame(out, columns=["id", "n_words", "n_removed", "kept_text", "kept_sha256"])
+            yield pd.DataFrame(out, columns=["id", "n_words", "n_removed", "kept_text", "kept_sha256"], dtype=object)
     return rows
 
 
@@ -132,7 +132,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def touched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[passes(repeating.value, batch["place"].to_numpy())]
-            yield pd.DataFrame({"id": batch["id"], "text": batch["text"].astype(object)})
+            yield pd.DataFrame({"id": batch["id"], "text": batch["text"].to_numpy(dtype=object)}, dtype=object)
 
     cut = placed.mapInPandas(touched, f"id {kind}, text string").join(starts, "id", "left").mapInPandas(_cut(window), schema)
     return placed.mapInPandas(_untouched(repeating), schema).unionByName(cut).withColumnRenamed("id", doc_id)
