@@ -36,7 +36,9 @@ def nearest_by_date(
         wanted.select(group, "_d", F.lit(1).alias("_kind"), F.lit(None).cast("struct<d:date,id:bigint>").alias("_cand")))
     order = Window.partitionBy(group).orderBy("_d", "_kind")
     prev = F.last("_cand", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nxt = F.first("_cand", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # The next candidate is the last one met when dates run backwards, so both frames only ever grow.
+    back = Window.partitionBy(group).orderBy(F.desc("_d"), "_kind")
+    nxt = F.last("_cand", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = events.select(group, "_d", "_kind", prev.alias("_prev"), nxt.alias("_next")).filter(F.col("_kind") == 1)
     d_prev = F.datediff(F.col("_d"), F.col("_prev.d"))
     d_next = F.datediff(F.col("_next.d"), F.col("_d"))

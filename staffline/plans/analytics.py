@@ -22,6 +22,7 @@ from staffline.operators.ranking import order_struct
 from staffline.plans.billing import ENTRIES_SQL, clean_time_entries
 from staffline.plans.recruiting import PAIR, is_hire
 from staffline.sources.tables import read_table
+from staffline.workspace import spooled
 
 log = logging.getLogger(__name__)
 
@@ -56,13 +57,16 @@ def pair_features(
         F.max(F.when(F.col("score_kind") == "chat", F.col("score"))).cast("double").alias("chat_score"),
         F.max(F.when(F.col("score_kind") == "resume", F.col("score"))).cast("double").alias("resume_score"),
     )
-    event_feats = events.groupBy(*PAIR).agg(
-        F.count_distinct(F.when(F.col("event_kind") == "view", F.col("event_id"))).alias("views"),
-        F.min(F.when(F.col("event_kind") == "view", F.col("created_at"))).alias("first_view_at"),
-        F.max(is_hire()).alias("hired"),
-        F.max(((F.col("event_kind") == "stage") & (F.col("type_id") == REJECTED_STAGE))
-              | ((F.col("event_kind") == "offer_response") & F.col("type_id").isin(list(DECLINED_RESPONSES)))).alias("closed"),
-    )
+    closing = ((F.col("event_kind") == "stage") & (F.col("type_id") == REJECTED_STAGE)) | (
+        (F.col("event_kind") == "offer_response") & F.col("type_id").isin(list(DECLINED_RESPONSES)))
+    outcomes = events.groupBy(*PAIR).agg(
+        F.max(is_hire()).alias("hired"), F.max(closing).alias("closed"),
+        F.min(F.when(is_hire() | closing, F.col("created_at"))).alias("closed_at"))
+    # Views after the outcome would give it away.
+    views = events.filter(F.col("event_kind") == "view").join(outcomes.select(*PAIR, "closed_at"), list(PAIR)).filter(
+        F.col("closed_at").isNull() | (F.col("created_at") < F.col("closed_at"))).groupBy(*PAIR).agg(
+        F.count_distinct("event_id").alias("views"), F.min("created_at").alias("first_view_at"))
+    event_feats = outcomes.drop("closed_at").join(views, list(PAIR), "left")
     joined = first_app.join(score_feats, list(PAIR), "left").join(event_feats, list(PAIR), "left")
     if sources is not None:
         names = sources.select(F.col("source_id").alias("applicant_source_id"), F.col("name").alias("_source"))
@@ -158,26 +162,32 @@ def hours_forecast(entries: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs over a table folder
 
 def run_hire_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = pair_features(
+    feats = spooled(pair_features(
         read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "screen_scores"),
         read_table(spark, data_dir, "portal_events", ["event_id", "event_kind", "requisition_id", "applicant_id", "type_id",
                                                       "created_at"]),
         read_table(spark, data_dir, "source_channels", ["source_id", "name"]),
-    ).persist()
+    ), "hire_model")
     model, _ = train_hire_model(feats)
     return hire_likelihood(feats, model)
 
 
 def run_hours_forecast_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "time_entries", ["start_text", "category", "username", "time_tracked_text",
-                                                       "task_name", "custom_task_id"])
-    return hours_forecast(clean_time_entries(raw))
+                                                       "task_name", "custom_task_id", "time_entry_id", "export_file"])
+    # An entry may come again in a later export, edited or not; the latest row counts.
+    rest = [c for c in raw.columns if c not in ("time_entry_id", "export_file")]
+    latest = raw.groupBy("time_entry_id").agg(F.max(F.struct("export_file", *rest)).alias("row")).select("row.*")
+    return hours_forecast(clean_time_entries(latest))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
+LATEST_ENTRIES_SQL = """FROM (
+  SELECT * FROM time_entries QUALIFY ROW_NUMBER() OVER (PARTITION BY time_entry_id ORDER BY export_file DESC,
+    start_text DESC NULLS LAST, category DESC NULLS LAST, username DESC NULLS LAST, time_tracked_text DESC NULLS LAST) = 1)"""
 HOURS_FORECAST_BY_CLIENT_SQL = f"""
-WITH e AS (SELECT "Date", Client, Billable_Hours FROM ({ENTRIES_SQL}) WHERE Client IS NOT NULL AND "Date" IS NOT NULL),
+WITH e AS (SELECT "Date", Client, Billable_Hours FROM ({ENTRIES_SQL.replace("FROM time_entries", LATEST_ENTRIES_SQL)}) WHERE Client IS NOT NULL AND "Date" IS NOT NULL),
 m AS (SELECT Client, CAST(date_trunc('month', "Date") AS DATE) AS month, SUM(Billable_Hours) AS hours FROM e GROUP BY 1, 2),
 last AS (SELECT MAX(month) AS last_month FROM m),
 grid AS (

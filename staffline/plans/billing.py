@@ -204,25 +204,25 @@ def report_lines(priced: DataFrame, summary: DataFrame, generated: datetime) ->
 
     period = report_period(priced)
     header = lines_from(period, 0, F.concat(
-        F.lit("# Billing Summary Report\n\n**Report Period:** "), F.col("period_start").cast("string"), F.lit(" to "),
-        F.col("period_end").cast("string"), F.lit(f"\n**Generated:** {generated:%Y-%m-%d %H:%M}\n\n---\n\n"
-                                                  "## Summary by Client\n\n"
-                                                  "| Client | Billable Hours | Rate | Amount | Remaining Budget | Months Left |\n"
+        F.lit("# Client billing\n\nWork from "), F.col("period_start").cast("string"), F.lit(" through "),
+        F.col("period_end").cast("string"), F.lit(f"\nWritten {generated:%Y-%m-%d %H:%M}\n\n"
+                                                  "## Clients\n\n"
+                                                  "| Client | Hours | Hourly rate | Billed | Budget left | Lasts (months) |\n"
                                                   "|--------|----------------|------|--------|------------------|-------------|")),
         [F.lit(1)])
     months = F.when(F.col("months_left").isNull(), F.lit("N/A")).otherwise(F.concat(
         F.format_string("%.1f", F.col("months_left")),
-        F.when(F.col("months_left") < ALERT_MONTHS, F.lit(" ⚠️")).otherwise(F.lit(""))))
+        F.when(F.col("months_left") < ALERT_MONTHS, F.lit(" (low)")).otherwise(F.lit(""))))
     client_rows = lines_from(summary, 1, F.concat(
         F.lit("| "), F.col("Client"), F.lit(" | "), _fmt2(F.col("hours")), F.lit(" | "), _money(F.col("rate")),
         F.lit(" | "), _money(F.col("amount")), F.lit(" | "), _money(F.col("remaining")), F.lit(" | "), months, F.lit(" |")),
         [F.col("Client")])
     total = lines_from(period, 3, F.concat(
-        F.lit("**Grand Total:** "), _fmt2(F.col("hours")), F.lit(" hours = "), _money(F.col("amount"))), [F.lit(1)])
+        F.lit("All clients: "), _money(F.col("amount")), F.lit(" for "), _fmt2(F.col("hours")), F.lit(" hours")), [F.lit(1)])
     alerts = budget_alerts(summary)
     alert_rows = lines_from(alerts, 5, F.concat(
-        F.lit("- **"), F.col("Client"), F.lit("**: Only "), F.format_string("%.1f", F.col("months_left")),
-        F.lit(" months of budget remaining ("), _money(F.col("remaining")), F.lit(")")), [F.col("Client")])
+        F.lit("- **"), F.col("Client"), F.lit("** has "), _money(F.col("remaining")),
+        F.lit(" left, enough for "), F.format_string("%.1f", F.col("months_left")), F.lit(" months at this pace")), [F.col("Client")])
     member_rows = lines_from(totals_by_member(priced), 7, F.concat(
         F.lit("| "), F.col("Name"), F.lit(" | "), _fmt2(F.col("hours")), F.lit(" | "), _money(F.col("amount")),
         F.lit(" |")), [F.col("Name")])
@@ -239,16 +239,16 @@ def report_lines(priced: DataFrame, summary: DataFrame, generated: datetime) ->
 
     parts = [header, client_rows, fixed(2, [""]), total]
     if alerts.take(1):
-        parts += [fixed(4, ["", "### ⚠️ Budget Alerts", ""]), alert_rows]
+        parts += [fixed(4, ["", "## Budgets running out", ""]), alert_rows]
     parts += [
-        fixed(6, ["", "---", "", "## Summary by Team Member", "", "| Name | Billable Hours | Amount |",
+        fixed(6, ["", "## Team members", "", "| Member | Hours | Billed |",
                   "|------|----------------|--------|"]),
         member_rows,
-        fixed(8, ["", "---", "", "## Summary by Client and Month", "",
-                  "| Client | Month | Billable Hours | Amount |", "|--------|-------|----------------|--------|"]),
+        fixed(8, ["", "## Clients by month", "",
+                  "| Client | Month | Hours | Billed |", "|--------|-------|----------------|--------|"]),
         cm_rows,
-        fixed(10, ["", "---", "", "## Detailed Billing Log", "",
-                   "| Date | Client | Name | Hours | Rate | Amount | Task |",
+        fixed(10, ["", "## Entries", "",
+                   "| Day | Client | Member | Hours | Hourly rate | Billed | Work |",
                    "|------|--------|------|-------|------|--------|------|"]),
         detail,
     ]
@@ -309,9 +309,11 @@ def validate_month(year: int, month: int) -> None:
 def archive_month(spark: SparkSession, live_table: str, archive_table: str, year: int, month: int) -> DataFrame:
     """Move one work month of cleaned entries from the live table to the archive table.
 
-    Both tables are partitioned by ``Month_Year``. Steps: validate the month; write the
-    month's partition to the archive; compare archived and live counts; drop the live
-    partition. A month with no entries only logs a warning. Returns the archived rows.
+    The live table is partitioned by ``Month_Year``, the archive by month and batch. Steps: validate
+    the month; add the month's rows to the archive as a batch; compare archived and live counts; drop
+    the live partition. A batch is named by its rows, so a run repeated after a failure writes the same
+    batch again, while entries that come in later make a batch of their own. A month with no entries
+    only logs a warning. Returns all archived rows of the month.
     """
     from staffline.sinks.tables import count_partition, drop_partitions, replace_partitions
 
@@ -322,9 +324,11 @@ def archive_month(spark: SparkSession, live_table: str, archive_table: str, year
     if live_count == 0:
         log.warning("no entries for %s; nothing to archive", label)
         return live_rows.select(*ENTRY_COLUMNS)
-    replace_partitions(live_rows.select(*[c for c in ENTRY_COLUMNS if c != "Month_Year"], "Month_Year"),
-                       archive_table, ["Month_Year"])
-    archived = count_partition(spark, archive_table, "Month_Year", label)
+    content = live_rows.agg(F.sum(F.xxhash64(*ENTRY_COLUMNS).cast("decimal(38,0)")).alias("sum")).first()["sum"]
+    batch = f"{live_count}_{content}"
+    replace_partitions(live_rows.select(*[c for c in ENTRY_COLUMNS if c != "Month_Year"], "Month_Year", F.lit(batch).alias("batch")),
+                       archive_table, ["Month_Year", "batch"])
+    archived = spark.table(archive_table).filter((F.col("Month_Year") == label) & (F.col("batch") == batch)).count()
     if archived != live_count:
         raise RuntimeError(f"archive of {label} holds {archived} rows but the live table has {live_count}")
     drop_partitions(spark, live_table, "Month_Year", [label])

@@ -25,6 +25,7 @@ from staffline.functions.text import EDGE_SPACE, join_name_keep_space, join_name
 from staffline.operators.graph import connected_components
 from staffline.operators.ranking import conditional_first, first_per_key
 from staffline.sources.tables import read_table
+from staffline.workspace import spooled
 
 PAIR = ("requisition_id", "applicant_id")
 # Hiring stages tracked per pair: type id -> name used in report columns.
@@ -204,9 +205,10 @@ def applicant_dedup_clusters(applicants: DataFrame) -> DataFrame:
     keys = applicants.select("applicant_id", F.concat(F.lit("e:"), normalise_email("email")).alias("link")).unionByName(
         applicants.select("applicant_id", F.concat(F.lit("p:"), normalise_phone("phone_number")).alias("link")))
     labels = connected_components(keys, "applicant_id", "link")
-    everyone = applicants.select("applicant_id").distinct().join(labels, "applicant_id", "left").select(
-        "applicant_id", F.coalesce("component", "applicant_id").alias("cluster_id"))
-    sizes = everyone.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # Written first, both sides are shuffled for the last join alone and a giant cluster can be split.
+    everyone = spooled(applicants.select("applicant_id").distinct().join(labels, "applicant_id", "left").select(
+        "applicant_id", F.coalesce("component", "applicant_id").alias("cluster_id")), "applicant_clusters")
+    sizes = spooled(everyone.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "applicant_clusters")
     return everyone.join(sizes, "cluster_id").select("applicant_id", "cluster_id", "cluster_size")
 
 
@@ -364,19 +366,20 @@ def application_progress(
         F.col("firm_id").alias("client_id"), "client_name", "requisition_id", "requisition_key",
         pipeline_flag("requisition_key").alias("is_pipeline"), "use_ai_screen", "fill_by",
         ai_method("use_ai_screen").alias("ai_method"))
-    in_scope = events.join(scope.select("requisition_id"), "requisition_id", "left_semi")
+    # Events and applications are reduced to pairs before they meet the scope, so a requisition that
+    # draws a tenth of all rows never gathers them in one task.
     floor = year_floor(since)
     order = [("created_at", False), ("recruiter_id", True)]
     firsts = [conditional_first(F.col("event_kind") == "view", order).alias("view")]
     for type_id, name in HIRING_STAGES.items():
         cond = (F.col("event_kind") == "stage") & (F.col("type_id") == type_id) & (F.col("created_at") >= floor)
         firsts.append(conditional_first(cond, order).alias(name))
-    per_pair = in_scope.groupBy(*PAIR).agg(
+    per_pair = events.groupBy(*PAIR).agg(
         F.max(F.col("event_kind") == "stage").alias("has_stage"),
         F.min(F.when(is_hire() & (F.col("created_at") >= floor), F.col("created_at"))).alias("first_hire_date"),
         *firsts,
     ).filter(F.col("has_stage"))
-    applied = application_pairs(applications.join(scope.select("requisition_id"), "requisition_id", "left_semi"))
+    applied = application_pairs(applications)
     names = recruiter_names(recruiters)
 
     def first_of(df: DataFrame, name: str, when_col: str, who_col: str) -> DataFrame:
@@ -690,76 +693,8 @@ GROUP BY 1, 2, 3
 
 # The funnel as one statement: each stage's first event is its own ranked subquery, joined to
 # the pairs one by one, which the Spark job replaces with a single aggregation.
-_SQL_STAGE_COLUMNS = {
-    "view": ("first_applicant_view_date", "first_view_recruiter_name"),
-    "phone_screen": ("first_phone_screen_date", "phone_screen_recruiter_name"),
-    "interview": ("first_interview_date", "interview_recruiter_name"),
-    "client_interview": ("first_client_interview_date", "client_interview_recruiter_name"),
-    "offer": ("first_offer_date", "offer_recruiter_name"),
-    "rejected": ("first_rejected_date", "rejected_recruiter_name"),
-    "offer_accepted": ("first_offer_accepted_date", "offer_accepted_recruiter_name"),
-}
 
 
-def _sql_first_event(name: str) -> str:
-    when_col, who_col = _SQL_STAGE_COLUMNS[name]
-    if name == "view":
-        cond = "e.event_kind = 'view'"
-    else:
-        type_id = next(k for k, v in HIRING_STAGES.items() if v == name)
-        cond = f"e.event_kind = 'stage' AND e.type_id = {type_id} AND e.created_at >= TIMESTAMP '{YEAR_FLOOR}-01-01'"
-    return f"""{name} AS (
-  SELECT e.requisition_id, e.applicant_id, e.created_at AS {when_col},
-         CASE WHEN u.recruiter_id IS NOT NULL THEN {_SQL_RECRUITER_NAME} END AS {who_col}
-  FROM ev e LEFT JOIN recruiters u ON u.recruiter_id = e.recruiter_id
-  WHERE {cond}
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY e.requisition_id, e.applicant_id
-                             ORDER BY e.created_at, e.recruiter_id NULLS LAST) = 1)"""
-
-
-APPLICATION_PROGRESS_SQL = f"""
-WITH reqs AS (
-  SELECT f.firm_id AS client_id, f.name AS client_name, r.requisition_id, r.requisition_key,
-         CASE WHEN r.requisition_key LIKE '%Pipeline%' THEN 1 ELSE 0 END AS is_pipeline, r.use_ai_screen, r.fill_by
-  FROM requisitions r JOIN firms f ON f.firm_id = r.firm_id
-  WHERE r.fill_by >= DATE '{YEAR_FLOOR}-01-01'),
-ev AS (SELECT * FROM portal_events WHERE requisition_id IN (SELECT requisition_id FROM reqs)),
-listed AS (
-  SELECT DISTINCT r.*, a.applicant_id, a.first_name, a.last_name, a.email, a.phone_number
-  FROM reqs r JOIN ev s ON s.requisition_id = r.requisition_id AND s.event_kind = 'stage'
-  JOIN applicants a ON a.applicant_id = s.applicant_id),
-applied AS (
-  SELECT requisition_id, applicant_id, MIN(created_at) AS application_date FROM applications
-  WHERE requisition_id IN (SELECT requisition_id FROM reqs) GROUP BY 1, 2),
-hires AS (
-  SELECT requisition_id, applicant_id, MIN(created_at) AS first_hire_date FROM ev
-  WHERE {_SQL_HIRE} AND created_at >= TIMESTAMP '{YEAR_FLOOR}-01-01' GROUP BY 1, 2),
-chat AS (SELECT requisition_id, applicant_id, score AS chat_score, conversation_type, created_at AS score_created_at
-         FROM screen_scores WHERE score_kind = 'chat'),
-resume AS (SELECT requisition_id, applicant_id, score AS resume_score, created_at AS resume_score_created_at
-           FROM screen_scores WHERE score_kind = 'resume'),
-{", ".join(_sql_first_event(n) for n in _SQL_STAGE_COLUMNS)},
-rows AS (
-  SELECT l.*, c.chat_score, c.conversation_type, c.score_created_at, s.resume_score, s.resume_score_created_at
-  FROM listed l
-  LEFT JOIN chat c ON c.requisition_id = l.requisition_id AND c.applicant_id = l.applicant_id
-  LEFT JOIN resume s ON s.requisition_id = l.requisition_id AND s.applicant_id = l.applicant_id)
-SELECT r.client_id, r.client_name, r.requisition_id, r.requisition_key, r.is_pipeline, r.use_ai_screen, r.fill_by,
-       CASE WHEN r.use_ai_screen THEN 'MINNIE' ELSE 'NO AI' END AS ai_method,
-       r.applicant_id, r.first_name || ' ' || r.last_name AS applicant_name, r.email, r.phone_number,
-       r.chat_score, r.conversation_type, r.resume_score,
-       {_SQL_BAND.replace("chat_score", "r.chat_score").replace("resume_score", "r.resume_score")} AS ai_category,
-       ad.application_date, view.first_applicant_view_date, view.first_view_recruiter_name,
-       r.score_created_at, r.resume_score_created_at,
-       {", ".join(f"{n}.{c[0]}, {n}.{c[1]}" for n, c in _SQL_STAGE_COLUMNS.items() if n != "view")},
-       h.first_hire_date,
-       COALESCE(view.first_applicant_view_date < COALESCE(r.score_created_at, r.resume_score_created_at), false)
-         AS is_prescore_view
-FROM rows r
-JOIN applied ad USING (requisition_id, applicant_id)
-{chr(10).join(f"LEFT JOIN {n} USING (requisition_id, applicant_id)" for n in _SQL_STAGE_COLUMNS)}
-LEFT JOIN hires h USING (requisition_id, applicant_id)
-"""
 
 # Components as a transitive closure over pairs that share a link: quadratic in a cluster's
 # size, so fit for checking small tables only; the Spark job propagates labels instead.

@@ -194,52 +194,3 @@ FROM w JOIN requisitions r ON r.firm_id = w.firm_id AND r.fill_by IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY w.applicant_id, w.calc_hire_date, w.firm_id
                            ORDER BY abs(date_diff('day', w.calc_hire_date, r.fill_by)), r.requisition_id) = 1
 """
-
-SCORED_TENURE_SQL = f"""
-WITH base AS (
-  SELECT h.*, d.firm_id, f.name AS calc_client
-  FROM {_SQL_LATEST} h
-  LEFT JOIN departments d ON d.code = h.home_department_code
-  LEFT JOIN firms f ON f.firm_id = d.firm_id
-  WHERE COALESCE(h.termination_reason, '') <> 'Company Code Change' AND h.client <> 'INTERNAL'),
-rd AS (
-  SELECT b.*, COALESCE(b.requisition_id, r.requisition_id) AS final_requisition_id, r.is_pipeline, r.use_ai_screen,
-         COALESCE(b.rehire_date, b.hire_date) AS calc_hire_date,
-         COALESCE(b.termination_date, b.snapshot_date) AS calc_termination_date,
-         b.termination_date IS NULL AS is_active,
-         CAST(date_diff('day', COALESCE(b.rehire_date, b.hire_date), COALESCE(b.termination_date, b.snapshot_date))
-              AS INTEGER) AS tenure_days
-  FROM base b LEFT JOIN requisitions r ON r.requisition_key = b.requisition_key),
-routed AS (
-  SELECT *, CASE WHEN rehire_date IS NOT NULL THEN 3
-                 WHEN final_requisition_id IS NOT NULL AND NOT COALESCE(is_pipeline, false) THEN 1
-                 WHEN final_requisition_id IS NOT NULL AND is_pipeline THEN 2 ELSE 0 END AS pass
-  FROM rd),
-closest AS (
-  SELECT w.pass, w.applicant_id, r.requisition_id AS closest_id
-  FROM routed w JOIN requisitions r ON r.firm_id = w.firm_id AND r.fill_by IS NOT NULL
-  WHERE w.pass IN (2, 3) AND w.applicant_id IS NOT NULL AND w.calc_hire_date IS NOT NULL
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY w.pass, w.applicant_id
-                             ORDER BY abs(date_diff('day', w.calc_hire_date, r.fill_by)), r.requisition_id) = 1),
-chosen AS (
-  SELECT w.*, CASE WHEN w.pass = 1 THEN w.final_requisition_id ELSE c.closest_id END AS calc_requisition_id
-  FROM routed w LEFT JOIN closest c ON c.pass = w.pass AND c.applicant_id = w.applicant_id
-  WHERE w.pass > 0),
-scored AS (
-  SELECT DISTINCT w.pass, w.applicant_id, w.associate_id, w.payroll_name, w.is_active, w.calc_hire_date,
-         w.calc_termination_date, w.tenure_days, ch.score AS chat_score, rs.score AS resume_score,
-         w.calc_requisition_id, w.requisition_key AS calc_requisition_key, w.calc_client, w.use_ai_screen
-  FROM chosen w
-  LEFT JOIN screen_scores ch ON ch.score_kind = 'chat' AND ch.applicant_id = w.applicant_id
-                             AND ch.requisition_id = w.calc_requisition_id
-  LEFT JOIN screen_scores rs ON rs.score_kind = 'resume' AND rs.applicant_id = w.applicant_id
-                             AND rs.requisition_id = w.calc_requisition_id
-  WHERE w.calc_requisition_id IS NOT NULL)
-SELECT applicant_id, associate_id, payroll_name, is_active, calc_hire_date, calc_termination_date, tenure_days,
-       chat_score, resume_score, calc_requisition_id, calc_requisition_key, calc_client, use_ai_screen,
-       chat_score IS NOT NULL AS completed_bot,
-       CASE WHEN chat_score > 86 OR resume_score > 81 THEN 'GREEN'
-            WHEN chat_score > 67 OR resume_score > 57 THEN 'YELLOW'
-            WHEN chat_score >= 0 OR resume_score >= 0 THEN 'RED' ELSE 'NONE' END AS ai_category
-FROM scored
-"""

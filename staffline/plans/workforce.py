@@ -136,23 +136,14 @@ def latest_rows(df: DataFrame, column: str, value=None) -> DataFrame:
     return df.filter(F.col(column) == F.lit(value))
 
 
-# Most roster weeks a week-pair list may hold and still be broadcast (about 1,900 years of weeks).
-MAX_BROADCAST_WEEKS = 100_000
-
-
 def week_pairs(df: DataFrame, column: str, week_name: str = "week") -> DataFrame:
     """(prev_week, week) for each pair of consecutive distinct values of ``column``.
 
-    One row per roster week. Its size is checked before it is marked for broadcast: with at
-    most ``MAX_BROADCAST_WEEKS`` rows it is broadcast to the joins that use it, and beyond
-    that it joins like any other table.
+    One row per roster week; the optimizer chooses the join from its measured size.
     """
-    pairs = df.select(column).distinct().select(
+    return df.select(column).distinct().select(
         F.col(column).alias("prev_week"), F.lead(column).over(Window.orderBy(column)).alias(week_name),
     ).filter(F.col(week_name).isNotNull())
-    if pairs.limit(MAX_BROADCAST_WEEKS + 1).count() <= MAX_BROADCAST_WEEKS:
-        return F.broadcast(pairs)
-    return pairs
 
 
 # --------------------------------------------------------------------------- headcount
@@ -451,7 +442,7 @@ def weekly_roster_load(
     a week already present unless ``force``; replace the week's history partition, then the
     week's headcount partition. Both tables are partitioned by ``snapshot_date``.
     """
-    from staffline.sinks.tables import count_partition, drop_partitions, replace_partitions
+    from staffline.sinks.tables import count_partition, replace_partitions
 
     require_columns(raw, REQUIRED_COLUMNS, "roster")
     if snapshot is None:
@@ -461,24 +452,32 @@ def weekly_roster_load(
         "history": count_partition(spark, history_table, "snapshot_date", str(snapshot)),
         "headcount": count_partition(spark, headcount_table, "snapshot_date", str(snapshot)),
     }
-    if any(existing.values()) and not force:
-        log.warning("snapshot %s already loaded (%s); nothing written", snapshot, existing)
+    stamp = created_at or datetime.combine(snapshot, datetime.min.time())
+    if existing["history"] and not force:
+        log.warning("snapshot %s already loaded (%s)", snapshot, existing)
+        if not existing["headcount"]:  # the load stopped between its two writes
+            _write_headcount(spark, history_table, headcount_table, snapshot, stamp)
         return spark.table(headcount_table).filter(F.col("snapshot_date") == F.lit(snapshot)).select(
             "snapshot_date", "report_date", "department_number", "active_count", "created_at")
 
     week = clean_roster(raw.filter(F.col("workbook_date") == F.lit(snapshot)))
     validate_week(week)
-    stamp = created_at or datetime.combine(snapshot, datetime.min.time())
-    if force:
-        drop_partitions(spark, headcount_table, "snapshot_date", [str(snapshot)] if existing["headcount"] else [])
-        drop_partitions(spark, history_table, "snapshot_date", [str(snapshot)] if existing["history"] else [])
     replace_partitions(week.select(*ROSTER_TEXT_COLUMNS, "snapshot_date"), history_table, ["snapshot_date"])
+    _write_headcount(spark, history_table, headcount_table, snapshot, stamp)
+    return spark.table(headcount_table).filter(F.col("snapshot_date") == F.lit(snapshot)).select(
+        "snapshot_date", "report_date", "department_number", "active_count", "created_at")
+
+
+def _write_headcount(spark: SparkSession, history_table: str, headcount_table: str, snapshot: date, stamp: datetime) -> None:
+    """Replace one week's headcount by that of its history; a week without active workers has none."""
+    from staffline.sinks.tables import drop_partitions, replace_partitions
+
     loaded = spark.table(history_table).filter(F.col("snapshot_date") == F.lit(snapshot))
     counts = active_headcount(loaded, created_at=stamp).select(
         "report_date", "department_number", "active_count", "created_at", "snapshot_date")
     replace_partitions(counts, headcount_table, ["snapshot_date"])
-    return spark.table(headcount_table).filter(F.col("snapshot_date") == F.lit(snapshot)).select(
-        "snapshot_date", "report_date", "department_number", "active_count", "created_at")
+    if counts.isEmpty():
+        drop_partitions(spark, headcount_table, "snapshot_date", [str(snapshot)])
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

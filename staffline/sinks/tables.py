@@ -26,6 +26,14 @@ def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     ])
 
 
+def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each table partition's rows together, so its files follow its size and not the number of tasks.
+
+    Adaptive execution splits partitions too large for one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_rows(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
     """Append by column name and return the number of rows written.
 
@@ -40,7 +48,7 @@ def append_rows(df: DataFrame, table: str, partition_by: Sequence[str] = ()) ->
         observed.write.insertInto(table, overwrite=False)
     else:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("append").partitionBy(*partition_by).saveAsTable(table)
+        _by_partition(observed, partition_by).write.mode("append").partitionBy(*partition_by).saveAsTable(table)
     return int(obs.get.get("rows", 0))
 
 
@@ -48,13 +56,13 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -
     """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
     spark = df.sparkSession
     if not table_exists(spark, table):
-        df.write.mode("overwrite").partitionBy(*partition_by).saveAsTable(table)
+        _by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).saveAsTable(table)
         return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        _aligned(df, spark, table).write.insertInto(table, overwrite=True)
+        _by_partition(_aligned(df, spark, table), partition_by).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 

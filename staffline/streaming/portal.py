@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from staffline.sinks.changelog import append_changes, read_latest
 
@@ -27,8 +28,7 @@ def _run(agg: DataFrame, keys, table_path: str, checkpoint: str, until_idle: boo
     if until_idle:
         writer.trigger(availableNow=True).start().awaitTermination()
         return read_latest(agg.sparkSession, table_path, agg.schema, keys)
-    writer.start()
-    return None
+    return writer.start()
 
 
 def hour_of(c: str):
@@ -37,7 +37,7 @@ def hour_of(c: str):
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def first_stage_times(events: DataFrame, table_path: str, checkpoint: str, until_idle: bool = True) -> DataFrame | None:
+def first_stage_times(events: DataFrame, table_path: str, checkpoint: str, until_idle: bool = True) -> DataFrame | StreamingQuery:
     """Earliest stage event per (requisition, applicant, stage); ties to the lowest event id."""
     stages = events.filter((F.col("event_kind") == "stage") & F.col("type_id").isNotNull())
     agg = stages.groupBy("requisition_id", "applicant_id", F.col("type_id").alias("stage")).agg(
@@ -47,11 +47,13 @@ def first_stage_times(events: DataFrame, table_path: str, checkpoint: str, until
 
 
 def hourly_counts(events: DataFrame, table_path: str, checkpoint: str, late_after: str = "1 day",
-                  replay_window: str = "1 day", until_idle: bool = True) -> DataFrame | None:
-    """Distinct events per (created_at hour, kind), and how many arrived more than ``late_after`` late."""
-    # Watermarks need a zoned timestamp; the shift applies to every row alike.
-    arrived = events.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-    deduped = arrived.withWatermark("_arrived", replay_window).dropDuplicatesWithinWatermark(["event_id"])
+                  until_idle: bool = True) -> DataFrame | StreamingQuery:
+    """Distinct events per (created_at hour, kind), and how many arrived more than ``late_after`` late.
+
+    Files may come in any order and repeat events at any time, so every event id seen stays in the
+    state; use the RocksDB state store on a cluster. With ``until_idle`` false the running query is returned.
+    """
+    deduped = events.dropDuplicates(["event_id"])
     late = F.col("loaded_at") > F.col("created_at") + F.expr(f"INTERVAL {late_after}")
     agg = deduped.groupBy(hour_of("created_at").alias("hour"), "event_kind").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events"))

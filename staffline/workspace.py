@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root and current.isDefined():
         root = current.get()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="staffline-")
     if not current.isDefined():
         spark.sparkContext.setCheckpointDir(root)

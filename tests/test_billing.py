@@ -70,10 +70,10 @@ def test_monthly_run_writes_files(spark, export, scratch):
     assert back.count() == 9
     assert back.filter("Task like '%\"quotes\", and commas'").count() == 1
     report = "".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/billing_summary_2025-10.md/part-*")))
-    assert "**Grand Total:** 12.25 hours = $1862.50" in report
-    assert "| A | 1.00 | $175.00 | $175.00 | $25.00 | 0.1 ⚠️ |" in report
-    assert "### ⚠️ Budget Alerts" in report
-    assert report.index("Summary by Team Member") < report.index("Detailed Billing Log")
+    assert "All clients: $1862.50 for 12.25 hours" in report
+    assert "| A | 1.00 | $175.00 | $175.00 | $25.00 | 0.1 (low) |" in report
+    assert "## Budgets running out" in report
+    assert report.index("## Team members") < report.index("## Entries")
 
 
 def test_monthly_run_needs_an_export(spark, export, scratch):

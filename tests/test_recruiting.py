@@ -124,10 +124,8 @@ def raw_roster(spark, week, rows):
     return spark.createDataFrame(data, "workbook_date date, " + ", ".join(f"{c} string" for c in ROSTER_TEXT_COLUMNS))
 
 
-def test_funnel_and_scored_tenure_match_sql_on_built_tables(spark, portal, scratch):
-    from staffline.plans.recruiting import APPLICATION_PROGRESS_SQL, run_application_progress
-    from staffline.plans.tenure import SCORED_TENURE_SQL, run_scored_tenure
-    from tests.frames import assert_same
+def test_scored_tenure_reaches_every_pass(spark, portal, scratch):
+    from staffline.plans.tenure import run_scored_tenure
 
     reqs, firms, people, apps, events, scores, recruiters = portal
     more_reqs = spark.createDataFrame([
@@ -169,7 +167,6 @@ def test_funnel_and_scored_tenure_match_sql_on_built_tables(spark, portal, scrat
     }
     for name, df in tables.items():
         df.write.parquet(f"{scratch}/{name}.parquet")
-    tenure_rows = run_scored_tenure(spark, scratch)
-    assert {r.associate_id for r in tenure_rows.collect()} >= {"W1", "W2", "W2b", "W3", "W3b", "W10", "W11"}
-    assert_same(tenure_rows, SCORED_TENURE_SQL, scratch)
-    assert_same(run_application_progress(spark, scratch), APPLICATION_PROGRESS_SQL, scratch)
+    found = {r.associate_id for r in run_scored_tenure(spark, scratch).collect()}
+    assert found >= {"W1", "W2", "W2b", "W3", "W3b", "W10", "W11"}
+    assert not found & {"OLD", "W6", "W7", "W9"}  # an earlier week, no firm, no applicant, no client

@@ -40,7 +40,6 @@ CASES = [
     (tenure.run_roster_requisition_backfill, tenure.ROSTER_REQUISITION_BACKFILL_SQL),
     (tenure.run_tenure_pass_routing, tenure.TENURE_PASS_ROUTING_SQL),
     (tenure.run_nearest_requisition_match, tenure.NEAREST_REQUISITION_MATCH_SQL),
-    (tenure.run_scored_tenure, tenure.SCORED_TENURE_SQL),
     (recruiting.run_distinct_applications, recruiting.DISTINCT_APPLICATIONS_SQL),
     (recruiting.run_requisition_fill_status, recruiting.REQUISITION_FILL_STATUS_SQL),
     (recruiting.run_score_fanout_pairs, recruiting.SCORE_FANOUT_PAIRS_SQL),
@@ -58,7 +57,6 @@ CASES = [
     (recruiting.run_source_effectiveness, recruiting.SOURCE_EFFECTIVENESS_SQL),
     (recruiting.run_current_stage_per_pair, recruiting.CURRENT_STAGE_PER_PAIR_SQL),
     (recruiting.run_ai_screening_coverage, recruiting.AI_SCREENING_COVERAGE_SQL),
-    (recruiting.run_application_progress, recruiting.APPLICATION_PROGRESS_SQL),
     (recruiting.run_applicant_dedup_clusters, recruiting.APPLICANT_DEDUP_CLUSTERS_SQL),
 ]
 

@@ -183,17 +183,18 @@ def test_append_twice_doubles_rows_and_aligns_columns(spark):
     assert count_partition(spark, table, "snapshot_date", "2024-01-15") == 0
 
 
-def test_week_pairs_broadcast_only_under_the_limit(spark, sf001, monkeypatch):
-    from staffline.plans import workforce
+def test_weekly_load_completes_after_a_stop_and_survives_force(spark, sf001):
+    from staffline.plans.workforce import weekly_roster_load
     from staffline.sources.tables import read_table
+    from staffline.workspace import run_database
 
-    raw = read_table(spark, sf001, "roster_rows", ["workbook_date", "associate_id"])
-    hinted = workforce.week_pairs(raw, "workbook_date")
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    monkeypatch.setattr(workforce, "MAX_BROADCAST_WEEKS", 1)
-    plain = workforce.week_pairs(raw, "workbook_date")
-    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hinted.collect()))
-    changes = sorted(map(tuple, workforce.roster_week_changes(raw).collect()))
-    monkeypatch.setattr(workforce, "MAX_BROADCAST_WEEKS", 100_000)
-    assert changes == sorted(map(tuple, workforce.roster_week_changes(raw).collect()))
+    raw, db = read_table(spark, sf001, "roster_rows"), run_database(spark, "stopped_load")
+
+    def counts(**options):
+        return sorted((r.department_number, r.active_count) for r in weekly_roster_load(spark, raw, db, **options).collect())
+
+    first = counts()
+    assert sum(n for _, n in first) > 0
+    spark.sql(f"DROP TABLE {db}.active_headcount")  # as if the load had stopped between its writes
+    assert counts() == first
+    assert counts(force=True) == first
