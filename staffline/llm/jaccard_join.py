@@ -1,22 +1,21 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Two similar sets differ in few elements. Each set is therefore cut into parts by hash, more parts
-than a similar partner can touch, and every part is hashed with its whole content: similar sets then
-agree in some part. The number of parts depends on the size, so sets are dealt into size bands, and
-those near the end of a band also into the next. Documents that meet under one band and part form a
-tile. A tile needs many equal shingles, so a line or passage that a third of all documents share does
-not bring them together.
+Sets are dealt into size bands, those near the end of a band also into the next. Within a band, sets
+that agree in several min-hashes at once form a tile. Each set has as many tiles as it takes for two
+similar sets to share one, but for a chance of ``MISSED``. A line or passage that a third of all
+documents share rarely holds all those minima, so it does not bring them together.
 
 Within tiles, a bitmap signature (the parity of hash counts) bounds the overlap of a pair from above
 before the sorted arrays are intersected exactly. Documents first meet the leader of the tiles they
-share most; only tiles that then still hold several groups compare the rest, group against group. So
-a large group of near copies costs about one comparison a copy instead of all pairs.
+share most, the set with the most company, which in a group of edited copies is the original. Only
+tiles that then still hold several groups compare the rest, group against group. So a large group of
+near copies costs about one comparison a copy instead of all pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,14 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from staffline.llm.common import WordHashes, filter_place, mix64, passes, shared_filter, window_hashes, words
+from staffline.llm.ngram_models import gram_hash
 from staffline.operators.graph import components_of_pairs
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
-BAND, MISSED, BITS = 1.5, 1e-9, 512
+BAND, MISSED, MINIMA = 2, 1e-9, 5
+#: Bitmaps have about two bits for each shingle, within these bounds.
+LEAST_BITS, MOST_BITS = 512, 1 << 14
 KNOWN_SETS = 300_000
 #: Sets of a tile compared in one place, and rows of tiles compared in one task.
 BLOCK, TASK_ROWS = 2048, 100_000
+#: Bitmap words compared at a time.
+COMPARED = 2_000_000
 
 
 class Shingles:
@@ -51,38 +55,35 @@ class Shingles:
 
 
 @cache
-def parts(band: int, percent: int) -> int:
-    """How many parts a set of this size band is cut into; 0 where similar sets must be equal.
-
-    Sets of size s differ in at most d elements and share at least c. The chance that every part of
-    the shared elements is touched by a difference is bounded by (d / parts) ** c and by the chance
-    that no part stays untouched and filled; the smaller bound has to be below ``MISSED``.
-    """
-    most = 0
-    for size in (max(BAND ** band, 1), BAND ** (band + 1)):
-        d, c = math.floor(2 * size * (100 - percent) / (100 + percent)), size * percent / 100
-        if d:
-            n = d + 1
-            while min((d / n) ** c, (1 - math.exp(-d / n) * (1 - math.exp(-c / n))) ** n) > MISSED:
-                n += 1
-            most = max(most, n)
-    return most
+def factors(percent: int) -> np.ndarray:
+    """Odd factors of the min-hashes, ``MINIMA`` for each tile of a set."""
+    tiles = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** MINIMA))
+    return np.random.default_rng(5).integers(0, 1 << 31, tiles * MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def tile_keys(items: np.ndarray, percent: int) -> np.ndarray:
-    """The tiles of a set: one key for each filled part in its band and, near the end, in the next."""
-    if not len(items):
+    """The tiles of a set in its size band and, near the end, in the next; none where similar sets must be equal."""
+    if (len(items) + 1) * (100 - percent) < 100:
         return np.zeros(0, np.uint64)
-    band = math.floor(math.log(len(items)) / math.log(BAND) + 1e-9)
-    near_next = len(items) * 100 >= percent * BAND ** (band + 1) * (1 - 1e-9)
-    keys, spread = [], mix64(items)
-    for b in (band, band + 1) if near_next else (band,):
-        n = parts(b, percent)
-        if n:
-            part = ((items >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)  # ascending, as the items are
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            keys.append(mix64(np.add.reduceat(spread, starts) + part[starts] * np.uint64(1_000_003) + np.uint64(b)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    band = math.floor(math.log(len(items), BAND) + 1e-9)
+    near_next = len(items) * 100 >= percent * BAND ** (band + 1)
+    values, by = (items >> np.uint64(32)).astype(np.uint32), factors(percent)[:, None]
+    least = np.min([(by * values[top:top + 1024]).min(axis=1) for top in range(0, len(values), 1024)], axis=0).reshape(-1, MINIMA)
+    keys = gram_hash(np.column_stack([np.arange(len(least)), least]))
+    return np.concatenate([mix64(keys + np.uint64(b)) for b in ((band, band + 1) if near_next else (band,))])
+
+
+def bitmap(items: np.ndarray) -> bytes:
+    """For every place, whether an odd number of items falls on it."""
+    bits = min(max(1 << (2 * len(items)).bit_length(), LEAST_BITS), MOST_BITS)
+    return np.packbits((np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def even_widths(bitmaps: Iterable[bytes]) -> np.ndarray:
+    """Bitmaps as rows of a matrix; wider ones are folded to the narrowest, which keeps parities true."""
+    rows = [np.frombuffer(b, np.uint64) for b in bitmaps]
+    width = min(map(len, rows))
+    return np.stack([r if len(r) == width else np.bitwise_xor.reduce(r.reshape(-1, width), axis=0) for r in rows])
 
 
 def _describe(length: int, percent: int):
@@ -97,8 +98,7 @@ def _describe(length: int, percent: int):
                 # Copies have equal sets, so the first of a task stands for them in the tiles.
                 keys = tile_keys(items, percent) if total not in seen else items[:0]
                 seen.add(total)
-                odd = np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-                out.append((doc_id, len(items), _signed(total), _signed(check), np.packbits(odd.astype(np.uint8)).tobytes(), keys.view(np.int64)))
+                out.append((doc_id, len(items), _signed(total), _signed(check), bitmap(items), keys.view(np.int64)))
             if len(seen) > KNOWN_SETS:
                 seen.clear()
             yield pd.DataFrame(out, columns=["id", "n", "set_hash", "set_check", "bitmap", "keys"])
@@ -115,32 +115,33 @@ def _contents(length: int, wanted):
         shingles = Shingles(length)
         for batch in batches:
             batch = batch[passes(wanted.value, batch["place"].to_numpy())]
-            yield pd.DataFrame({"id": batch["id"], "items": [shingles(t).view(np.int64) for t in batch["text"]]})
+            if len(batch):
+                yield pd.DataFrame({"id": batch["id"], "items": [shingles(t).view(np.int64) for t in batch["text"]]})
     return rows
 
 
-def possible(n_a: np.ndarray, bits_a: np.ndarray, n_b: np.ndarray, bits_b: np.ndarray, percent: int) -> np.ndarray:
+def possible(differ: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
     """Pairs whose overlap can reach ``percent``: each differing bit stands for at least one differing element."""
-    differ = np.bitwise_count(bits_a[:, None] ^ bits_b[None]).sum(axis=2, dtype=np.int64)
-    total = n_a[:, None] + n_b[None]
-    return (total - differ) * (100 + percent) >= 2 * percent * total
+    total = n_a + n_b
+    return (total - np.maximum(differ, np.abs(n_a - n_b))) * (100 + percent) >= 2 * percent * total
 
 
 def _tile_pairs(percent: int):
     def rows(part: pd.DataFrame) -> pd.DataFrame:
         """Pairs of different groups within each tile that may link."""
         part = part.sort_values(["key", "i", "j"], ignore_index=True)
-        bits = np.frombuffer(b"".join(part["bitmap"]), np.uint64).reshape(-1, BITS // 64)
         n, sets, g, block = (part[c].to_numpy() for c in ("n", "set_hash", "g", "block"))
         tile = part[["key", "i", "j"]].to_numpy()
         edges = np.concatenate([[0], np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1, [len(part)]])
         out = [np.zeros((0, 2), np.int64)]
         for start, end in zip(edges[:-1], edges[1:]):
-            at = np.arange(start, end)
+            at, bits = np.arange(start, end), even_widths(part["bitmap"].iloc[start:end])
             left, right = at[block[at] == tile[start, 1]], at[block[at] == tile[start, 2]]
-            for top in range(0, len(left), 128):
-                rows = left[top:top + 128]
-                x, y = np.nonzero(possible(n[rows], bits[rows], n[right], bits[right], percent) & (g[rows][:, None] != g[right][None]))
+            step = max(1, COMPARED // max(1, len(right) * bits.shape[1]))
+            for top in range(0, len(left), step):
+                rows = left[top:top + step]
+                differ = np.bitwise_count(bits[rows - start][:, None] ^ bits[right - start][None]).sum(axis=2, dtype=np.int64)
+                x, y = np.nonzero(possible(differ, n[rows][:, None], n[right][None], percent) & (g[rows][:, None] != g[right][None]))
                 x, y = sets[rows[x]], sets[right[y]]
                 out.append(np.column_stack([np.minimum(x, y), np.maximum(x, y)]))
         return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
@@ -154,9 +155,8 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _bound(n_a: pd.Series, bits_a: pd.Series, n_b: pd.Series, bits_b: pd.Series, percent: int) -> pd.Series:
-    a, b = (np.frombuffer(b"".join(x), np.uint64).reshape(-1, BITS // 64) for x in (bits_a, bits_b))
-    differ, total = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64), (n_a + n_b).to_numpy()
-    return pd.Series((total - differ) * (100 + percent) >= 2 * percent * total)
+    differ = np.array([int(np.bitwise_count(np.bitwise_xor(*even_widths(pair))).sum()) for pair in zip(bits_a, bits_b)], np.int64)
+    return pd.Series(possible(differ, n_a.to_numpy(), n_b.to_numpy(), percent))
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -191,9 +191,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     tiles = described.select("set_hash", F.explode("keys").alias("key"))
     tile = Window.partitionBy("key")
-    tiles = spooled(tiles.withColumn("leader", F.min("set_hash").over(tile)).withColumn(
-        "last", F.max("set_hash").over(tile)).filter("leader <> last").select("key", "set_hash", "leader").distinct(), "jaccard")
-    met = tiles.filter("set_hash <> leader").groupBy("set_hash", "leader").agg(F.count(F.lit(1)).alias("tiles"))
+    tiles = spooled(tiles.select("*", F.min("set_hash").over(tile).alias("low"), F.max("set_hash").over(tile).alias("high"), F.count(
+        F.lit(1)).over(tile).alias("size")).filter("low <> high").select("key", "set_hash", "size").distinct(), "jaccard")
+    company = tiles.groupBy("set_hash").agg(F.sum("size").alias("company"))
+    leaders = tiles.join(company, "set_hash").groupBy("key").agg(F.max_by("set_hash", F.struct("company", "set_hash")).alias("leader"))
+    met = tiles.join(leaders, "key").filter("set_hash <> leader").groupBy("set_hash", "leader").agg(F.count(F.lit(1)).alias("tiles"))
     best = met.groupBy(F.col("set_hash").alias("a")).agg(F.max_by("leader", F.struct("tiles", "leader")).alias("b"))
     def side(name: str) -> DataFrame:
         return classes.select(F.col("set_hash").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bits_{name}"))
