@@ -22,17 +22,7 @@ def negative_item_rows(df: DataFrame, column: str = "item_id") -> DataFrame:
     return audit_rows(df, F.col(column) < 0)
 
 
-def enforce_audit(findings: DataFrame, name: str) -> None:
-    """Raise ``AuditFailure`` when an audit has any finding (checks a single row only)."""
-    if findings.take(1):
-        raise AuditFailure(f"audit {name} failed: {findings.count()} rows")
-
 
 def check_grain(df: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Grain values held by more than one row (NULL is a value), with how many rows hold each."""
     return df.groupBy(*grain).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-
-
-def code_length_violations(df: DataFrame, column: str, length: int = 6) -> DataFrame:
-    """Rows whose non-NULL code is not exactly ``length`` characters."""
-    return df.filter(F.col(column).isNotNull() & (F.length(column) != length))
