@@ -13,7 +13,7 @@ import re
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.billing import (
@@ -22,7 +22,7 @@ from staffline.functions.billing import (
     export_work_date, map_lookup, month_label, months_left,
 )
 from staffline.functions.dates import week_monday
-from staffline.sources.exports import latest_export_file
+from staffline.sources.exports import latest_export_file, parse_exports
 from staffline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -132,6 +132,25 @@ def budget_alerts(summary: DataFrame, threshold: float = ALERT_MONTHS) -> DataFr
         "Client", "amount", "remaining", "months_left")
 
 
+def budget_rollforward(
+    entries: DataFrame, rates: Mapping[str, str] = CLIENT_RATES, budgets: Mapping[str, str] = CLIENT_BUDGETS,
+    threshold: float = ALERT_MONTHS,
+) -> DataFrame:
+    """Replay every billing run by export name, each opening with the budget that earlier runs left.
+
+    ``entries`` are cleaned entries with their ``export_file``; one exported twice is billed twice, as
+    the runs did. Only one row per run and client goes through the ordered window.
+    """
+    runs = price_entries(entries, rates).filter(F.col("Client").isNotNull()).groupBy("export_file", "Client").agg(
+        _money_sum("Amount").alias("amount"))
+    spent = F.sum("amount").over(Window.partitionBy("Client").orderBy("export_file"))
+    budget = F.coalesce(client_budget("Client", budgets), F.lit(0).cast(MONEY_TYPE))
+    left = runs.withColumn("remaining", (budget - spent).cast(MONEY_TYPE))
+    months = months_left("remaining", "amount")
+    return left.select("export_file", "Client", (F.col("remaining") + F.col("amount")).cast(MONEY_TYPE).alias("opening"), "amount",
+                       "remaining", months.alias("months_left"), F.coalesce(months < threshold, F.lit(False)).alias("alert"))
+
+
 def bad_duration_counts(raw: DataFrame) -> DataFrame:
     """Per export file: entries, and entries whose duration could not be read (billed as 0)."""
     return raw.groupBy("export_file").agg(
@@ -297,6 +316,33 @@ def monthly_billing_run(
     return result
 
 
+def bill_export_files(files: DataFrame, output_dir: str, generated: datetime | None = None) -> DataFrame:
+    """Bill raw export files (file_name, content), each time entry once, as the last file has it.
+
+    A file that lacks a header billing needs, or holds an entry without a readable start date, is set
+    aside whole under ``<output_dir>/rejected`` with the reason. The accounting CSV and the summary
+    report of the other files go to ``accounting.csv`` and ``summary.md`` there. Returns the priced entries.
+    """
+    from staffline.sinks.files import write_csv, write_report_lines
+    from staffline.workspace import spooled
+
+    lines = spooled(parse_exports(files.repartition("file_name")), "export_lines")
+    problem = F.coalesce("problem", F.when(export_work_date("start_text").isNull(), F.concat(
+        F.lit("no start date in line "), F.col("line"))))
+    rejected = lines.withColumn("reason", problem).filter("reason IS NOT NULL").groupBy("file_name").agg(
+        F.min_by("reason", "line").alias("reason"))
+    files.join(rejected, "file_name").write.parquet(f"{output_dir}/rejected")
+
+    fields = [F.col(c) for c in lines.columns if c not in ("time_entry_id", "problem")]
+    last = lines.join(rejected, "file_name", "left_anti").groupBy("time_entry_id").agg(
+        F.max_by(F.struct(*fields), F.struct("file_name", "line")).alias("last")).select("time_entry_id", "last.*")
+    priced = spooled(price_entries(clean_time_entries(last, keep=("time_entry_id", "file_name"))), "priced_entries")
+    accounting = sort_entries(priced, "time_entry_id").select(*[F.col(c).alias(h) for c, h in zip(ENTRY_COLUMNS, ACCOUNTING_HEADERS)])
+    write_csv(accounting, f"{output_dir}/accounting.csv")
+    write_report_lines(report_lines(priced, client_budget_summary(priced), generated or datetime.now()), f"{output_dir}/summary.md")
+    return priced.select("time_entry_id", "file_name", "Date", "Client", "Name", "Billable_Hours", "Task", "Task_ID", "Amount")
+
+
 # --------------------------------------------------------------------------- archive
 
 def validate_month(year: int, month: int) -> None:
@@ -388,6 +434,17 @@ def run_monthly_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_billing_run(raw, run_folder(spark, "billing"))
 
 
+def run_budget_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_rollforward(clean_time_entries(_entries_raw(spark, data_dir, ("export_file",)), keep=("export_file",)))
+
+
+def run_bill_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill all export files into a fresh run folder under the shared checkpoint root."""
+    from staffline.workspace import run_folder
+
+    return bill_export_files(read_table(spark, data_dir, "export_files"), run_folder(spark, "export_billing"))
+
+
 def run_archive_month(spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
     """Load all cleaned entries into a fresh live table, then archive one finished month.
 
@@ -481,6 +538,20 @@ SELECT Client, amount, remaining, months_left FROM ({CLIENT_BUDGET_SUMMARY_SQL})
 WHERE amount > 0 AND months_left < 2
 """
 
+BUDGET_ROLLFORWARD_SQL = f"""
+WITH runs AS (
+    SELECT export_file, Client, CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount,
+           CAST(COALESCE({_sql_case('Client', CLIENT_BUDGETS, quote_values=False)}, 0) AS DECIMAL(18,2)) AS budget
+    FROM ({PRICED_SQL}) WHERE Client IS NOT NULL GROUP BY export_file, Client),
+  opened AS (
+    SELECT *, CAST(budget - COALESCE((SELECT SUM(e.amount) FROM runs e WHERE e.Client = r.Client AND e.export_file < r.export_file), 0)
+                   AS DECIMAL(18,2)) AS opening FROM runs r)
+SELECT export_file, Client, opening, amount, CAST(opening - amount AS DECIMAL(18,2)) AS remaining,
+       CASE WHEN amount > 0 THEN CAST(opening - amount AS DOUBLE) / CAST(amount AS DOUBLE) END AS months_left,
+       amount > 0 AND CAST(opening - amount AS DOUBLE) / CAST(amount AS DOUBLE) < 2 AS alert
+FROM opened
+"""
+
 BAD_DURATION_COUNTS_SQL = f"""
 SELECT export_file, COUNT(*) AS entries, COUNT(*) FILTER (WHERE NOT ({_SQL_READABLE})) AS bad
 FROM (SELECT *, {_SQL_DUR} AS d FROM time_entries) GROUP BY export_file

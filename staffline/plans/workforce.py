@@ -8,7 +8,7 @@ report after it aggregates per week, so the plans partition naturally by ``snaps
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -331,11 +331,6 @@ def roster_null_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(history: DataFrame, columns: Sequence[str] = ("file_number", "associate_id", "snapshot_date")) -> DataFrame:
-    """NULL count per column as (column, nulls) rows, from one aggregation pass."""
-    agg = history.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return agg.unpivot([], list(columns), "column", "nulls")
-
 
 def snapshot_row_counts(raw: DataFrame) -> DataFrame:
     """Rows per roster week (repeats included) and distinct stripped associate ids."""
@@ -480,6 +475,62 @@ def _write_headcount(spark: SparkSession, history_table: str, headcount_table: s
         drop_partitions(spark, headcount_table, "snapshot_date", [str(snapshot)])
 
 
+def delete_roster_snapshot(spark: SparkSession, database: str, snapshot: date) -> DataFrame:
+    """Remove one week from headcount (``silver``) and history (``bronze``); return the rows each lost.
+
+    The headcount goes first, so a stop in between leaves history to delete again, not figures without rows.
+    """
+    from staffline.sinks.tables import count_partition, drop_partitions
+
+    lost = []
+    for layer, table in (("silver", f"{database}.active_headcount"), ("bronze", f"{database}.roster_history")):
+        lost.append((layer, snapshot, count_partition(spark, table, "snapshot_date", str(snapshot))))
+        if lost[-1][2]:
+            drop_partitions(spark, table, "snapshot_date", [str(snapshot)])
+    return spark.createDataFrame(lost, "layer string, snapshot_date date, rows_deleted bigint")
+
+
+def load_roster_workbooks(spark: SparkSession, files: DataFrame, database: str, force: bool = False) -> DataFrame:
+    """Load mailed workbooks (file_name, snapshot_date, content in base64) into history and headcount.
+
+    Files that can't be read, are not dated on a Monday or lack a required header go to
+    ``<database>.rejected_workbooks`` with the reason. Weeks already in ``roster_history`` are skipped unless
+    ``force``; a week whose earlier load stopped before its headcount gets it now. Returns the headcount of
+    all weeks in the accepted files.
+    """
+    from staffline.sinks.tables import append_rows, drop_partitions, partition_values, replace_partitions
+    from staffline.sources.workbooks import decode_workbooks
+    from staffline.workspace import spooled
+
+    history_table, headcount_table = f"{database}.roster_history", f"{database}.active_headcount"
+    dated = files.select(F.col("file_name").alias("source_file"), "snapshot_date")
+    on_monday = F.coalesce(is_monday("snapshot_date"), F.lit(False))
+    books = files.filter(on_monday).repartition("file_name").select(
+        F.col("file_name").alias("source_file"), F.try_to_binary("content", F.lit("base64")).alias("content"))
+    cells = spooled(decode_workbooks(books, list(RAW_HEADER_TO_COLUMN), REQUIRED_RAW_HEADERS).join(dated, "source_file"), "workbooks")
+    append_rows(cells.filter("problem IS NOT NULL").select("source_file", "snapshot_date", "problem").unionByName(
+        dated.filter(~on_monday).withColumn("problem", F.lit("not dated on a Monday"))), f"{database}.rejected_workbooks")
+
+    accepted = cells.filter("problem IS NULL")
+    weeks = {str(r[0]) for r in accepted.select("snapshot_date").distinct().collect()}  # as few as the calendar has
+    new = weeks if force else weeks - set(partition_values(spark, history_table, "snapshot_date"))
+    history = clean_roster(rename_raw_headers(accepted), "snapshot_date").filter(F.col("snapshot_date").isin(_dates(new)))
+    replace_partitions(history.select(*ROSTER_TEXT_COLUMNS, "snapshot_date"), history_table, ["snapshot_date"])
+
+    pending = new | (weeks - set(partition_values(spark, headcount_table, "snapshot_date")))
+    counts = active_headcount(spark.table(history_table).filter(F.col("snapshot_date").isin(_dates(pending)))).select(
+        "report_date", "department_number", "active_count", "created_at", "snapshot_date")
+    replace_partitions(counts, headcount_table, ["snapshot_date"])
+    counted = {str(r[0]) for r in counts.select("snapshot_date").distinct().collect()}
+    drop_partitions(spark, headcount_table, "snapshot_date", pending - counted)
+    return spark.table(headcount_table).filter(F.col("snapshot_date").isin(_dates(weeks))).select(
+        "snapshot_date", "report_date", "department_number", "active_count")
+
+
+def _dates(texts: Iterable[str]) -> list[date]:
+    return [date.fromisoformat(t) for t in sorted(texts)]
+
+
 # --------------------------------------------------------------------------- jobs over a table folder
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,6 +594,24 @@ def run_weekly_roster_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_roster_load(spark, _raw(spark, data_dir), run_database(spark, "roster"))
 
 
+def run_load_roster_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all workbooks into a fresh run database and return the headcount."""
+    from staffline.workspace import run_database
+
+    return load_roster_workbooks(spark, read_table(spark, data_dir, "roster_workbooks"), run_database(spark, "workbooks"))
+
+
+def run_delete_roster_snapshot(spark: SparkSession, data_dir: str, snapshot: date | None = None) -> DataFrame:
+    """Load every roster week into a fresh run database, then delete one, by default the latest."""
+    from staffline.sinks.tables import replace_partitions
+    from staffline.workspace import run_database
+
+    database, raw = run_database(spark, "roster_delete"), _raw(spark, data_dir)
+    replace_partitions(clean_roster(raw).select(*ROSTER_TEXT_COLUMNS, "snapshot_date"), f"{database}.roster_history", ["snapshot_date"])
+    replace_partitions(active_headcount(spark.table(f"{database}.roster_history")), f"{database}.active_headcount", ["snapshot_date"])
+    return delete_roster_snapshot(spark, database, snapshot or latest_value(raw, "workbook_date"))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 # The same results stated in SQL over tables registered under their own names; the tests
 # compare each job with its statement.
@@ -741,3 +810,10 @@ LEFT JOIN still s ON s.snapshot_date = w.week AND s.associate_id = d.associate_i
 WHERE w.week IS NOT NULL
 GROUP BY d.department_number, w.week
 """
+
+DELETE_ROSTER_SNAPSHOT_SQL = f"""
+WITH last AS (SELECT max(workbook_date) AS week FROM roster_rows)
+SELECT 'bronze' AS layer, week AS snapshot_date, (SELECT COUNT(*) FROM roster_rows WHERE workbook_date = week) AS rows_deleted FROM last
+UNION ALL
+SELECT 'silver', week, (SELECT COUNT(*) FROM ({ACTIVE_HEADCOUNT_SQL}) WHERE snapshot_date = week) FROM last
+"""

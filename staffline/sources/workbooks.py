@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from xml.etree import ElementTree
@@ -24,6 +25,10 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 _SUFFIXES = (".xlsx", ".xls")
+# Built-in number formats that show a date, and the parts of a format that are not codes.
+_DATE_FORMATS = ("14", "15", "16", "17", "22")
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, NotImplementedError)
 
 
 def _column_index(letters: str) -> int:
@@ -56,10 +61,31 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
+def _date_styles(zf: zipfile.ZipFile) -> list[bool]:
+    """For each cell style, whether it shows numbers as dates: a built-in date format or one with days or years."""
+    try:
+        root = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    except KeyError:
+        return []
+    shown = {f.attrib["numFmtId"]: _FORMAT_TEXT.sub("", f.attrib["formatCode"]).lower() for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    ids = [xf.attrib.get("numFmtId", "0") for xf in root.findall("m:cellXfs/m:xf", _NS)]
+    return [i in _DATE_FORMATS or any(c in shown.get(i, "") for c in "dy") for i in ids]
+
+
+def _number_text(number: str | None, style: int, date_styles: list[bool]) -> str | None:
+    """A date-formatted number as an ISO date, any other as written but for an empty fraction."""
+    if style < len(date_styles) and date_styles[style]:
+        return excel_serial_to_iso(number)
+    return re.sub(r"\.0+$", "", number) if number else number
+
+
 def decode_xlsx(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as text, with empty cells as None (sparse cells are filled)."""
+    """Rows of the first sheet as text, with empty cells as None (sparse cells are filled).
+
+    Numbers formatted as dates come out as ``yyyy-MM-dd``.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
+        strings, date_styles = _shared_strings(zf), _date_styles(zf)
         sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
     rows: list[list[str | None]] = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -73,6 +99,8 @@ def decode_xlsx(content: bytes) -> list[list[str | None]]:
                 text = strings[int(v.text)]
             elif kind == "inlineStr":
                 text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+            elif kind in (None, "n"):
+                text = _number_text(v.text if v is not None else None, int(cell.attrib.get("s", 0)), date_styles)
             else:
                 text = v.text if v is not None else None
             values[idx] = text
@@ -85,9 +113,9 @@ def excel_serial_to_iso(serial: str) -> str | None:
     """Spreadsheet day serial (1900 system) to ``yyyy-MM-dd``; helper for date-styled cells."""
     try:
         days = float(serial)
-    except (TypeError, ValueError):
+        return (date(1899, 12, 30) + timedelta(days=int(days))).isoformat()
+    except (TypeError, ValueError, OverflowError):
         return None
-    return (date(1899, 12, 30) + timedelta(days=int(days))).isoformat()
 
 
 def _dedupe_headers(headers: Sequence[str | None]) -> list[str]:
@@ -104,6 +132,44 @@ def _dedupe_headers(headers: Sequence[str | None]) -> list[str]:
     return out
 
 
+def _picked(rows: list[list[str | None]], headers: Sequence[str]) -> pd.DataFrame:
+    """The columns under the named headers, in that order; missing ones are None."""
+    names = _dedupe_headers(rows[0])
+    at = [names.index(h) if h in names else len(names) for h in headers]
+    return pd.DataFrame([[r[i] if i < len(r) else None for i in at] for r in rows[1:]], columns=list(headers), dtype=object)
+
+
+def decode_workbooks(files: DataFrame, headers: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """Rows of workbooks held in a table of (source_file, content), with blank cells as NULL.
+
+    A workbook that can't be read or lacks a ``required`` header gives one row with only ``source_file``
+    and the reason in ``problem``, which is NULL on all other rows.
+    """
+    headers = list(headers)
+    schema = StructType([StructField(h, StringType()) for h in [*headers, "source_file", "problem"]])
+
+    def rejected(path: str, problem: str) -> pd.DataFrame:
+        return pd.DataFrame([[None] * len(headers) + [path, problem]], columns=schema.names, dtype=object)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["source_file"], batch["content"]):
+                try:
+                    rows = decode_xlsx(content or b"")
+                except _UNREADABLE as error:
+                    yield rejected(path, f"unreadable: {error}")
+                    continue
+                names = _dedupe_headers(rows[0]) if rows else []
+                missing = [h for h in required if h not in names]
+                if missing:
+                    yield rejected(path, f"missing headers: {', '.join(missing)}")
+                elif rows:
+                    cells = _picked(rows, headers)
+                    yield cells.where(cells.map(lambda v: bool(v and v.strip())), None).assign(source_file=path, problem=None)
+
+    return files.select("source_file", "content").mapInPandas(decode, schema)
+
+
 def read_workbooks(spark: SparkSession, folder: str, headers: Sequence[str]) -> DataFrame:
     """Read every ``.xlsx`` in ``folder``; keep the named headers (missing ones become NULL).
 
@@ -123,14 +189,8 @@ def read_workbooks(spark: SparkSession, folder: str, headers: Sequence[str]) ->
                 if path.lower().endswith(".xls"):
                     raise ValueError(f"legacy .xls workbooks need a converter to .xlsx: {path}")
                 rows = decode_xlsx(bytes(content))
-                if not rows:
-                    continue
-                names = _dedupe_headers(rows[0])
-                body = [r + [None] * (len(names) - len(r)) for r in rows[1:]]
-                frame = pd.DataFrame(body, columns=names, dtype=object)
-                out = pd.DataFrame({h: frame[h] if h in frame.columns else None for h in headers}, dtype=object)
-                out["source_file"] = path
-                yield out
+                if rows:
+                    yield _picked(rows, headers).assign(source_file=path)
 
     return files.select("path", "content").mapInPandas(decode, schema)
 

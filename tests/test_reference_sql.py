@@ -3,7 +3,7 @@ on the regular tables and on the small tables with NULLs, repeats and repeated k
 
 import pytest
 
-from staffline.plans import analytics, billing, materialize, recruiting, tenure, workforce
+from staffline.plans import analytics, billing, materialize, outcomes, recruiting, tenure, workforce
 from tests.frames import assert_same
 
 CASES = [
@@ -18,6 +18,12 @@ CASES = [
     (billing.run_archive_month, billing.ARCHIVE_MONTH_SQL),
     (billing.run_entry_revisions, billing.ENTRY_REVISIONS_SQL),
     (billing.run_member_weekly_hours, billing.MEMBER_WEEKLY_HOURS_SQL),
+    (billing.run_budget_rollforward, billing.BUDGET_ROLLFORWARD_SQL),
+    (outcomes.run_stage_transitions, outcomes.STAGE_TRANSITIONS_SQL),
+    (outcomes.run_screening_score_validity, outcomes.SCREENING_SCORE_VALIDITY_SQL),
+    (outcomes.run_retention_by_screening, outcomes.RETENTION_BY_SCREENING_SQL),
+    (outcomes.run_hire_payroll_reconciliation, outcomes.HIRE_PAYROLL_RECONCILIATION_SQL),
+    (workforce.run_delete_roster_snapshot, workforce.DELETE_ROSTER_SNAPSHOT_SQL),
     (analytics.run_hours_forecast_by_client, analytics.HOURS_FORECAST_BY_CLIENT_SQL),
     (materialize.run_orders_per_item, materialize.ORDERS_PER_ITEM_SQL),
     (materialize.run_materialize_time_range, materialize.MATERIALIZE_TIME_RANGE_SQL),
