@@ -43,6 +43,40 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return x
 
 
+SPACE_BYTES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: A 64-bit number for each byte, and the factor between neighbouring places (odd, so it has an inverse).
+BYTE_VALUES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+FACTOR = 0xD1342543DE82EF95
+_powers: dict[int, np.ndarray] = {}
+
+
+def _powers_of(factor: int, count: int) -> np.ndarray:
+    """The first powers of a factor modulo 2**64, remembered for texts up to a megabyte."""
+    known = _powers.get(factor)
+    if known is None or len(known) < count:
+        steps = np.full(max(count, 1 << 16), factor, np.uint64)
+        steps[0] = 1
+        known = np.multiply.accumulate(steps)
+        if count <= 1 << 20:
+            _powers[factor] = known
+    return known[:count]
+
+
+def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
+    """64-bit hashes of a text's words, as ``words`` cuts them, in order.
+
+    A word's hash is a polynomial of its bytes, read off running sums over the whole text, so no word
+    becomes an object of its own.
+    """
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    data = np.frombuffer(raw.lower() if lower else raw, np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE_BYTES[data], prepend=True, append=True))
+    start, end = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * _powers_of(FACTOR, len(data)), out=sums[1:])
+    return mix64((sums[end] - sums[start]) * _powers_of(pow(FACTOR, -1, 1 << 64), len(data))[start])
+
+
 class WordHashes(dict):
     """64-bit hashes of words; hashes of known words are remembered, up to ``limit`` of them."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from staffline.llm.common import WordHashes, filter_place, mix64, passes, shared_filter, window_hashes, words
+from staffline.llm.common import filter_place, mix64, passes, shared_filter, window_hashes, word_hashes
 from staffline.llm.ngram_models import gram_hash
 from staffline.operators.graph import components_of_pairs
 from staffline.sources.tables import read_table
@@ -44,14 +44,12 @@ class Shingles:
     """Hashes a text's distinct shingles."""
 
     def __init__(self, length: int):
-        self.length, self.hashes = length, WordHashes()
+        self.length = length
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Sorted distinct shingle hashes; a text of fewer words is one shingle, one without words none."""
-        found = words(text, lower=True)
-        if not found:
-            return np.zeros(0, np.uint64)
-        return np.unique(window_hashes(self.hashes.of(found), min(self.length, len(found))))
+        found = word_hashes(text, lower=True)
+        return np.unique(window_hashes(found, min(self.length, len(found)))) if len(found) else found
 
 
 @cache

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.common import WordHashes, filter_place, hash_passes, passes, shared_filter, window_hashes, words
+from staffline.llm.common import filter_place, hash_passes, passes, shared_filter, window_hashes, word_hashes, words
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
@@ -27,15 +27,15 @@ PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two elements
 def anchors(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions on the cover and the hashes of the anchor windows there."""
     hashes = window_hashes(symbols, window - PERIOD + 1)
-    at = np.flatnonzero(np.isin(np.arange(len(hashes)) % PERIOD, COVER))
+    at = (np.arange(0, len(hashes), PERIOD)[:, None] + COVER).ravel()
+    at = at[at < len(hashes)]
     return at, hashes[at]
 
 
 def _anchor_rows(window: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for batch in batches:
-            found = [np.unique(anchors(known.of(words(t)), window)[1]) for t in batch["text"]]
+            found = [np.unique(anchors(word_hashes(t), window)[1]) for t in batch["text"]]
             yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)})
     return rows
 
@@ -43,11 +43,10 @@ def _anchor_rows(window: int):
 def _window_rows(window: int, shared, repeated=None):
     """Windows that hold an anchor of several documents; given ``repeated``, only those that may repeat whole."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["id"], batch["text"]):
-                symbols = known.of(words(text))
+                symbols = word_hashes(text)
                 if len(symbols) < window:
                     continue
                 at, hashes = anchors(symbols, window)

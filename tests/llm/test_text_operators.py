@@ -153,3 +153,16 @@ def test_page_text_layout():
 def test_empty_and_odd_documents(spark, run):
     assert run(docs(spark, ODD).limit(0)).count() == 0
     run(docs(spark, ODD, ["xx"] * len(ODD)).unionByName(docs(spark, ODD))).count()
+
+
+def test_word_hashes_follow_words():
+    from staffline.llm.common import word_hashes, words
+
+    texts = [None, "", " \t", "a", "ab ba\tab\x0bA", "é\xa0x é", " lead trail ", "x" * 70_000 + " x"]
+    for lower in (False, True):
+        hashes = {}
+        for text in texts:
+            found, values = words(text, lower), word_hashes(text, lower).tolist()
+            assert len(found) == len(values)
+            assert all(hashes.setdefault(w, v) == v for w, v in zip(found, values))
+        assert len(set(hashes.values())) == len(hashes)
