@@ -22,7 +22,6 @@ def negative_item_rows(df: DataFrame, column: str = "item_id") -> DataFrame:
     return audit_rows(df, F.col(column) < 0)
 
 
-
 def check_grain(df: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Grain values held by more than one row (NULL is a value), with how many rows hold each."""
     return df.groupBy(*grain).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)

@@ -331,7 +331,6 @@ def roster_null_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-
 def snapshot_row_counts(raw: DataFrame) -> DataFrame:
     """Rows per roster week (repeats included) and distinct stripped associate ids."""
     return raw.groupBy("workbook_date").agg(

@@ -20,7 +20,6 @@ def write_report_lines(lines: DataFrame, path: str) -> None:
     lines.orderBy("section", "position").select("line").write.mode("errorifexists").text(path)
 
 
-
 def lines_from(df: DataFrame, section: int, text: F.Column, order: list) -> DataFrame:
     """One report line per row of ``df`` under ``section``, positioned by ``order``.
 

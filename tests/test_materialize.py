@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from staffline.operators.quality import AuditFailure, check_grain
 from staffline.plans.materialize import materialize_time_range, orders_per_item, publish_orders_per_item
