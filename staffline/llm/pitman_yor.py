@@ -1,15 +1,19 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Each frequent word has a restaurant whose customers are the tokens that follow it; all restaurants share
-one parent, which also seats the tokens after less frequent words and itself rests on a uniform
-distribution over the vocabulary. Gibbs sweeps reseat every word's customers by the Chinese restaurant
-rule, given the sizes of all restaurants after the sweep before. Predictive probabilities are averaged
-over several seatings.
-
-The model covers every training token and is never gathered in one place. Words are dealt to parts by
-hash. Training counts travel to their part once; to score, each batch of documents sends every part the
-words that lie there with the places of their documents, and gets back sums per document. Words frequent
-enough to overload a part are at most ``1 / CONTEXT_SHARE`` and are scored beside the text instead.
+Every word seen in training has a restaurant whose customers are the tokens that follow it. All restaurants
+share one parent, which rests on a uniform distribution over the vocabulary. Gibbs sweeps reseat every
+word's customers by the Chinese restaurant rule, given the sizes of all restaurants after the sweep before.
+Predictive probabilities are averaged over several seatings.
+
+The model covers every training token and is never gathered in one place. Pairs of a word and the one before
+it are dealt to parts by the word's hash, so a word's customers in all restaurants lie together; the few words
+that would overload a part are dealt by the pair instead, and only their sums are known everywhere. After a
+sweep, parts tell each other the tables of the restaurants they have customers in.
+
+To score, each batch of documents sends every part the pairs that lie there and gets back sums per document.
+A pair's log-probability is the weight its restaurant gives the parent plus a rest that depends on the pair.
+Every token is followed by one other, if the closing symbol is taken to precede a text, so the part that holds
+a token also adds the weight of that token's own restaurant, and one question per pair is enough.
 """
 
 from __future__ import annotations
@@ -21,102 +25,153 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.common import WordHashes, fold, words
+from staffline.llm.common import WordHashes, fold, mix64, uniform, words
 from staffline.sources.tables import read_table
-from staffline.workspace import spooled
+from staffline.workspace import run_database, spooled
 
 END = b"\n"  # no word holds white space
-#: A word's restaurant needs this share of all tokens, so there are at most 250; their number fits the last byte of an entry.
-CONTEXT_SHARE = 1 / 250
-CHUNK_CHARS, CHUNK_DOCS, PART_TOKENS = 12_000_000, 60_000, 8_000_000
-LAST_BYTE = np.uint64(0xFF)
-
-
-class Tokens:
-    """Cuts a batch of documents into chunks of word symbols, a closing symbol after each document."""
-
-    def __init__(self, contexts: np.ndarray | None = None):
-        self.known, self.contexts = WordHashes(), contexts
-        self.end = self.known[END] & ~0xFF
-
-    def chunks(self, batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per chunk: ids, tokens of each document, symbols (the last byte is free)."""
-        found: list[np.ndarray] = []
-        first = chars = 0
-        for at, text in enumerate(batch["text"]):
-            found.append(self.known.of([*words(text, lower=True), END]))
-            chars += len(text or "")
-            if chars >= CHUNK_CHARS or len(found) == CHUNK_DOCS or at + 1 == len(batch):
-                yield batch["id"].to_numpy()[first:at + 1], np.array([len(f) for f in found]), np.concatenate(found) & ~LAST_BYTE
-                found, first, chars = [], at + 1, 0
-
-    def place(self, symbols: np.ndarray) -> np.ndarray:
-        """Number of each symbol's restaurant, 0 for words without one."""
-        if not len(self.contexts):
-            return np.zeros(len(symbols), np.uint64)
-        at = np.minimum(np.searchsorted(self.contexts, symbols), len(self.contexts) - 1)
-        return np.where(self.contexts[at] == symbols, at + 1, 0).astype(np.uint64)
-
-    def entries(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's word with the restaurant it sits in as last byte, and its own restaurant number."""
-        own = self.place(symbols)
-        before = np.concatenate([self.place(np.array([self.end], np.uint64)), own[:-1]])
-        return symbols | before, own
-
-
-def _cut(values: np.ndarray, parts: int) -> list[tuple[int, slice]]:
-    """Slices of sorted entries by part."""
-    part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    edges = np.searchsorted(part, np.arange(parts + 1))
-    return [(p, slice(edges[p], edges[p + 1])) for p in range(parts) if edges[p] < edges[p + 1]]
-
-
-def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words that reach half the share of a restaurant in some chunk, and under NULL the number of tokens."""
-    tokens = Tokens()
+CHUNK_CHARS, CHUNK_DOCS, PART_TOKENS = 5_000_000, 60_000, 8_000_000
+#: The share of documents that shows which words are frequent; this decides where pairs lie, not what is counted.
+LAYOUT_SHARE = 1 / 16
+PAIRS = "part int, words binary, runs binary, contexts binary, counts binary"
+SIZES = "part int, sender int, tables binary, sums array<double>"
+#: Words are known by 48 bits of their hash: of a hundred million words, about twenty pairs share one.
+KEPT_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
+
+
+def packed(hashes: np.ndarray) -> bytes:
+    """Six bytes for each word hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
+def chunks(batch: pd.DataFrame, known: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per chunk of documents: ids, tokens of each document, word hashes with a closing symbol after each document."""
+    found: list[np.ndarray] = []
+    first = chars = 0
+    for at, text in enumerate(batch["text"]):
+        found.append(known.of([*words(text, lower=True), END]))
+        chars += len(text or "")
+        if chars >= CHUNK_CHARS or len(found) == CHUNK_DOCS or at + 1 == len(batch):
+            yield batch["id"].to_numpy()[first:at + 1], np.array([len(f) for f in found]), np.concatenate(found) & KEPT_BITS
+            found, first, chars = [], at + 1, 0
+
+
+def pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return mix64(word + context * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is, and whether it is there."""
+    if not len(sorted_values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return at, sorted_values[at] == wanted
+
+
+@dataclass
+class Layout:
+    """Which part holds a pair: by its word, or by the whole pair for the sorted hashes in ``frequent``."""
+
+    parts: int
+    frequent: np.ndarray
+
+    def part(self, keys: np.ndarray) -> np.ndarray:
+        return (((keys >> np.uint64(32)) * np.uint64(self.parts)) >> np.uint64(32)).astype(np.int64)
+
+    def cuts(self, part: np.ndarray) -> list[tuple[int, slice]]:
+        """Slices of sorted part numbers."""
+        edges = np.searchsorted(part, np.arange(self.parts + 1))
+        return [(p, slice(edges[p], edges[p + 1])) for p in range(self.parts) if edges[p] < edges[p + 1]]
+
+    def deal(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """A chunk's distinct pairs in order of parts, as words and contexts; the pair of each token; the parts' slices."""
+        known, at = np.unique(symbols, return_inverse=True)
+        pairs, pair = np.unique(at * len(known) + np.roll(at, 1), return_inverse=True)  # a chunk ends with the closing symbol
+        word, context = known[pairs // len(known)], known[pairs % len(known)]
+        spread = _find(self.frequent, known)[1][pairs // len(known)]
+        part = self.part(np.where(spread, pair_keys(word, context), word))
+        order = np.argsort(part, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return word[order], context[order], place[pair], self.cuts(part[order])
+
+
+def _runs(values: np.ndarray) -> tuple[bytes, bytes]:
+    """Neighbouring equal values once each, and how often they stand there."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+    return packed(values[starts]), np.diff(np.append(starts, len(values))).astype(np.uint32).tobytes()
+
+
+def _unpack(values: bytes, runs: bytes) -> np.ndarray:
+    return np.repeat(unpacked(values), np.frombuffer(runs, np.uint32))
+
+
+def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known = WordHashes()
     for batch in batches:
-        for _, _, symbols in tokens.chunks(batch):
+        for _, _, symbols in chunks(batch, known):
             found, n = np.unique(symbols, return_counts=True)
-            often = n >= CONTEXT_SHARE / 2 * len(symbols)
-            yield pd.DataFrame({"word": pd.array([None, *found[often].view(np.int64)], dtype="Int64"), "n": [len(symbols), *n[often]]})
+            yield pd.DataFrame({"word": found.view(np.int64), "n": n})
 
 
-def _counts(contexts: np.ndarray, parts: int):
+def _counts(layout: Layout):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = Tokens(contexts)
+        known = WordHashes()
         for batch in batches:
-            for _, _, symbols in tokens.chunks(batch):
-                found, n = np.unique(tokens.entries(symbols)[0], return_counts=True)
-                yield pd.DataFrame([(p, found[s].tobytes(), n[s].astype(np.uint32).tobytes()) for p, s in _cut(found, parts)],
-                                   columns=["part", "entries", "counts"])
+            for _, _, symbols in chunks(batch, known):
+                word, context, pair, cuts = layout.deal(symbols)
+                n = np.bincount(pair).astype(np.uint32)
+                yield pd.DataFrame([(p, *_runs(word[s]), packed(context[s]), n[s].tobytes()) for p, s in cuts],
+                                   columns=["part", "words", "runs", "contexts", "counts"])
     return rows
 
 
-def _joined(blobs: pd.Series, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs), kind)
-
-
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    entries, place = np.unique(_joined(rows["entries"], np.uint64), return_inverse=True)
-    n = np.bincount(place, _joined(rows["counts"], np.uint32)).astype(np.int64)
-    return pd.DataFrame({"part": rows["part"].iloc[:1], "entries": [entries.tobytes()], "counts": [n.tobytes()]})
+    word = np.concatenate([_unpack(w, r) for w, r in zip(rows["words"], rows["runs"])])
+    context, n = unpacked(b"".join(rows["contexts"])), np.frombuffer(b"".join(rows["counts"]), np.uint32)
+    order = np.lexsort((context, word))
+    word, context, n = word[order], context[order], n[order].astype(np.int64)
+    if len(word):
+        first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (context[1:] != context[:-1])]))
+        word, context, n = word[first], context[first], np.add.reduceat(n, first)
+    found, runs = _runs(word)
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "words": [found], "runs": [runs], "contexts": [packed(context)], "counts": [n.tobytes()]})
 
 
 @dataclass
 class Sizes:
-    """What all restaurants together know: customers and tables by restaurant, 0 being the parent."""
+    """What all parts know: totals, the parent's customers and tables, and sums of the frequent words."""
 
     vocabulary: int
     tokens: int
     discount: tuple[float, float]
-    customers: np.ndarray
-    tables: np.ndarray
+    customers: float
+    tables: float
+    totals: np.ndarray
+    parents: np.ndarray
     strength: float = 1.0
     seed: int = 0
 
+    @property
+    def spread(self) -> float:
+        """Weight of a new table in the parent for any one word."""
+        return (self.strength + self.discount[0] * self.tables) / (self.vocabulary + 1)
+
+    def parent(self, sent: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Seat words' customers in the parent: their tables and the words' probabilities."""
+        low = self.discount[0]
+        own = seat(sent, np.full(len(sent), self.spread), low, rng)
+        return own, (sent - low * own + self.spread) / (self.strength + self.customers)
+
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables taken by each word's customers, seated one after another.
@@ -136,185 +191,202 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
 
 
 class Part:
-    """The words of one part with their customers in every restaurant."""
-
-    def __init__(self, part: int, entries: bytes, counts: bytes):
-        self.part, self.entries, self.n = part, np.frombuffer(entries, np.uint64), np.frombuffer(counts, np.int64)
-        self.where = (self.entries & LAST_BYTE).astype(np.int64)
-        self.words, self.first, self.word = np.unique(self.entries & ~LAST_BYTE, return_index=True, return_inverse=True)
-        self.total = np.add.reduceat(self.n, self.first) if len(self.n) else self.n
+    """The pairs of one part with their counts, and the tables of the restaurants they sit in."""
+
+    def __init__(self, row, layout: Layout, heard: pd.DataFrame | None = None):
+        self.part, self.n, self.contexts = int(row.part), np.frombuffer(row.counts, np.int64), unpacked(row.contexts)
+        self.words = np.union1d(unpacked(row.words), layout.frequent)
+        self.word = np.searchsorted(self.words, _unpack(row.words, row.runs))
+        self.total = np.bincount(self.word, self.n, len(self.words)).astype(np.int64)
+        self.shared = np.searchsorted(self.words, layout.frequent)
+        self.alone = np.ones(len(self.words), bool)
+        self.alone[self.shared] = False
+        # Restaurants that matter here: those of the pairs, and those of the words themselves.
+        self.restaurants, place = np.unique(np.concatenate([self.contexts, self.words]), return_inverse=True)
+        self.context, self.own = place[:len(self.n)], place[len(self.n):]
+        if heard is not None:
+            self.tables = np.frombuffer(b"".join(heard.sort_values("sender")["tables"]), np.uint32).astype(np.float64)
 
     def seatings(self, sizes: Sizes, draws: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Gibbs draws: tables in the restaurants, customers and tables in the parent, parent probabilities."""
+        """Gibbs draws: tables of the pairs, customers and tables of words in the parent, parent probabilities."""
         rng = np.random.default_rng([sizes.seed, self.part])
-        low, high = sizes.discount
-        parent = self.total / sizes.tokens
-        direct = self.where == 0
+        high, parent = sizes.discount[1], self.total / sizes.tokens
+        parent[self.shared] = sizes.parents
+        weight = sizes.strength + high * self.tables[self.context]
         for _ in range(draws):
-            new = (sizes.strength + high * sizes.tables[self.where]) * parent[self.word]
-            tables = np.where(direct, self.n, seat(np.where(direct, 0, self.n), new, high, rng))
+            tables = seat(self.n, weight * parent[self.word], high, rng)
             sent = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
-            spread = np.full(len(sent), (sizes.strength + low * sizes.tables[0]) / (sizes.vocabulary + 1))
-            own = seat(sent, spread, low, rng)
-            parent = (sent - low * own + spread) / (sizes.strength + sizes.customers[0])
+            own, parent = sizes.parent(sent, rng)
+            parent[self.shared] = sizes.parents
             yield tables, sent, own, parent
 
-    def sums(self, sizes: Sizes) -> pd.DataFrame:
-        """Customers and tables by restaurant after a sweep."""
-        *_, (tables, sent, own, _) = self.seatings(sizes, 2)
-        t = np.bincount(self.where, tables, 256)
-        c = np.bincount(self.where, self.n, 256)
-        t[0], c[0] = own.sum(), sent.sum()
-        return pd.DataFrame({"k": np.arange(256), "customers": c, "tables": t})
-
-    def predict(self, sizes: Sizes, draws: int = 4) -> tuple[np.ndarray, np.ndarray]:
-        """Averaged probability of every word in the parent, and of every entry in its restaurant."""
-        parents, found = np.zeros(len(self.words)), np.zeros(len(self.n))
+    def asks(self, layout: Layout) -> pd.DataFrame:
+        """The restaurants that matter here, for the parts that add up their tables."""
+        out = [(p, self.part, packed(self.restaurants[s])) for p, s in layout.cuts(layout.part(self.restaurants))]
+        return pd.DataFrame(out, columns=["to", "part", "restaurants"])
+
+    def told(self, layout: Layout, tables: np.ndarray, sent: np.ndarray, own: np.ndarray) -> pd.DataFrame:
+        """Tables of these restaurants, in the order of ``asks``, and sums for all."""
+        here = np.bincount(self.context, tables, len(self.restaurants)).astype(np.uint32)
+        kinds = np.bincount(self.word, minlength=len(self.words))[self.alone]
+        sums = [self.alone.sum(), self.n.sum(), (kinds == 1).sum(), (kinds == 2).sum(), (self.n == 1).sum(), (self.n == 2).sum(),
+                sent[self.alone].sum(), own[self.alone].sum(), *sent[self.shared], *self.total[self.shared]]
+        out = [(p, self.part, here[s].tobytes(), None) for p, s in layout.cuts(layout.part(self.restaurants))]
+        return pd.DataFrame([*out, (self.part, self.part, None, np.array(sums, np.float64))], columns=["to", "part", "tables", "sums"])
+
+    def predict(self, sizes: Sizes, draws: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log10 of: words' probabilities in the parent, pairs' probabilities over the parent's weight, and words' weights of the parent."""
+        parents, inside = np.zeros(len(self.words)), np.zeros(len(self.n))
         for tables, _, _, parent in self.seatings(sizes, draws):
             parents += parent / draws
-            inside = (self.n - sizes.discount[1] * tables) / (sizes.strength + sizes.customers[self.where])
-            found += np.where(self.where == 0, parent[self.word], inside + backoff(sizes)[self.where] * parent[self.word]) / draws
-        return parents, found
-
-
-def backoff(sizes: Sizes) -> np.ndarray:
-    """Weight of the parent in every restaurant; the parent's own words have it whole."""
-    out = (sizes.strength + sizes.discount[1] * sizes.tables) / (sizes.strength + sizes.customers)
-    out[0] = 1.0
-    return out
-
-
-def _values(part: Part | None, sizes: Sizes, predicted, entries: np.ndarray) -> np.ndarray:
-    """Columns for each entry: known, base score and model score, both as log10."""
-    where = (entries & LAST_BYTE).astype(np.int64)
-    unseen = (sizes.strength + sizes.discount[0] * sizes.tables[0]) / (sizes.strength + sizes.customers[0]) / (sizes.vocabulary + 1)
-    count, p = np.zeros(len(entries)), np.full(len(entries), unseen) * backoff(sizes)[where]
-    if part is not None:
-        parents, found = predicted
-        at = np.minimum(np.searchsorted(part.words, entries & ~LAST_BYTE), len(part.words) - 1)
-        hit = part.words[at] == entries & ~LAST_BYTE
-        count = np.where(hit, part.total[at], 0)
-        p = np.where(hit, backoff(sizes)[where] * parents[at], p)
-        at = np.minimum(np.searchsorted(part.entries, entries), len(part.entries) - 1)
-        p = np.where(part.entries[at] == entries, found[at], p)
-    base = np.log10((count + 0.5) / (sizes.tokens + 0.5 * (sizes.vocabulary + 1)))
-    return np.column_stack([count > 0, base, np.log10(p)])
+            inside += (self.n - sizes.discount[1] * tables) / draws
+        weight = sizes.strength + sizes.discount[1] * self.tables
+        total = self.total.copy()
+        total[self.shared] = sizes.totals
+        return np.log10(parents), np.log10(inside / weight[self.context] + parents[self.word]), np.log10(weight[self.own] / (sizes.strength + total))
+
+
+def _add_up(key, asked: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+    """Total tables of each restaurant, sent back to every part that asked."""
+    out = told.loc[told["sums"].notna(), ["part", "sums"]].assign(sender=key[0], tables=None)
+    if len(asked):
+        asked, told = asked.sort_values("part"), told[told["sums"].isna()].sort_values("part")
+        _, place = np.unique(unpacked(b"".join(asked["restaurants"])), return_inverse=True)
+        tables = np.bincount(place, np.frombuffer(b"".join(told["tables"]), np.uint32)).astype(np.uint32)[place]
+        ends = np.cumsum([len(t) // 4 for t in told["tables"]])
+        back = pd.DataFrame({"part": told["part"], "sums": None, "sender": key[0], "tables": [t.tobytes() for t in np.split(tables, ends[:-1])]})
+        out = pd.concat([out, back]) if len(out) else back
+    return out[["part", "sender", "tables", "sums"]]
 
 
 @dataclass
 class PitmanYor:
-    """A trained model: restaurants by part, their sizes, and the words scored beside the text."""
+    """A trained model: pairs by part, the tables of their restaurants, and what all parts know."""
 
-    parts: int
-    contexts: np.ndarray
+    layout: Layout
     sizes: Sizes
-    restaurants: DataFrame
-    frequent: np.ndarray
+    pairs: DataFrame
+    tables: DataFrame
 
 
 def learn(texts: DataFrame, sweeps: int = 3, seed: int = 1) -> PitmanYor | None:
     """Seat every token of the (id, text) rows; None when there are no rows."""
-    often = {r.word: r.n for r in texts.mapInPandas(_frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).withColumn(
-        "all", F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy())).filter(
-        F.col("word").isNull() | (F.col("n") >= CONTEXT_SHARE * F.col("all"))).collect()}
-    if not often:
+    if texts.isEmpty():
         return None
-    tokens = often.pop(None)
-    contexts = np.sort(np.array(list(often), np.int64).view(np.uint64))
-    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(tokens / PART_TOKENS))
-    restaurants = spooled(texts.mapInPandas(_counts(contexts, parts), "part int, entries binary, counts binary").groupBy("part").applyInPandas(
-        _merge, "part int, entries binary, counts binary"), "pitman_yor")
-
-    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                part = Part(row.part, row.entries, row.counts)
-                inside = part.n[part.where > 0]
-                yield pd.DataFrame({"k": range(256), "customers": np.bincount(part.where, part.n, 256), "tables": np.bincount(part.where, minlength=256)})
-                yield pd.DataFrame({"k": [-1, -2, -3], "customers": [len(part.words), (part.total == 1).sum(), (inside == 1).sum()],
-                                    "tables": [0, (part.total == 2).sum(), (inside == 2).sum()]})
-
-    def summed(rows: DataFrame) -> dict[int, tuple[float, float]]:
-        return {r.k: (r.customers, r.tables) for r in rows.groupBy("k").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).collect()}
-
-    schema = "k int, customers double, tables double"
-    found = summed(restaurants.mapInPandas(start, schema))
-    discount = tuple(min(max(found[k][0] / max(found[k][0] + 2 * found[k][1], 1), 0.1), 0.95) for k in (-2, -3))
-    table = np.array([found[k] for k in range(256)])
-    sizes = Sizes(int(found[-1][0]), tokens, discount, table[:, 0], table[:, 1], seed=seed)
-    sizes.customers[0] = sizes.tables[1:].sum() + found[0][0]
-    sizes.tables[0] = sizes.vocabulary
-    for sweep in range(sweeps):
-        sizes.seed = seed + sweep
-
-        def reseat(batches: Iterator[pd.DataFrame], sizes: Sizes = sizes) -> Iterator[pd.DataFrame]:
+    spark = texts.sparkSession
+    sample = spooled(texts.filter(uniform(F.col("id"), F.lit("layout")) < LAYOUT_SHARE).mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "pitman_yor")
+    seen = sample.agg(F.sum("n")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(seen / LAYOUT_SHARE / PART_TOKENS))
+    frequent = [r.word for r in sample.filter(F.col("n") * 4 * parts >= seen).collect()] if seen >= 100 * parts else []
+    layout = Layout(parts, np.sort(np.array(frequent, np.int64).view(np.uint64)))
+
+    # Bucketed tables stay where they are in every sweep.
+    database = run_database(spark, "pitman_yor")
+
+    def bucketed(rows: DataFrame, by: str, name: str) -> DataFrame:
+        rows.write.bucketBy(parts, by).saveAsTable(f"{database}.{name}")
+        return spark.table(f"{database}.{name}")
+
+    def each(make, schema: str) -> DataFrame:
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for row in batch.itertuples():
-                    yield Part(row.part, row.entries, row.counts).sums(sizes)
-
-        found = summed(restaurants.mapInPandas(reseat, schema))
-        table = np.array([found[k] for k in range(256)])
-        sizes.customers, sizes.tables = table[:, 0], table[:, 1]
-
-    grid = (contexts[:, None] | np.arange(len(contexts) + 1, dtype=np.uint64)).ravel()
+                    yield make(Part(row, layout))
+        return pairs.mapInPandas(rows, schema)
+
+    empty = spark.range(parts).select(F.col("id").cast("int").alias("part"), *[F.lit(b"").alias(c) for c in ("words", "runs", "contexts", "counts")])
+    pairs = bucketed(texts.mapInPandas(_counts(layout), PAIRS).unionByName(empty).repartition(parts, "part").groupBy("part").applyInPandas(
+        _merge, PAIRS), "part", "pairs")
+    asked = bucketed(each(lambda part: part.asks(layout), "to int, part int, restaurants binary").repartition(parts, "to"), "to", "restaurants")
+
+    def exchanged(told: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        heard = spooled(asked.groupBy("to").cogroup(told.groupBy("to")).applyInPandas(_add_up, SIZES), "pitman_yor")
+        sums = heard.select(F.posexplode("sums").alias("k", "x")).groupBy("k").agg(F.sum("x").alias("x")).orderBy("k").collect()
+        return heard.filter("sums IS NULL").select("part", "sender", "tables"), np.array([r.x for r in sums])
+
+    def start(part: Part) -> pd.DataFrame:
+        return part.told(layout, np.ones(len(part.n)), np.bincount(part.word, minlength=len(part.words)), np.ones(len(part.words)))
+
+    told = "to int, part int, tables binary, sums array<double>"
+    tables, sums = exchanged(each(start, told))
+    count = len(layout.frequent)
+    discount = tuple(min(max(once / max(once + 2 * twice, 1), 0.1), 0.95) for once, twice in (sums[2:4], sums[4:6]))
+    sizes = Sizes(int(sums[0]) + count, int(sums[1]), discount, 0, 0, sums[8 + count:], np.zeros(count), seed=seed)
+
+    def settle(sums: np.ndarray) -> None:
+        """Take over the sums of a sweep, and seat the frequent words' customers in the parent."""
+        sent = sums[8:8 + count].astype(np.int64)
+        sizes.customers, sizes.tables = sums[6] + sent.sum(), sizes.tables or sums[7] + count
+        own, sizes.parents = sizes.parent(sent, np.random.default_rng([sizes.seed, parts]))
+        sizes.tables = sums[7] + own.sum()
+
+    settle(sums)
+    for sweep in range(sweeps):
+        sizes.seed = seed + sweep
 
-    def beside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                part = Part(row.part, row.entries, row.counts)
-                here = grid[np.isin(grid & ~LAST_BYTE, part.words)]
-                if len(here):
-                    known, base, score = _values(part, sizes, part.predict(sizes), here).T
-                    yield pd.DataFrame({"entry": here.view(np.int64), "known": known, "base": base, "score": score})
+        def reseat(key, here: pd.DataFrame, heard: pd.DataFrame) -> pd.DataFrame:
+            part = Part(next(here.itertuples()), layout, heard)
+            *_, (seated, sent, own, _) = part.seatings(sizes, 2)
+            return part.told(layout, seated, sent, own)
 
-    rows = restaurants.mapInPandas(beside, "entry long, known double, base double, score double").toArrow().to_pandas()
-    frequent = rows.set_index(rows["entry"].to_numpy().view(np.uint64)).reindex(grid)[["known", "base", "score"]].to_numpy()
-    return PitmanYor(parts, contexts, sizes, restaurants, frequent.reshape(len(contexts), len(contexts) + 1, 3))
+        tables, sums = exchanged(pairs.groupBy("part").cogroup(tables.groupBy("part")).applyInPandas(reseat, told))
+        settle(sums)
+    return PitmanYor(layout, sizes, pairs, tables)
 
 
-def _questions(model_parts: int, contexts: np.ndarray, frequent: np.ndarray):
-    """What each chunk of documents asks of every part; its first question also carries what is known already."""
+def _questions(layout: Layout):
+    """What each chunk of documents asks of every part; one more row has its ids and lengths."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, number, task = Tokens(contexts), 0, TaskContext.get().partitionId()
+        known, number, task = WordHashes(), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for ids, lengths, symbols in tokens.chunks(batch):
-                entries, own = tokens.entries(symbols)
-                doc = np.repeat(np.arange(len(ids), dtype=np.uint16), lengths)
-                often = own > 0
-                sums = np.zeros((len(ids), 3))
-                if often.any():
-                    beside = frequent[own[often].astype(np.int64) - 1, (entries[often] & LAST_BYTE).astype(np.int64)]
-                    sums = np.column_stack([np.bincount(doc[often], v, len(ids)) for v in beside.T])
+            for ids, lengths, symbols in chunks(batch, known):
+                word, context, pair, cuts = layout.deal(symbols)
+                doc = np.repeat(np.arange(len(ids), dtype=np.uint16), lengths)[np.argsort(pair, kind="stable")]
+                n = np.bincount(pair).astype(np.uint32)
+                ends = np.concatenate([[0], np.cumsum(n, dtype=np.int64)])
                 chunk, number = task * (1 << 32) + number, number + 1
-                order = np.argsort(entries[~often], kind="stable")
-                asked, doc = entries[~often][order], doc[~often][order]
-                starts = np.flatnonzero(np.concatenate([[True], asked[1:] != asked[:-1]])) if len(asked) else np.zeros(0, np.int64)
-                runs = np.diff(np.concatenate([starts, [len(asked)]])).astype(np.uint32)
-                out = [(p, chunk, asked[starts][s].tobytes(), runs[s].tobytes(), doc[starts[s.start]:starts[s.start] + int(runs[s].sum())].tobytes(),
-                        None, None, None) for p, s in _cut(asked[starts], model_parts)]
-                out.append((chunk % model_parts, chunk, b"", b"", b"", ids, lengths, sums.ravel()))
-                yield pd.DataFrame(out, columns=["part", "chunk", "entries", "runs", "docs", "ids", "lengths", "sums"])
+                out = [(p, chunk, *_runs(word[s]), packed(context[s]), n[s].tobytes(), doc[ends[s.start]:ends[s.stop]].tobytes(), None, None) for p, s in cuts]
+                out.append((chunk % layout.parts, chunk, b"", b"", b"", b"", b"", ids, lengths))
+                yield pd.DataFrame(out, columns=["part", "chunk", "words", "runs", "contexts", "counts", "docs", "ids", "lengths"])
     return rows
 
 
-def _answers(sizes: Sizes):
-    def rows(key, restaurants: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        part = Part(*restaurants[["part", "entries", "counts"]].iloc[0]) if len(restaurants) else None
-        predicted = part.predict(sizes) if part is not None and len(questions) else None
+def _answers(layout: Layout, sizes: Sizes):
+    def rows(key, here: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        heard, asked = asked[asked["chunk"].isna()], asked[asked["chunk"].notna()]
+        part = Part(next(here.itertuples()), layout, heard)
+        parents, found, weights = part.predict(sizes)
+        keys = pair_keys(part.words[part.word], part.contexts)
+        order = np.argsort(keys)
+        keys, found = keys[order], found[order]
+        total = part.total.copy()
+        total[part.shared] = sizes.totals
+        unseen = math.log10(sizes.spread / (sizes.strength + sizes.customers))
         docs, sums = [], []
-        for q in questions.itertuples():
-            value = np.repeat(_values(part, sizes, predicted, np.frombuffer(q.entries, np.uint64)), np.frombuffer(q.runs, np.uint32), axis=0)
-            found, place = np.unique(np.frombuffer(q.docs, np.uint16), return_inverse=True)
-            docs.append(found.tobytes())
-            sums.append(np.column_stack([np.bincount(place, v, len(found)) for v in value.T]).astype(np.float32).tobytes())
-        return questions[["chunk", "ids", "lengths", "sums"]].assign(docs=docs, more=sums)
+        for q in asked.itertuples():
+            word, n = _unpack(q.words, q.runs), np.frombuffer(q.counts, np.uint32)
+            at, known = _find(part.words, word)
+            pair, met = _find(keys, pair_keys(word, unpacked(q.contexts)))
+            value = np.zeros((len(word), 3))
+            if len(part.words):
+                value[:, 0], value[:, 1] = known, np.where(known, total[at], 0)
+                value[:, 2] = np.where(known, parents[at] + weights[at], unseen)
+                value[met, 2] = found[pair[met]] + weights[at[met]]
+            else:
+                value[:, 2] = unseen
+            value[:, 1] = np.log10((value[:, 1] + 0.5) / (sizes.tokens + 0.5 * (sizes.vocabulary + 1)))
+            present, place = np.unique(np.frombuffer(q.docs, np.uint16), return_inverse=True)
+            docs.append(present.tobytes())
+            sums.append(np.column_stack([np.bincount(place, np.repeat(v, n), len(present)) for v in value.T]).astype(np.float32).tobytes())
+        return asked[["chunk", "ids", "lengths"]].assign(docs=docs, sums=sums)
     return rows
 
 
 def _totals(rows: pd.DataFrame) -> pd.DataFrame:
     head = rows[rows["ids"].notna()].iloc[0]
-    sums = np.array(head["sums"], dtype=np.float64).reshape(-1, 3)
-    for docs, more in zip(rows["docs"], rows["more"]):
+    sums = np.zeros((len(head["ids"]), 3))
+    for docs, more in zip(rows["docs"], rows["sums"]):
         sums[np.frombuffer(docs, np.uint16)] += np.frombuffer(more, np.float32).reshape(-1, 3)
     return pd.DataFrame({"id": head["ids"], "n_tokens": head["lengths"], "n_known": sums[:, 0].round().astype(np.int64),
                          "base_score": sums[:, 1], "score": sums[:, 2]})
@@ -335,10 +407,11 @@ def score(docs: DataFrame, model: PitmanYor | None, doc_id: str = "doc_id", text
         return source.select(F.col("id").alias(doc_id), F.lit(None).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"),
                              F.lit(0).cast("long").alias("train_tokens"), none.alias("base_score"), none.alias("score"), none.alias("perplexity"))
     asked = source.mapInPandas(
-        _questions(model.parts, model.contexts, model.frequent),
-        f"part int, chunk long, entries binary, runs binary, docs binary, ids array<{kind}>, lengths array<long>, sums array<double>")
-    answered = model.restaurants.groupBy("part").cogroup(asked.groupBy("part")).applyInPandas(
-        _answers(model.sizes), f"chunk long, ids array<{kind}>, lengths array<long>, sums array<double>, docs binary, more binary")
+        _questions(model.layout),
+        f"part int, chunk long, words binary, runs binary, contexts binary, counts binary, docs binary, ids array<{kind}>, lengths array<long>")
+    asked = asked.unionByName(model.tables, allowMissingColumns=True)
+    answered = model.pairs.groupBy("part").cogroup(asked.groupBy("part")).applyInPandas(
+        _answers(model.layout, model.sizes), f"chunk long, ids array<{kind}>, lengths array<long>, docs binary, sums binary")
     scored = answered.groupBy("chunk").applyInPandas(_totals, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(doc_id), "n_tokens", "n_known", F.lit(model.sizes.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

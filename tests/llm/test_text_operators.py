@@ -139,6 +139,19 @@ def test_language_toxicity_and_model_scores_on_held_out_texts(spark):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored) and all(r.n_tokens == len(texts[r.id].split()) + 1 for r in scored)
 
 
+def test_model_scores_follow_rare_words_and_not_the_partitions(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"first{k} then{k}" for k in rng.choices(range(600), k=60)) for _ in range(300)]
+    texts += ["first7 then7 first9 then9", "first7 then9 first9 then7"]
+    frame = docs(spark, texts).withColumnRenamed("doc_id", "id")
+    scores = []
+    for parts in (1, 7):
+        model = pitman_yor.learn(frame.filter("id < 300").repartition(parts))
+        scores.append({r.id: r.score for r in pitman_yor.score(frame, model, "id").collect()})
+    assert scores[0][300] > scores[0][301] + 2  # each word is one token in 1,200, and its follower is certain
+    assert all(abs(scores[0][i] - scores[1][i]) < 1e-3 for i in scores[0])
+
+
 def test_page_text_layout():
     html = ("<title>no</title><h1>A  B</h1><p>one<p>two<br>three<ul><li>x<li>y</ul><div style='display: none'>no</div>"
             "<table><tr><th>Name<th>Qty<tr><td>apple<td>10</table><script>no()</script>end &amp; done")
