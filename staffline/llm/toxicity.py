@@ -41,14 +41,16 @@ class ToxicityModel(dict):
         return value
 
     def evidence(self, text: str | None) -> float:
-        """The highest ratio per word over the text's passages; 0 without words."""
+        """The highest ratio per word over passages that start at every word; shorter texts are one passage, 0 without words."""
         tokens = (text or "").split()
         if not tokens:
             return 0.0
         if len(self) > KNOWN_WORDS:
             self.clear()
         ratios = np.fromiter(map(self.__getitem__, tokens), np.float64, len(tokens))
-        return float(np.add.reduceat(ratios, np.arange(0, len(ratios), self.passage)).max()) / self.passage
+        length = min(self.passage, len(ratios))
+        sums = np.concatenate([[0.0], np.cumsum(ratios)])
+        return float((sums[length:] - sums[:-length]).max()) / length
 
 
 def _followed_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -139,6 +139,13 @@ def test_language_toxicity_and_model_scores_on_held_out_texts(spark):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored) and all(r.n_tokens == len(texts[r.id].split()) + 1 for r in scored)
 
 
+def test_toxic_passages_start_at_every_word():
+    model = toxicity.ToxicityModel({"vileword": 4.0}, passage=10)  # "vileword" is made up for the test
+    across = ["w"] * 8 + ["vileword", "w", "w", "vileword"] + ["w"] * 9
+    assert model.evidence(" ".join(across)) == pytest.approx(0.8)
+    assert model.evidence("w vileword") == pytest.approx(2.0) and model.evidence(None) == 0
+
+
 def test_model_scores_follow_rare_words_and_not_the_partitions(spark):
     rng = random.Random(4)
     texts = [" ".join(f"first{k} then{k}" for k in rng.choices(range(600), k=60)) for _ in range(300)]
