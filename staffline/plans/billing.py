@@ -21,7 +21,8 @@ from staffline.functions.billing import (
     client_budget, client_rate, duration_is_readable, duration_to_hours, entry_amount,
     export_work_date, map_lookup, month_label, months_left,
 )
-from staffline.functions.dates import week_monday
+from staffline.functions.dates import parse_integral, week_monday
+from staffline.functions.text import strip_text
 from staffline.sources.exports import latest_export_file, parse_exports
 from staffline.sources.tables import read_table
 
@@ -88,6 +89,22 @@ def totals_by_client_month(priced: DataFrame) -> DataFrame:
         "Client", "Month_Year").agg(F.sum("Billable_Hours").alias("hours"), _money_sum("Amount").alias("amount"))
 
 
+def billing_cube(priced: DataFrame) -> DataFrame:
+    """Entries, hours and amount at every level of client, member and work month.
+
+    One row per level and combination that occurs; a NULL column means "all", so an entry whose own
+    client or month is NULL is left out of the levels with that column. Entries are reduced to single
+    cells first, so the eight levels multiply only those.
+    """
+    keys = ("Client", "Name", "Month_Year")
+    cells = priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("Billable_Hours").alias("h"), _money_sum("Amount").alias("a"))
+    levels = cells.cube(*keys).agg(
+        F.grouping_id().alias("level"), F.sum("n").alias("entries"), F.sum("h").alias("hours"), _money_sum("a").alias("amount"))
+    for bit, key in zip((4, 2, 1), keys):
+        levels = levels.filter((F.col("level").bitwiseAND(F.lit(bit)) != 0) | F.col(key).isNotNull())
+    return levels.select(*keys, "entries", "hours", "amount")
+
+
 def report_period(priced: DataFrame) -> DataFrame:
     """One row over every entry: count, hours, amount, work-date span and whole-month period."""
     return priced.agg(
@@ -189,6 +206,30 @@ def member_weekly_hours(raw: DataFrame, category_map: Mapping[str, str] = CATEGO
     )
 
 
+def double_booked_hours(raw: DataFrame, span_ms: int = 86_400_000) -> DataFrame:
+    """Entries that overlap an earlier entry of the same member, with the hours that may be billed twice.
+
+    Of a repeated entry the last export's row counts. As earlier entries all start no later, the part of an
+    entry they cover runs from its start to the latest of their ends. That latest end is carried over spans of
+    ``span_ms``, so a member's entries are ordered span by span and never all in one task.
+    """
+    last = raw.groupBy("time_entry_id").agg(
+        F.max_by(F.struct("username", "category", "start", "time_tracked"), "export_file").alias("e")).select("time_entry_id", "e.*")
+    start, length = parse_integral(strip_text("start")), parse_integral(strip_text("time_tracked"))
+    timed = last.select("time_entry_id", "username", "category", start.alias("begin"), length.alias("length")).filter(
+        F.col("begin").isNotNull() & (F.col("length") > 0)).withColumn("end", F.col("begin") + F.col("length")).withColumn(
+        "span", F.floor(F.col("begin") / span_ms))
+    before = Window.partitionBy("username").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timed.groupBy("username", "span").agg(F.max("end").alias("last_end")).select(
+        F.col("username").alias("member"), F.col("span").alias("at"), F.max("last_end").over(before).alias("carried"))
+    earlier = Window.partitionBy("username", "span").orderBy("begin", "time_entry_id").rowsBetween(Window.unboundedPreceding, -1)
+    busy = timed.join(carried, F.col("username").eqNullSafe(F.col("member")) & (F.col("span") == F.col("at"))).withColumn(
+        "busy_until", F.greatest(F.max("end").over(earlier), "carried"))
+    return busy.filter(F.col("busy_until") > F.col("begin")).select(
+        "time_entry_id", "username", "category", (F.col("length") / 3_600_000).alias("hours"),
+        ((F.least("busy_until", "end") - F.col("begin")) / 3_600_000).alias("double_hours"))
+
+
 # --------------------------------------------------------------------------- monthly run
 
 def sort_entries(priced: DataFrame, position: str | None = "start") -> DataFrame:
@@ -410,6 +451,15 @@ def run_billing_totals_by_client_month(spark: SparkSession, data_dir: str) -> Da
     return totals_by_client_month(_priced(_entries_raw(spark, data_dir)))
 
 
+def run_billing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing_cube(_priced(_entries_raw(spark, data_dir)))
+
+
+def run_double_booked_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return double_booked_hours(read_table(spark, data_dir, "time_entries", [
+        "time_entry_id", "export_file", "username", "category", "start", "time_tracked"]))
+
+
 def run_billing_report_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_period(_priced(_entries_raw(spark, data_dir)))
 
@@ -513,6 +563,25 @@ SELECT Client, Month_Year, SUM(Billable_Hours) AS hours, CAST(COALESCE(SUM(Amoun
 FROM ({PRICED_SQL}) WHERE Client IS NOT NULL AND Month_Year IS NOT NULL GROUP BY Client, Month_Year
 """
 
+BILLING_CUBE_SQL = f"""
+SELECT Client, Name, Month_Year, COUNT(*) AS entries, SUM(Billable_Hours) AS hours,
+       CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount
+FROM ({PRICED_SQL}) GROUP BY CUBE (Client, Name, Month_Year)
+HAVING (GROUPING(Client) = 1 OR Client IS NOT NULL) AND (GROUPING(Name) = 1 OR Name IS NOT NULL)
+   AND (GROUPING(Month_Year) = 1 OR Month_Year IS NOT NULL)
+"""
+
+DOUBLE_BOOKED_HOURS_SQL = """
+WITH e AS (
+    SELECT time_entry_id, username, category, TRY_CAST(start AS BIGINT) AS b, TRY_CAST(time_tracked AS BIGINT) AS n FROM time_entries
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY time_entry_id ORDER BY export_file DESC) = 1),
+  m AS (
+    SELECT *, MAX(b + n) OVER (PARTITION BY username ORDER BY b, time_entry_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy
+    FROM e WHERE b IS NOT NULL AND n > 0)
+SELECT time_entry_id, username, category, n / 3600000 AS hours, (least(busy, b + n) - b) / 3600000 AS double_hours
+FROM m WHERE busy > b
+"""
+
 BILLING_REPORT_PERIOD_SQL = f"""
 SELECT COUNT(*) AS entries, COALESCE(SUM(Billable_Hours), 0.0) AS hours,
        CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(18,2)) AS amount, MIN("Date") AS first_date, MAX("Date") AS last_date,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import effective_hire
 from staffline.functions.scores import score_band
-from staffline.operators.matching import nearest_by_date
+from staffline.operators.matching import k_nearest_by_date, nearest_by_date
 from staffline.plans.workforce import CLEAN_ROSTER_SQL, clean_roster, latest_rows, tenure_columns
 from staffline.sources.tables import read_table
 
@@ -77,18 +77,35 @@ def worker_firms(history: DataFrame, departments: DataFrame) -> DataFrame:
     return history.join(depts, "home_department_code", "left")
 
 
+def hired_applicants(history: DataFrame, departments: DataFrame) -> DataFrame:
+    """Distinct (applicant_id, calc_hire_date, firm_id) of roster workers, none of them NULL."""
+    return worker_firms(history, departments).select(
+        "applicant_id", effective_hire("rehire_date", "hire_date").alias("calc_hire_date"), "firm_id",
+    ).filter(F.col("applicant_id").isNotNull() & F.col("calc_hire_date").isNotNull() & F.col("firm_id").isNotNull()).distinct()
+
+
 def nearest_requisition_match(history: DataFrame, departments: DataFrame, requisitions: DataFrame) -> DataFrame:
     """Per distinct (applicant, effective hire, firm), the firm's requisition with the nearest
     fill-by date (ties to the lower requisition id)."""
-    workers = worker_firms(history, departments).select(
-        "applicant_id", effective_hire("rehire_date", "hire_date").alias("calc_hire_date"), "firm_id",
-    ).filter(F.col("applicant_id").isNotNull() & F.col("calc_hire_date").isNotNull() & F.col("firm_id").isNotNull()).distinct()
+    workers = hired_applicants(history, departments)
     nearest = nearest_by_date(workers, requisitions, "firm_id", "calc_hire_date", "fill_by", "requisition_id")
     return workers.join(nearest, ["firm_id", "calc_hire_date"]).select(
         "applicant_id", "firm_id", "calc_hire_date", "requisition_id", "fill_by",
         F.col("distance_days").cast("int").alias("distance_days"))
 
 
+def rank_nearest_requisitions(history: DataFrame, departments: DataFrame, requisitions: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` requisitions of a worker's firm whose fill-by dates lie nearest the hire date.
+
+    Whoever corrects a wrong match picks from this list. ``position`` counts from 1, nearest first,
+    ties to the lower requisition id; a firm with fewer dated requisitions gives fewer rows.
+    """
+    workers = hired_applicants(history, departments)
+    ranked = k_nearest_by_date(workers, requisitions, "firm_id", "calc_hire_date", "fill_by", "requisition_id", k)
+    return workers.join(ranked, ["firm_id", "calc_hire_date"]).select(
+        "applicant_id", "firm_id", "calc_hire_date", "position", "requisition_id", "fill_by", "distance_days")
+
+
 def scored_tenure(
     history: DataFrame,
     departments: DataFrame,
@@ -158,6 +175,11 @@ def run_nearest_requisition_match(spark, data_dir):
                                      read_table(spark, data_dir, "requisitions"))
 
 
+def run_rank_nearest_requisitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_nearest_requisitions(_latest(spark, data_dir), read_table(spark, data_dir, "departments"),
+                                     read_table(spark, data_dir, "requisitions", ["requisition_id", "firm_id", "fill_by"]))
+
+
 def run_scored_tenure(spark, data_dir):
     return scored_tenure(_latest(spark, data_dir), read_table(spark, data_dir, "departments"),
                          read_table(spark, data_dir, "firms"), read_table(spark, data_dir, "requisitions"),
@@ -194,3 +216,17 @@ FROM w JOIN requisitions r ON r.firm_id = w.firm_id AND r.fill_by IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY w.applicant_id, w.calc_hire_date, w.firm_id
                            ORDER BY abs(date_diff('day', w.calc_hire_date, r.fill_by)), r.requisition_id) = 1
 """
+
+RANK_NEAREST_REQUISITIONS_SQL = f"""
+WITH w AS (SELECT DISTINCT h.applicant_id, COALESCE(h.rehire_date, h.hire_date) AS calc_hire_date, d.firm_id
+           FROM {_SQL_LATEST} h JOIN departments d ON d.code = h.home_department_code
+           WHERE h.applicant_id IS NOT NULL AND COALESCE(h.rehire_date, h.hire_date) IS NOT NULL AND d.firm_id IS NOT NULL),
+  ranked AS (
+    SELECT w.*, r.requisition_id, r.fill_by, abs(date_diff('day', w.calc_hire_date, r.fill_by)) AS days,
+           ROW_NUMBER() OVER (PARTITION BY w.applicant_id, w.calc_hire_date, w.firm_id
+                              ORDER BY abs(date_diff('day', w.calc_hire_date, r.fill_by)), r.requisition_id) AS n
+    FROM w JOIN requisitions r ON r.firm_id = w.firm_id AND r.fill_by IS NOT NULL)
+SELECT applicant_id, firm_id, calc_hire_date, CAST(n AS INTEGER) AS position, requisition_id, fill_by,
+       CAST(days AS INTEGER) AS distance_days
+FROM ranked WHERE n <= 5
+"""

@@ -91,12 +91,13 @@ def rename_raw_headers(raw: DataFrame, mapping: dict[str, str] = RAW_HEADER_TO_C
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
-def clean_roster(raw: DataFrame, snapshot_column: str = "workbook_date") -> DataFrame:
+def clean_roster(raw: DataFrame, snapshot_column: str = "workbook_date", keep: Sequence[str] = ()) -> DataFrame:
     """Typed history rows from raw roster rows; one output row per input row.
 
     Text is stripped of Unicode white space, department codes are zero-padded to six,
     the four dates are parsed (bad values NULL) and the two ids become bigints.
-    Columns missing from ``raw`` come out as NULL, so narrower workbooks still clean.
+    Columns missing from ``raw`` come out as NULL, so narrower workbooks still clean. ``keep``
+    names further columns to carry along.
     """
     def cell(name: str) -> Column:
         return strip_text(F.col(name)) if name in raw.columns else F.lit(None).cast("string")
@@ -111,7 +112,7 @@ def clean_roster(raw: DataFrame, snapshot_column: str = "workbook_date") -> Data
         elif name == "home_department_code":
             c = pad_code(c)
         out.append(c.alias(name))
-    return raw.select(*out)
+    return raw.select(*out, *keep)
 
 
 def latest_value(df: DataFrame, column: str):

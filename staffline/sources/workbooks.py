@@ -1,4 +1,4 @@
-"""Roster workbooks (``.xlsx``) decoded on the executors.
+"""Roster workbooks (``.xlsx`` and ``.xls``) decoded on the executors.
 
 Spark has no spreadsheet source, so a folder of workbooks is listed with the
 ``binaryFile`` source and each file is decoded inside ``mapInPandas`` with the standard
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -21,14 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from staffline.sources.old_workbooks import MAGIC, decode_xls, shortest
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-_SUFFIXES = (".xlsx", ".xls")
 # Built-in number formats that show a date, and the parts of a format that are not codes.
 _DATE_FORMATS = ("14", "15", "16", "17", "22")
 _FORMAT_TEXT = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, NotImplementedError)
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, NotImplementedError,
+               struct.error, OverflowError, TypeError)
 
 
 def _column_index(letters: str) -> int:
@@ -73,10 +76,10 @@ def _date_styles(zf: zipfile.ZipFile) -> list[bool]:
 
 
 def _number_text(number: str | None, style: int, date_styles: list[bool]) -> str | None:
-    """A date-formatted number as an ISO date, any other as written but for an empty fraction."""
+    """A date-formatted number as an ISO date, any other as its shortest decimal text."""
     if style < len(date_styles) and date_styles[style]:
         return excel_serial_to_iso(number)
-    return re.sub(r"\.0+$", "", number) if number else number
+    return shortest(float(number)) if number and not number.isdigit() else number
 
 
 def decode_xlsx(content: bytes) -> list[list[str | None]]:
@@ -109,6 +112,15 @@ def decode_xlsx(content: bytes) -> list[list[str | None]]:
     return rows
 
 
+def decode_workbook(content: bytes) -> list[list[str | None]]:
+    """Rows of the first sheet of either format, told apart by how the file starts."""
+    if content.startswith(MAGIC):
+        return decode_xls(content)
+    if not content.startswith(b"PK"):
+        raise ValueError("not a workbook")
+    return decode_xlsx(content)
+
+
 def excel_serial_to_iso(serial: str) -> str | None:
     """Spreadsheet day serial (1900 system) to ``yyyy-MM-dd``; helper for date-styled cells."""
     try:
@@ -140,7 +152,7 @@ def _picked(rows: list[list[str | None]], headers: Sequence[str]) -> pd.DataFram
 
 
 def decode_workbooks(files: DataFrame, headers: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
-    """Rows of workbooks held in a table of (source_file, content), with blank cells as NULL.
+    """Non-empty rows of workbooks held in a table or stream of (source_file, content), with blank cells as NULL.
 
     A workbook that can't be read or lacks a ``required`` header gives one row with only ``source_file``
     and the reason in ``problem``, which is NULL on all other rows.
@@ -155,7 +167,7 @@ def decode_workbooks(files: DataFrame, headers: Sequence[str], required: Sequenc
         for batch in batches:
             for path, content in zip(batch["source_file"], batch["content"]):
                 try:
-                    rows = decode_xlsx(content or b"")
+                    rows = decode_workbook(content or b"")
                 except _UNREADABLE as error:
                     yield rejected(path, f"unreadable: {error}")
                     continue
@@ -164,14 +176,15 @@ def decode_workbooks(files: DataFrame, headers: Sequence[str], required: Sequenc
                 if missing:
                     yield rejected(path, f"missing headers: {', '.join(missing)}")
                 elif rows:
-                    cells = _picked(rows, headers)
+                    filled = [r for r in rows[1:] if any(v and v.strip() for v in r)]
+                    cells = _picked([rows[0], *filled], headers)
                     yield cells.where(cells.map(lambda v: bool(v and v.strip())), None).assign(source_file=path, problem=None)
 
     return files.select("source_file", "content").mapInPandas(decode, schema)
 
 
 def read_workbooks(spark: SparkSession, folder: str, headers: Sequence[str]) -> DataFrame:
-    """Read every ``.xlsx`` in ``folder``; keep the named headers (missing ones become NULL).
+    """Read every workbook in ``folder``; keep the named headers (missing ones become NULL).
 
     A repeated header gets a ``.1`` suffix, as spreadsheet readers do, so a second
     ``Previous Termination Date`` column can be dropped by name. The result has one text
@@ -184,11 +197,7 @@ def read_workbooks(spark: SparkSession, folder: str, headers: Sequence[str]) ->
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                if not path.lower().endswith(_SUFFIXES):
-                    raise ValueError(f"not a workbook: {path}")
-                if path.lower().endswith(".xls"):
-                    raise ValueError(f"legacy .xls workbooks need a converter to .xlsx: {path}")
-                rows = decode_xlsx(bytes(content))
+                rows = decode_workbook(bytes(content))
                 if rows:
                     yield _picked(rows, headers).assign(source_file=path)
 
@@ -203,7 +212,7 @@ def workbook_headers(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = decode_xlsx(bytes(content))
+                rows = decode_workbook(bytes(content))
                 names = _dedupe_headers(rows[0]) if rows else []
                 yield pd.DataFrame({"source_file": [path] * len(names), "header": names})
 
