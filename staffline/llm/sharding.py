@@ -64,12 +64,13 @@ def slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = None) -
     share = F.sum("bytes").over(Window.partitionBy()) / shards
     placed = known.withColumn("stays", F.col("shard").isNotNull() & (F.sum("bytes").over(largest_first) <= share))
     kept = placed.filter("stays").select("virtual_slot", "shard")
-    numbers = sizes.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    loads = numbers.join(placed.filter("stays").groupBy("shard").agg(F.sum("bytes").alias("load")), "shard", "left").agg(
-        F.collect_list(F.struct(F.coalesce("load", F.lit(0)).cast("long").alias("load"), "shard")).alias("loads"))
-    moving = placed.filter("NOT stays").agg(F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot")), asc=False).alias("slots"))
-    # Both sides are a single row.
-    dealt = loads.withColumn("k", F.lit(1)).join(moving.withColumn("k", F.lit(1)), "k").select(F.explode(_deal(F.col("loads"), F.col("slots"))).alias("d"))
+    numbers = sizes.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(0).cast("long").alias("bytes"))
+    loads = numbers.unionByName(placed.filter("stays").select("shard", "bytes")).groupBy("shard").agg(F.sum("bytes").alias("load"))
+    # All shards and all moving slots, brought together in a single row.
+    both = loads.select(F.struct("load", "shard").alias("load"), F.lit(None).cast("struct<bytes:bigint,virtual_slot:int>").alias("slot")).unionByName(
+        placed.filter("NOT stays").select(F.lit(None).cast("struct<load:bigint,shard:int>").alias("load"), F.struct("bytes", "virtual_slot").alias("slot")))
+    dealt = both.agg(F.collect_list("load").alias("loads"), F.sort_array(F.collect_list("slot"), asc=False).alias("slots")).select(
+        F.explode(_deal(F.col("loads"), F.col("slots"))).alias("d"))
     return kept.unionByName(dealt.select("d.*")).join(sizes, "virtual_slot").select("virtual_slot", "shard", "bytes", "rows")
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,36 @@ from staffline.workspace import spooled
 
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A word with the spaces before it, or the spaces at the end.
+STRETCH = re.compile(" +[^ ]+| +")
 #: A block ends after so many bytes of text or documents; a document's place in it takes two bytes.
 BLOCK_BYTES, BLOCK_DOCS = 16 << 20, 1 << 16
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 POSTING = "block long, a int, b int, weight int, dense boolean, docs binary"
 
 
+class Stretches(dict):
+    """Piece ids by stretch of text, a word with the spaces before it, remembered up to ``limit`` of them.
+
+    No piece goes on into a space after a letter, so stretches can be encoded apart. One whose pieces don't
+    give its bytes back has the id -1.
+    """
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, pieces: list[bytes], limit: int = 400_000):
+        super().__init__()
+        self.model, self.pieces, self.limit = model, pieces, limit
+
+    def __missing__(self, stretch: str) -> tuple[int, ...]:
+        ids = tuple(self.model.encode(stretch[1:]))  # the model puts a space in front
+        if b"".join(map(self.pieces.__getitem__, ids)) != stretch.encode("utf-8", "surrogatepass"):
+            ids = (-1,)
+        if len(stretch) <= 40:
+            if len(self) >= self.limit:
+                self.clear()
+            self[stretch] = ids
+        return ids
+
+
 class Tokenizers:
     """Both tokenizers with the bytes of every token."""
 
@@ -49,6 +75,9 @@ class Tokenizers:
             self.a_bytes[n] = token
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.IsByte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.IdToPiece, range(self.b.GetPieceSize())))]
+        if any(" " in p.decode("utf-8", "replace").lstrip(" ") for p in self.b_bytes):
+            raise ValueError("the piece model joins words, so texts can't be cut at spaces")
+        self.stretches = Stretches(self.b, self.b_bytes)
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
         # Every token as text before each sign that may follow it: "," within a side, "|" and ";" at its end.
         self.written = np.array([f"{i}{sign}" for n, end in ((len(self.a_bytes), "|"), (len(self.b_bytes), ";"))
@@ -59,10 +88,12 @@ class Tokenizers:
         if not text:
             return None
         spaced = " " + text
-        a, b, raw = self.a.encode_ordinary(spaced), self.b.encode(text), spaced.encode("utf-8", "surrogatepass")
-        if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
+        a = np.array(self.a.encode_ordinary(spaced))
+        b = np.array(list(chain.from_iterable(map(self.stretches.__getitem__, STRETCH.findall(spaced)))))
+        # Byte-level tokens always spell the text itself, so their length tells whether all of it is there.
+        if b.min() < 0 or self.a_sizes[a].sum() != self.b_sizes[b].sum():
             return None
-        return np.array(a), np.array(b)
+        return a, b
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, str]:
         """Places of the A and B tokens that end together, and all tokens written in groups between such ends."""
@@ -90,6 +121,8 @@ def _bitmaps(block: int, docs: int, places: np.ndarray, a: np.ndarray, b: np.nda
     digits = int(times.max() - 1).bit_length() if len(times) else 0
     for plane in range(digits + 1 if len(times) else 0):
         held = entries if plane == 0 else entries[(times - 1) >> (plane - 1) & 1 == 1]
+        if not len(held):
+            continue
         pair, place = held >> np.uint64(16), (held & np.uint64(0xFFFF)).astype("<u2")
         starts = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
         ends = np.append(starts[1:], len(pair))
