@@ -8,8 +8,9 @@ documents share rarely holds all those minima, so it does not bring them togethe
 Within tiles, a bitmap signature (the parity of hash counts) bounds the overlap of a pair from above
 before the sorted arrays are intersected exactly. Documents first meet the leader of the tiles they
 share most, the set with the most company, which in a group of edited copies is the original. Only
-tiles that then still hold several groups compare the rest, group against group. So a large group of
-near copies costs about one comparison a copy instead of all pairs.
+tiles that then still hold several groups compare the rest: sets outside a tile's largest group meet all
+others, and a pair that is already connected is passed over. So a large group of near copies costs about
+one comparison a copy instead of all pairs, and only links that join two groups leave a tile.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
@@ -34,10 +35,8 @@ BAND, MISSED, MINIMA = 2, 1e-9, 5
 #: Bitmaps have about two bits for each shingle, within these bounds.
 LEAST_BITS, MOST_BITS = 512, 1 << 14
 KNOWN_SETS = 300_000
-#: Sets of a tile compared in one place, and rows of tiles compared in one task.
-BLOCK, TASK_ROWS = 2048, 100_000
-#: Bitmap words compared at a time.
-COMPARED = 2_000_000
+#: Bytes of sets that stand on one side of a comparison, and in one task.
+BLOCK_BYTES, TASK_BYTES = 8 << 20, 24 << 20
 
 
 class Shingles:
@@ -114,7 +113,8 @@ def _contents(length: int, wanted):
         for batch in batches:
             batch = batch[passes(wanted.value, batch["place"].to_numpy())]
             if len(batch):
-                yield pd.DataFrame({"id": batch["id"], "items": [shingles(t).view(np.int64) for t in batch["text"]]})
+                found = [shingles(t) for t in batch["text"]]
+                yield pd.DataFrame({"id": batch["id"], "n": [len(f) for f in found], "items": [f.view(np.int64).tobytes() for f in found]})
     return rows
 
 
@@ -124,32 +124,38 @@ def possible(differ: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int)
     return (total - np.maximum(differ, np.abs(n_a - n_b))) * (100 + percent) >= 2 * percent * total
 
 
-def _tile_pairs(percent: int):
+def _tile_links(percent: int):
     def rows(part: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of different groups within each tile that may link."""
+        """Links that join two groups, found by comparing the left sets of each tile block with its right ones."""
         part = part.sort_values(["key", "i", "j"], ignore_index=True)
-        n, sets, g, block = (part[c].to_numpy() for c in ("n", "set_hash", "g", "block"))
+        n, sets, groups, left = (part[c].to_numpy() for c in ("n", "set_hash", "g", "is_left"))
         tile = part[["key", "i", "j"]].to_numpy()
         edges = np.concatenate([[0], np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1, [len(part)]])
-        out = [np.zeros((0, 2), np.int64)]
+        out = []
         for start, end in zip(edges[:-1], edges[1:]):
-            at, bits = np.arange(start, end), even_widths(part["bitmap"].iloc[start:end])
-            left, right = at[block[at] == tile[start, 1]], at[block[at] == tile[start, 2]]
-            step = max(1, COMPARED // max(1, len(right) * bits.shape[1]))
-            for top in range(0, len(left), step):
-                rows = left[top:top + step]
-                differ = np.bitwise_count(bits[rows - start][:, None] ^ bits[right - start][None]).sum(axis=2, dtype=np.int64)
-                x, y = np.nonzero(possible(differ, n[rows][:, None], n[right][None], percent) & (g[rows][:, None] != g[right][None]))
-                x, y = sets[rows[x]], sets[right[y]]
-                out.append(np.column_stack([np.minimum(x, y), np.maximum(x, y)]))
-        return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
+            at, bits, group = np.arange(start, end), even_widths(part["bitmap"].iloc[start:end]), groups[start:end].copy()
+            right = at[~left[at]] - start
+            for x in at[left[at]] - start:
+                near = right[group[right] != group[x]]
+                differ = np.bitwise_count(bits[near] ^ bits[x]).sum(axis=1, dtype=np.int64)
+                may = possible(differ, n[start + near], n[start + x], percent)
+                near = near[may][np.argsort(differ[may], kind="stable")]
+                items = np.frombuffer(part["items"].iat[start + x], np.int64)
+                while len(near):
+                    y, near = near[0], near[1:]
+                    shared = len(np.intersect1d(items, np.frombuffer(part["items"].iat[start + y], np.int64), assume_unique=True))
+                    if shared * (100 + percent) >= percent * (n[start + x] + n[start + y]):
+                        out.append(sorted((sets[start + x], sets[start + y])))
+                        group[group == group[y]] = group[x]
+                        near = near[group[near] != group[x]]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64").drop_duplicates()
     return rows
 
 
 @F.pandas_udf(LongType())
 def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     """Size of the intersection of two sorted arrays of distinct values."""
-    return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
+    return pd.Series([len(np.intersect1d(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64), assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
 
 def _bound(n_a: pd.Series, bits_a: pd.Series, n_b: pd.Series, bits_b: pd.Series, percent: int) -> pd.Series:
@@ -157,20 +163,55 @@ def _bound(n_a: pd.Series, bits_a: pd.Series, n_b: pd.Series, bits_b: pd.Series,
     return pd.Series(possible(differ, n_a.to_numpy(), n_b.to_numpy(), percent))
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set hashes whose similarity reaches ``percent``, by intersecting their sets."""
-    ends = pairs.select(F.col("a").alias("set_hash")).unionByName(pairs.select(F.col("b").alias("set_hash"))).distinct()
-    needed = spooled(classes.join(ends, "set_hash").select("set_hash", "id", "n"), "jaccard")
+def _sets(hashes: DataFrame, classes: DataFrame, source: DataFrame, shingle: int) -> DataFrame:
+    """The shingles of the classes with the given set hashes: set_hash, n, items."""
+    needed = spooled(classes.join(hashes.distinct(), "set_hash").select("set_hash", "id", "n"), "jaccard")
     kind = source.schema["id"].dataType.simpleString()
     contents = source.withColumn("place", filter_place(F.col("id"))).mapInPandas(
-        _contents(shingle, shared_filter(needed, "id")), f"id {kind}, items array<long>")
-    sets = spooled(needed.join(contents, "id"), "jaccard")
+        _contents(shingle, shared_filter(needed, "id")), f"id {kind}, n long, items binary")
+    # An id repeated with other texts has other sets; the class is the one of this size.
+    return spooled(needed.join(contents, ["id", "n"]).select("set_hash", "n", "items"), "jaccard")
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set hashes whose similarity reaches ``percent``, by intersecting their sets."""
+    sets = _sets(pairs.select(F.col("a").alias("set_hash")).unionByName(pairs.select(F.col("b").alias("set_hash"))), classes, source, shingle)
     a, b = (sets.select(F.col("set_hash").alias(x), F.col("n").alias(f"n_{x}"), F.col("items").alias(f"items_{x}")) for x in "ab")
     # 100 * shared >= percent * (n_a + n_b - shared)
     return spooled(pairs.join(a, "a").join(b, "b").withColumn("shared", overlap("items_a", "items_b")).filter(
         F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "jaccard")
 
 
+def _rest_of_tiles(tiles: DataFrame, groups: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the groups that still share a tile.
+
+    The sets outside a tile's largest group (left) are compared with all of its sets (right). Both sides are
+    cut into blocks of bounded bytes, and every left block meets every right one.
+    """
+    grouped = spooled(tiles.join(groups, F.col("set_hash") == F.col("node"), "left").select(
+        "key", "set_hash", F.coalesce("component", "set_hash").alias("g")).join(classes.select("set_hash", "n"), "set_hash"), "jaccard")
+    per_group = grouped.groupBy("key", "g").agg(F.count(F.lit(1)).alias("sets"), (F.sum("n") * 8).alias("bytes"))
+    mixed = spooled(per_group.groupBy("key").agg(
+        F.max_by("g", F.struct("sets", "g")).alias("largest"), F.sum("bytes").alias("bytes"),
+        (F.sum("bytes") - F.max_by("bytes", F.struct("sets", "g"))).alias("outside"), F.count(F.lit(1)).alias("groups")).filter("groups > 1").select(
+        "key", "largest", F.ceil(F.col("outside") / BLOCK_BYTES).cast("int").alias("lefts"), F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("rights"),
+        (F.col("outside") + F.col("bytes")).alias("bytes")), "jaccard")
+    met = grouped.join(mixed.drop("bytes"), "key")
+
+    def side(rows: DataFrame, own: str, other: str, left: bool) -> DataFrame:
+        """Each set in one block of its own side, once for every block of the other."""
+        block = F.pmod(F.xxhash64("set_hash"), F.col(f"{own}s")).cast("int").alias("i" if left else "j")
+        return rows.select("key", "set_hash", "g", block, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias("j" if left else "i"),
+                           F.lit(left).alias("is_left"))
+
+    both = side(met.filter("g <> largest"), "left", "right", True).unionByName(side(met, "right", "left", False))
+    sets = _sets(met.select("set_hash"), classes, source, shingle).join(classes.select("set_hash", "bitmap"), "set_hash")
+    size = mixed.agg(F.sum(F.col("bytes") * F.greatest("lefts", "rights"))).first()[0] or 0
+    tasks = size // TASK_BYTES + 2 * int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spooled(both.join(sets, "set_hash").groupBy(F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)).alias("task")).applyInPandas(
+        _tile_links(percent), "a long, b long").distinct(), "jaccard")
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: id, n_shingles, component_id (smallest id reachable by links).
 
@@ -188,9 +229,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "jaccard")
 
     tiles = described.select("set_hash", F.explode("keys").alias("key"))
-    tile = Window.partitionBy("key")
-    tiles = spooled(tiles.select("*", F.min("set_hash").over(tile).alias("low"), F.max("set_hash").over(tile).alias("high"), F.count(
-        F.lit(1)).over(tile).alias("size")).filter("low <> high").select("key", "set_hash", "size").distinct(), "jaccard")
+    tiles = spooled(tiles.distinct(), "jaccard")
+    sizes = tiles.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    tiles = spooled(tiles.join(sizes, "key"), "jaccard")
     company = tiles.groupBy("set_hash").agg(F.sum("size").alias("company"))
     leaders = tiles.join(company, "set_hash").groupBy("key").agg(F.max_by("set_hash", F.struct("company", "set_hash")).alias("leader"))
     met = tiles.join(leaders, "key").filter("set_hash <> leader").groupBy("set_hash", "leader").agg(F.count(F.lit(1)).alias("tiles"))
@@ -202,19 +243,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     likely = spooled(best.join(side("a"), "a").join(side("b"), "b").filter(bound("n_a", "bits_a", "n_b", "bits_b")).select("a", "b"), "jaccard")
     links = _linked(likely, classes, source, shingle, percent)
 
-    # Tiles that still hold several groups compare all sets of different groups, large tiles block by block.
-    groups = components_of_pairs(links)
-    grouped = spooled(tiles.join(groups, F.col("set_hash") == F.col("node"), "left").select(
-        "key", "set_hash", F.coalesce("component", "set_hash").alias("g")), "jaccard")
-    mixed = spooled(grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).filter(
-        "low <> high").select("key", "blocks"), "jaccard")
-    rest = grouped.join(mixed, "key").join(classes.select("set_hash", "n", "bitmap"), "set_hash").withColumn(
-        "block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rest = rest.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    tasks = grouped.count() // TASK_ROWS + 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = spooled(rest.groupBy(F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)).alias("task")).applyInPandas(
-        _tile_pairs(percent), "a long, b long").distinct(), "jaccard")
-    links = links.unionByName(_linked(pairs, classes, source, shingle, percent))
+    links = links.unionByName(_rest_of_tiles(tiles, components_of_pairs(links), classes, source, shingle, percent))
 
     # From set hashes to the ids of their classes, then to the smallest id of a component.
     ids = classes.select(F.col("set_hash").alias("node"), F.col("id"))
