@@ -28,16 +28,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.common import WordHashes, fold, mix64, uniform, words
+from staffline.llm.common import fold, mix64, uniform, word_hashes
 from staffline.sources.tables import read_table
 from staffline.workspace import run_database, spooled
 
-END = b"\n"  # no word holds white space
-CHUNK_CHARS, CHUNK_DOCS, PART_TOKENS = 5_000_000, 60_000, 8_000_000
+#: The closing symbol, a number like those of words.
+END = np.array([0x9E3779B97F4A7C15], np.uint64)
+CHUNK_CHARS, CHUNK_DOCS, PART_TOKENS = 4_000_000, 60_000, 6_000_000
 #: The share of documents that shows which words are frequent; this decides where pairs lie, not what is counted.
 LAYOUT_SHARE = 1 / 16
 PAIRS = "part int, words binary, runs binary, contexts binary, counts binary"
 SIZES = "part int, sender int, tables binary, sums array<double>"
+#: What a part answers for a document: known tokens and both log-probabilities of the tokens that lie there.
+ANSWER = np.dtype([("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
 #: Words are known by 48 bits of their hash: of a hundred million words, about twenty pairs share one.
 KEPT_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
@@ -53,15 +56,16 @@ def unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def chunks(batch: pd.DataFrame, known: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per chunk of documents: ids, tokens of each document, word hashes with a closing symbol after each document."""
     found: list[np.ndarray] = []
     first = chars = 0
+    ids = batch["id"].to_numpy()
     for at, text in enumerate(batch["text"]):
-        found.append(known.of([*words(text, lower=True), END]))
+        found += word_hashes(text, lower=True), END
         chars += len(text or "")
-        if chars >= CHUNK_CHARS or len(found) == CHUNK_DOCS or at + 1 == len(batch):
-            yield batch["id"].to_numpy()[first:at + 1], np.array([len(f) for f in found]), np.concatenate(found) & KEPT_BITS
+        if chars >= CHUNK_CHARS or at + 1 - first == CHUNK_DOCS or at + 1 == len(batch):
+            yield ids[first:at + 1], np.array([len(f) + 1 for f in found[::2]]), np.concatenate(found) & KEPT_BITS
             found, first, chars = [], at + 1, 0
 
 
@@ -116,18 +120,16 @@ def _unpack(values: bytes, runs: bytes) -> np.ndarray:
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known = WordHashes()
     for batch in batches:
-        for _, _, symbols in chunks(batch, known):
+        for _, _, symbols in chunks(batch):
             found, n = np.unique(symbols, return_counts=True)
             yield pd.DataFrame({"word": found.view(np.int64), "n": n})
 
 
 def _counts(layout: Layout):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for batch in batches:
-            for _, _, symbols in chunks(batch, known):
+            for _, _, symbols in chunks(batch):
                 word, context, pair, cuts = layout.deal(symbols)
                 n = np.bincount(pair).astype(np.uint32)
                 yield pd.DataFrame([(p, *_runs(word[s]), packed(context[s]), n[s].tobytes()) for p, s in cuts],
@@ -338,9 +340,9 @@ def learn(texts: DataFrame, sweeps: int = 3, seed: int = 1) -> PitmanYor | None:
 def _questions(layout: Layout):
     """What each chunk of documents asks of every part; one more row has its ids and lengths."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, number, task = WordHashes(), 0, TaskContext.get().partitionId()
+        number, task = 0, TaskContext.get().partitionId()
         for batch in batches:
-            for ids, lengths, symbols in chunks(batch, known):
+            for ids, lengths, symbols in chunks(batch):
                 word, context, pair, cuts = layout.deal(symbols)
                 doc = np.repeat(np.arange(len(ids), dtype=np.uint16), lengths)[np.argsort(pair, kind="stable")]
                 n = np.bincount(pair).astype(np.uint32)
@@ -378,18 +380,23 @@ def _answers(layout: Layout, sizes: Sizes):
             value[:, 1] = np.log10((value[:, 1] + 0.5) / (sizes.tokens + 0.5 * (sizes.vocabulary + 1)))
             present, place = np.unique(np.frombuffer(q.docs, np.uint16), return_inverse=True)
             docs.append(present.tobytes())
-            sums.append(np.column_stack([np.bincount(place, np.repeat(v, n), len(present)) for v in value.T]).astype(np.float32).tobytes())
+            answer = np.zeros(len(present), ANSWER)
+            for name, v in zip(ANSWER.names, value.T):
+                answer[name] = np.bincount(place, np.repeat(v, n), len(present))
+            sums.append(answer.tobytes())
         return asked[["chunk", "ids", "lengths"]].assign(docs=docs, sums=sums)
     return rows
 
 
 def _totals(rows: pd.DataFrame) -> pd.DataFrame:
     head = rows[rows["ids"].notna()].iloc[0]
-    sums = np.zeros((len(head["ids"]), 3))
+    sums = {name: np.zeros(len(head["ids"])) for name in ANSWER.names}
     for docs, more in zip(rows["docs"], rows["sums"]):
-        sums[np.frombuffer(docs, np.uint16)] += np.frombuffer(more, np.float32).reshape(-1, 3)
-    return pd.DataFrame({"id": head["ids"], "n_tokens": head["lengths"], "n_known": sums[:, 0].round().astype(np.int64),
-                         "base_score": sums[:, 1], "score": sums[:, 2]})
+        at, more = np.frombuffer(docs, np.uint16), np.frombuffer(more, ANSWER)
+        for name, total in sums.items():
+            total[at] += more[name]
+    return pd.DataFrame({"id": head["ids"], "n_tokens": head["lengths"], "n_known": sums["known"].astype(np.int64),
+                         "base_score": sums["base"], "score": sums["score"]})
 
 
 def score(docs: DataFrame, model: PitmanYor | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
