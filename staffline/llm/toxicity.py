@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from staffline.llm.common import fold, uniform
 from staffline.llm.language import KNOWN_WORDS, LETTERS
 from staffline.sources.tables import read_table
+from staffline.workspace import spooled
 
 
 class ToxicityModel(dict):
@@ -75,22 +76,33 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 60)
     return float(beta[0] / scale), float(beta[1])
 
 
-def learn_toxicity(labelled: DataFrame, max_chars: int = 24_000_000, min_contexts: int = 6, least_ratio: float = 9.0,
-                   passage: int = 50, calibration: float = 0.3) -> ToxicityModel | None:
-    """Fit the models on (text, toxic) rows; None unless both classes have texts.
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", max_chars: int = 24_000_000) -> DataFrame:
+    """Texts to learn from: text, toxic and the ``share`` of their class that was drawn.
 
-    At most about ``max_chars`` characters are read per class, from texts drawn by their hash, which
-    bounds the model. Words seen after fewer than ``min_contexts`` different words rest on the shared
-    counts, as do words whose classes differ by less than the factor ``least_ratio``: subjects and
-    languages cause differences that small. The share ``calibration`` of the texts fits the curve.
+    At most about ``max_chars`` characters are drawn per class, by the text's hash, which bounds the model. The
+    draw looks at ids, hashes and lengths only; the texts drawn are then fetched once and written.
     """
-    rows = labelled.filter(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("key"))
-    chars = {r.toxic: r.chars for r in rows.groupBy("toxic").agg(F.sum(F.length("text")).alias("chars")).collect() if r.chars}
-    if len(chars) < 2:
+    known = docs.filter(F.col(text).isNotNull()).select(doc_id, F.length(text).alias("chars"), F.xxhash64(text).alias("key")).join(
+        labels.filter(F.col("toxic").isin(0, 1)).select(doc_id, F.col("toxic").cast("int").alias("toxic")), doc_id)
+    known = spooled(known, "toxicity")
+    share = known.groupBy("toxic").agg(F.least(F.lit(1.0), F.lit(float(max_chars)) / F.sum("chars")).alias("share"))
+    drawn = known.join(share, "toxic").filter(uniform(F.col("key"), F.lit("sample")) < F.col("share")).select(
+        F.col(doc_id).alias("_id"), "toxic", "share")
+    return spooled(docs.join(drawn, F.col(doc_id) == F.col("_id")).select(F.col(text).alias("text"), "toxic", "share"), "toxicity")
+
+
+def learn_toxicity(sample: DataFrame, min_contexts: int = 6, least_ratio: float = 9.0, passage: int = 50,
+                   calibration: float = 0.3) -> ToxicityModel | None:
+    """Fit the models on rows of ``labelled_sample``; None unless both classes have texts.
+
+    Words seen after fewer than ``min_contexts`` different words rest on the shared counts, as do words whose
+    classes differ by less than the factor ``least_ratio``: subjects and languages cause differences that
+    small. The share ``calibration`` of the texts fits the curve.
+    """
+    share = {r.toxic: r.share for r in sample.filter(F.length("text") > 0).groupBy("toxic").agg(F.max("share").alias("share")).collect()}
+    if len(share) < 2:
         return None
-    share = {k: min(1.0, max_chars / n) for k, n in chars.items()}
-    sample = rows.filter(uniform(F.col("key"), F.lit("sample")) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+    sample = sample.withColumn("key", F.xxhash64("text"))
     calibrates = uniform(F.col("key"), F.lit("calibration")) < calibration
     counts = sample.filter(~calibrates).select("toxic", "text").mapInPandas(
         _followed_words, "toxic int, before string, word string").distinct().groupBy("word").agg(
@@ -143,5 +155,5 @@ def run_score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of ``documents``, learned from the labels of four of their five folds."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).filter(fold("doc_id", 5) != 0)
-    model = learn_toxicity(docs.join(labels, "doc_id"))
+    model = learn_toxicity(labelled_sample(docs, labels))
     return score_toxicity(docs, model).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "evidence")

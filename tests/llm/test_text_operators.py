@@ -132,7 +132,7 @@ def test_language_toxicity_and_model_scores_on_held_out_texts(spark):
     odd = language.identify(docs(spark, [None, "", "12 !!", "ωψχ φθξ λσρ"]), model).collect()
     assert [r.lang_pred for r in odd[:3]] == ["und"] * 3 and all(r.rejected for r in odd)
     labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "id long, toxic int")
-    judge = toxicity.learn_toxicity(frame.join(labels, "id").filter("id < 200"))
+    judge = toxicity.learn_toxicity(toxicity.labelled_sample(frame.filter("id < 200"), labels, "id"))
     found = {r.id: r.predicted for r in toxicity.score_toxicity(frame.filter("id >= 200"), judge, "id").collect()}
     assert all(found[i] == toxic[i] for i in found)
     scored = pitman_yor.score(frame, pitman_yor.learn(frame.filter("id < 200")), "id").filter("id >= 200").collect()
