@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space.
@@ -23,6 +23,16 @@ def uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) * F.lit(2.0 ** -53)
 
 
+def small_batches(spark: SparkSession, rows: int = 1500) -> None:
+    """Hand texts to Python in batches of ``rows`` for the rest of the session, unless it has a limit of its own.
+
+    Spark's standard of 10,000 rows is meant for numbers; so many texts fill tens of megabytes, several times over.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, rows)
+
+
 def words(text: str | None, lower: bool = False) -> list[bytes]:
     """A text's words as UTF-8, on request with A to Z lower-cased.
 

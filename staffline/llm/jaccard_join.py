@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from staffline.llm.common import filter_place, mix64, passes, shared_filter, window_hashes, word_hashes
+from staffline.llm.common import filter_place, mix64, passes, shared_filter, small_batches, window_hashes, word_hashes
 from staffline.llm.ngram_models import gram_hash
 from staffline.operators.graph import components_of_pairs
 from staffline.sources.tables import read_table
@@ -265,4 +265,5 @@ def drop_similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ``documents`` that share 85 % of their four-word shingles."""
+    small_batches(spark)
     return similar_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), shingle=4, percent=85)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.common import fold, mix64, uniform, word_hashes
+from staffline.llm.common import fold, mix64, small_batches, uniform, word_hashes
 from staffline.sources.tables import read_table
 from staffline.workspace import run_database, spooled
 
@@ -198,14 +198,14 @@ class Part:
     def __init__(self, row, layout: Layout, heard: pd.DataFrame | None = None):
         self.part, self.n, self.contexts = int(row.part), np.frombuffer(row.counts, np.int64), unpacked(row.contexts)
         self.words = np.union1d(unpacked(row.words), layout.frequent)
-        self.word = np.searchsorted(self.words, _unpack(row.words, row.runs))
+        self.word = np.repeat(np.searchsorted(self.words, unpacked(row.words)).astype(np.int32), np.frombuffer(row.runs, np.uint32))
         self.total = np.bincount(self.word, self.n, len(self.words)).astype(np.int64)
         self.shared = np.searchsorted(self.words, layout.frequent)
         self.alone = np.ones(len(self.words), bool)
         self.alone[self.shared] = False
         # Restaurants that matter here: those of the pairs, and those of the words themselves.
-        self.restaurants, place = np.unique(np.concatenate([self.contexts, self.words]), return_inverse=True)
-        self.context, self.own = place[:len(self.n)], place[len(self.n):]
+        self.restaurants = np.union1d(self.contexts, self.words)
+        self.context, self.own = (np.searchsorted(self.restaurants, w).astype(np.int32) for w in (self.contexts, self.words))
         if heard is not None:
             self.tables = np.frombuffer(b"".join(heard.sort_values("sender")["tables"]), np.uint32).astype(np.float64)
 
@@ -279,7 +279,7 @@ def learn(texts: DataFrame, sweeps: int = 3, seed: int = 1) -> PitmanYor | None:
     sample = spooled(texts.filter(uniform(F.col("id"), F.lit("layout")) < LAYOUT_SHARE).mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "pitman_yor")
     seen = sample.agg(F.sum("n")).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(seen / LAYOUT_SHARE / PART_TOKENS))
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(seen / LAYOUT_SHARE / PART_TOKENS))
     frequent = [r.word for r in sample.filter(F.col("n") * 4 * parts >= seen).collect()] if seen >= 100 * parts else []
     layout = Layout(parts, np.sort(np.array(frequent, np.int64).view(np.uint64)))
 
@@ -426,6 +426,7 @@ def score(docs: DataFrame, model: PitmanYor | None, doc_id: str = "doc_id", text
 
 def run_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ``documents`` with a model of four of their five folds."""
+    small_batches(spark)
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     model = learn(docs.filter(fold("doc_id", 5) != 1).withColumnRenamed("doc_id", "id"))
     return score(docs, model).withColumn("held_out", fold("doc_id", 5) == 1).select(

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from staffline.llm.common import small_batches
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
@@ -238,6 +239,7 @@ def align_tokenizers(docs: DataFrame, ranks: bytes, model: bytes, doc_id: str =
 
 def run_align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align the byte-level and the piece vocabulary of ``tokenizer_dir`` (default: $TOKENIZER_DIR) over ``documents``."""
+    small_batches(spark)
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     files = []
     for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"):
