@@ -61,12 +61,12 @@ def report_date(snapshot: Column | str, days: int = 7) -> Column:
 
 
 def period_label(snapshot: Column | str, report: Column | str) -> Column:
-    """``Week of <report> through <report + 6> (reported <snapshot>)``."""
+    """``Week of <report> through <its Sunday> (reported <snapshot>)``; ``report`` must be a Monday."""
     report = _col(report)
     fmt = "yyyy-MM-dd"
     return F.concat(
         F.lit("Week of "), F.date_format(report, fmt),
-        F.lit(" through "), F.date_format(F.date_add(report, 6), fmt),
+        F.lit(" through "), F.date_format(week_range(report)["end"], fmt),
         F.lit(" (reported "), F.date_format(_col(snapshot), fmt), F.lit(")"),
     )
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staffline.functions.billing import (
     CATEGORY_TO_CLIENT, CLIENT_BUDGETS, CLIENT_RATES, MONEY_TYPE, RATE_TYPE, category_to_client,
@@ -232,90 +235,71 @@ def double_booked_hours(raw: DataFrame, span_ms: int = 86_400_000) -> DataFrame:
 
 # --------------------------------------------------------------------------- monthly run
 
-def sort_entries(priced: DataFrame, position: str | None = "start") -> DataFrame:
-    """Date, client and name with NULLs last; ties keep export order via ``position``."""
-    keys = [F.asc_nulls_last("Date"), F.asc_nulls_last("Client"), F.asc_nulls_last("Name")]
-    if position and position in priced.columns:
-        keys.append(F.asc_nulls_last(F.col(position).try_cast("bigint")))
+def sort_entries(priced: DataFrame, position: Sequence[str] = ("start",)) -> DataFrame:
+    """Date, client and name with NULLs last; ties follow the ``position`` columns, such as file and line of an export."""
+    keys = [F.asc_nulls_last(c) for c in ("Date", "Client", "Name")]
+    for column in position:
+        number = F.col(column).try_cast("bigint") if priced.schema[column].dataType == StringType() else F.col(column)
+        keys += [F.asc_nulls_last(number), F.asc_nulls_last(column)]
     return priced.orderBy(*keys)
 
 
-def _fmt2(c: Column) -> Column:
-    return F.coalesce(F.format_string("%.2f", F.bround(c.cast("double"), 2)), F.lit("0.00"))
+def _hours(c: str) -> Column:
+    return F.concat(F.coalesce(F.format_string("%.2f", F.bround(F.col(c).cast("double"), 2)), F.lit("0.00")), F.lit(" h"))
 
 
-def _money(c: Column) -> Column:
-    return F.concat(F.lit("$"), _fmt2(c))
+def _money(c: str) -> Column:
+    return F.concat(F.lit("$"), F.coalesce(F.col(c).cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE)).cast("string"))
 
 
 def report_lines(priced: DataFrame, summary: DataFrame, generated: datetime) -> DataFrame:
-    """The summary report as (section, position, line) rows, ready for ``write_report_lines``.
+    """The billing statement as (section, position, line) rows, ready for ``write_report_lines``.
 
-    Sections alternate fixed text and one line per data row: client table, grand total,
-    budget alerts (only when there are any), member table, client-month table and the
-    detail log of every entry.
+    Budgets that need a decision come first. Then every client is broken down by month and by member, every
+    member by client, and the work is listed day by day. All totals come from one ``billing_cube``.
     """
     from staffline.sinks.files import lines_from
 
-    spark = priced.sparkSession
-
-    def fixed(section: int, texts: list[str]) -> DataFrame:
-        return spark.createDataFrame([(section, i, t) for i, t in enumerate(texts)], "section int, position long, line string")
-
-    period = report_period(priced)
-    header = lines_from(period, 0, F.concat(
-        F.lit("# Client billing\n\nWork from "), F.col("period_start").cast("string"), F.lit(" through "),
-        F.col("period_end").cast("string"), F.lit(f"\nWritten {generated:%Y-%m-%d %H:%M}\n\n"
-                                                  "## Clients\n\n"
-                                                  "| Client | Hours | Hourly rate | Billed | Budget left | Lasts (months) |\n"
-                                                  "|--------|----------------|------|--------|------------------|-------------|")),
-        [F.lit(1)])
-    months = F.when(F.col("months_left").isNull(), F.lit("N/A")).otherwise(F.concat(
-        F.format_string("%.1f", F.col("months_left")),
-        F.when(F.col("months_left") < ALERT_MONTHS, F.lit(" (low)")).otherwise(F.lit(""))))
-    client_rows = lines_from(summary, 1, F.concat(
-        F.lit("| "), F.col("Client"), F.lit(" | "), _fmt2(F.col("hours")), F.lit(" | "), _money(F.col("rate")),
-        F.lit(" | "), _money(F.col("amount")), F.lit(" | "), _money(F.col("remaining")), F.lit(" | "), months, F.lit(" |")),
-        [F.col("Client")])
-    total = lines_from(period, 3, F.concat(
-        F.lit("All clients: "), _money(F.col("amount")), F.lit(" for "), _fmt2(F.col("hours")), F.lit(" hours")), [F.lit(1)])
-    alerts = budget_alerts(summary)
-    alert_rows = lines_from(alerts, 5, F.concat(
-        F.lit("- **"), F.col("Client"), F.lit("** has "), _money(F.col("remaining")),
-        F.lit(" left, enough for "), F.format_string("%.1f", F.col("months_left")), F.lit(" months at this pace")), [F.col("Client")])
-    member_rows = lines_from(totals_by_member(priced), 7, F.concat(
-        F.lit("| "), F.col("Name"), F.lit(" | "), _fmt2(F.col("hours")), F.lit(" | "), _money(F.col("amount")),
-        F.lit(" |")), [F.col("Name")])
-    cm_rows = lines_from(totals_by_client_month(priced), 9, F.concat(
-        F.lit("| "), F.col("Client"), F.lit(" | "), F.col("Month_Year"), F.lit(" | "), _fmt2(F.col("hours")),
-        F.lit(" | "), _money(F.col("amount")), F.lit(" |")), [F.col("Client"), F.col("Month_Year")])
-    detail = lines_from(priced, 11, F.concat(
-        F.lit("| "), F.coalesce(F.col("Date").cast("string"), F.lit("")), F.lit(" | "), F.coalesce("Client", F.lit("")),
-        F.lit(" | "), F.coalesce("Name", F.lit("")), F.lit(" | "), _fmt2(F.col("Billable_Hours")), F.lit(" | "),
-        F.when(F.col("Rate").isNull(), F.lit("N/A")).otherwise(_money(F.col("Rate"))), F.lit(" | "),
-        F.when(F.col("Amount").isNull(), F.lit("N/A")).otherwise(_money(F.col("Amount"))), F.lit(" | "),
-        F.coalesce(F.regexp_replace("Task", r"[\r\n|]+", " "), F.lit("")), F.lit(" |")),
-        [F.asc_nulls_last("Date"), F.asc_nulls_last("Client"), F.asc_nulls_last("Name")])
-
-    parts = [header, client_rows, fixed(2, [""]), total]
-    if alerts.take(1):
-        parts += [fixed(4, ["", "## Budgets running out", ""]), alert_rows]
-    parts += [
-        fixed(6, ["", "## Team members", "", "| Member | Hours | Billed |",
-                  "|------|----------------|--------|"]),
-        member_rows,
-        fixed(8, ["", "## Clients by month", "",
-                  "| Client | Month | Hours | Billed |", "|--------|-------|----------------|--------|"]),
-        cm_rows,
-        fixed(10, ["", "## Entries", "",
-                   "| Day | Client | Member | Hours | Hourly rate | Billed | Work |",
-                   "|------|--------|------|-------|------|--------|------|"]),
-        detail,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("section").cast("int"), F.col("position").cast("long"), "line")
+    def heading(section: int, text: str, over: DataFrame) -> DataFrame:
+        """A section's heading, only where the section has lines."""
+        return over.limit(1).select(F.lit(section).alias("section"), F.lit(-1).cast("long").alias("position"), F.lit(f"\n## {text}\n").alias("line"))
+
+    whole = lines_from(report_period(priced), 0, F.concat(
+        F.lit("# Billing statement "), F.date_format("period_start", "MMMM yyyy"),
+        F.when(F.trunc("period_end", "month") > F.col("period_start"), F.concat(F.lit(" to "), F.date_format("period_end", "MMMM yyyy"))).otherwise(F.lit("")),
+        F.lit("\n\n"), _money("amount"), F.lit(" for "), _hours("hours"), F.lit(" in "), F.col("entries").cast("string"),
+        F.lit(" entries, worked from "), F.col("first_date").cast("string"), F.lit(" to "), F.col("last_date").cast("string"),
+        F.lit(f".\nPrepared {generated:%d %B %Y}.")), [F.lit(1)])
+
+    months = F.format_string("%.1f", "months_left")
+    low = budget_alerts(summary)
+    warnings = lines_from(low, 1, F.concat(F.lit("* "), F.col("Client"), F.lit(": "), _money("remaining"), F.lit(" left, "), months, F.lit(
+        " months at this month's pace")), [F.col("months_left"), F.col("Client")])
+
+    cube = billing_cube(priced)
+    figures = F.concat(_money("amount"), F.lit(", "), _hours("hours"))
+    budget = F.concat(F.lit("; "), _money("remaining"), F.lit(" of "), _money("budget"), F.lit(" budget left"),
+                      F.coalesce(F.concat(F.lit(", "), months, F.lit(" months")), F.lit("")))
+    known = summary.select(F.col("Client").alias("_client"), "remaining", "budget", "months_left")
+    part = F.coalesce("Month_Year", "Name")
+    clients = cube.filter(F.col("Client").isNotNull() & (F.col("Month_Year").isNull() | F.col("Name").isNull())).join(
+        known, F.col("Client") == F.col("_client"), "left")
+    by_client = lines_from(clients, 2, F.when(part.isNull(), F.concat(F.lit("* **"), F.col("Client"), F.lit("** "), figures, budget)).otherwise(
+        F.concat(F.lit("    * "), part, F.lit(": "), figures)), [F.col("Client"), part.isNotNull(), F.col("Name").isNotNull(), part])
+    members = cube.filter(F.col("Name").isNotNull() & F.col("Month_Year").isNull())
+    by_member = lines_from(members, 3, F.when(F.col("Client").isNull(), F.concat(F.lit("* **"), F.col("Name"), F.lit("** "), figures)).otherwise(
+        F.concat(F.lit("    * for "), F.col("Client"), F.lit(": "), figures)), [F.col("Name"), F.col("Client").isNotNull(), F.col("Client")])
+
+    task = F.coalesce(F.regexp_replace("Task", r"\s+", " "), F.lit("(no task)"))
+    price = F.coalesce(F.concat(F.lit(" at "), _money("Rate"), F.lit(" = "), _money("Amount")), F.lit(", not billed"))
+    work = lines_from(priced, 4, F.concat(
+        F.lit("* "), F.coalesce(F.col("Date").cast("string"), F.lit("undated")), F.lit(" "), F.coalesce("Name", F.lit("nobody")), F.lit(" for "),
+        F.coalesce("Client", F.lit("no client")), F.lit(", "), _hours("Billable_Hours"), price, F.lit(": "), task),
+        [F.asc_nulls_last("Date"), F.asc_nulls_last("Name"), F.asc_nulls_last("Client")])
+
+    sections = [whole, heading(1, "Budgets to renew", low), warnings, heading(2, "By client", clients), by_client,
+                heading(3, "By member", members), by_member, heading(4, "Work done", priced), work]
+    return reduce(DataFrame.unionByName, sections)
 
 
 def run_month_of(export_file: str) -> str:
@@ -377,8 +361,8 @@ def bill_export_files(files: DataFrame, output_dir: str, generated: datetime | N
     fields = [F.col(c) for c in lines.columns if c not in ("time_entry_id", "problem")]
     last = lines.join(rejected, "file_name", "left_anti").groupBy("time_entry_id").agg(
         F.max_by(F.struct(*fields), F.struct("file_name", "line")).alias("last")).select("time_entry_id", "last.*")
-    priced = spooled(price_entries(clean_time_entries(last, keep=("time_entry_id", "file_name"))), "priced_entries")
-    accounting = sort_entries(priced, "time_entry_id").select(*[F.col(c).alias(h) for c, h in zip(ENTRY_COLUMNS, ACCOUNTING_HEADERS)])
+    priced = spooled(price_entries(clean_time_entries(last, keep=("time_entry_id", "file_name", "line"))), "priced_entries")
+    accounting = sort_entries(priced, ("file_name", "line")).select(*[F.col(c).alias(h) for c, h in zip(ENTRY_COLUMNS, ACCOUNTING_HEADERS)])
     write_csv(accounting, f"{output_dir}/accounting.csv")
     write_report_lines(report_lines(priced, client_budget_summary(priced), generated or datetime.now()), f"{output_dir}/summary.md")
     return priced.select("time_entry_id", "file_name", "Date", "Client", "Name", "Billable_Hours", "Task", "Task_ID", "Amount")
@@ -398,27 +382,36 @@ def archive_month(spark: SparkSession, live_table: str, archive_table: str, year
 
     The live table is partitioned by ``Month_Year``, the archive by month and batch. Steps: validate
     the month; add the month's rows to the archive as a batch; compare archived and live counts; drop
-    the live partition. A batch is named by its rows, so a run repeated after a failure writes the same
-    batch again, while entries that come in later make a batch of their own. A month with no entries
-    only logs a warning. Returns all archived rows of the month.
+    the live partition. A batch's name is noted in ``<archive_table>_runs`` before it is written and closed
+    once the month is gone from the live table, so a run repeated after a failure writes the same batch
+    again, while entries that come in later make a batch of their own, even if they repeat archived ones.
+    A month with no entries only logs a warning. Returns all archived rows of the month.
     """
-    from staffline.sinks.tables import count_partition, drop_partitions, replace_partitions
+    from staffline.sinks.tables import append_rows, count_partition, drop_partitions, replace_partitions, table_exists
 
     validate_month(year, month)
-    label = f"{year:04d}-{month:02d}"
+    label, runs = f"{year:04d}-{month:02d}", f"{archive_table}_runs"
     live_rows = spark.table(live_table).filter(F.col("Month_Year") == label)
     live_count = count_partition(spark, live_table, "Month_Year", label)
     if live_count == 0:
         log.warning("no entries for %s; nothing to archive", label)
         return live_rows.select(*ENTRY_COLUMNS)
-    content = live_rows.agg(F.sum(F.xxhash64(*ENTRY_COLUMNS).cast("decimal(38,0)")).alias("sum")).first()["sum"]
-    batch = f"{live_count}_{content}"
+    started = spark.table(runs).filter(F.col("Month_Year") == label).groupBy("batch").agg(
+        F.bool_or("closed").alias("closed")).filter("NOT closed").first() if table_exists(spark, runs) else None
+    batch = started["batch"] if started else uuid.uuid4().hex
+
+    def note(closed: bool) -> None:
+        append_rows(spark.createDataFrame([(label, batch, closed)], "Month_Year string, batch string, closed boolean"), runs)
+
+    if not started:
+        note(closed=False)
     replace_partitions(live_rows.select(*[c for c in ENTRY_COLUMNS if c != "Month_Year"], "Month_Year", F.lit(batch).alias("batch")),
                        archive_table, ["Month_Year", "batch"])
     archived = spark.table(archive_table).filter((F.col("Month_Year") == label) & (F.col("batch") == batch)).count()
     if archived != live_count:
         raise RuntimeError(f"archive of {label} holds {archived} rows but the live table has {live_count}")
     drop_partitions(spark, live_table, "Month_Year", [label])
+    note(closed=True)
     return spark.table(archive_table).filter(F.col("Month_Year") == label).select(*ENTRY_COLUMNS)
 
 

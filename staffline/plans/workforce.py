@@ -433,7 +433,7 @@ def weekly_roster_load(
     """Load one roster week into ``<database>.roster_history`` and its headcount into
     ``<database>.active_headcount``; return that week's headcount rows.
 
-    Steps: require the seven roster headers; clean; validate codes and warn on NULLs; skip
+    Steps: require the seven roster headers and a Monday; clean; validate codes and warn on NULLs; skip
     a week already present unless ``force``; replace the week's history partition, then the
     week's headcount partition. Both tables are partitioned by ``snapshot_date``.
     """
@@ -442,6 +442,8 @@ def weekly_roster_load(
     require_columns(raw, REQUIRED_COLUMNS, "roster")
     if snapshot is None:
         snapshot = latest_value(raw, "workbook_date")
+    if snapshot.weekday() != 0:
+        raise RosterValidationError(f"roster weeks start on a Monday, not on {snapshot:%A %Y-%m-%d}")
     history_table, headcount_table = f"{database}.roster_history", f"{database}.active_headcount"
     existing = {
         "history": count_partition(spark, history_table, "snapshot_date", str(snapshot)),

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV, quoting with doubled quotes as spreadsheet tools expect.
+    """Write a CSV with one header line, quoting with doubled quotes as spreadsheet tools expect.
 
-    The frame is written in its partition order; a sorted frame gives part files whose
-    concatenation is in sort order, without funnelling the rows through one task.
+    The frame is written in its partition order, after the header in a part of its own. So the part files
+    of a sorted frame, joined by name, are one valid table in order, and no task holds all rows.
     """
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    texts = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    header = df.sparkSession.range(1, numPartitions=1).select(*[F.lit(c).alias(c) for c in df.columns])
+    header.union(texts).write.mode("errorifexists").option("header", False).option("escape", '"').csv(path)
 
 
 def write_report_lines(lines: DataFrame, path: str) -> None:

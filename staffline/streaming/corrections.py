@@ -30,11 +30,11 @@ class VersionTracker(StatefulProcessor):
     """Compares an entry's versions, in export order, each with the one before it.
 
     A version from the same export as the latest known, or from an earlier one, is a replay and is skipped.
-    ``keep_days`` after the work started, by the watermark, the entry's state goes.
+    With ``expires``, an entry's state goes once the watermark passes the time its work started.
     """
 
-    def __init__(self, keep_days: int | None = None):
-        self.keep_days = keep_days
+    def __init__(self, expires: bool = False):
+        self.expires = expires
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -54,8 +54,8 @@ class VersionTracker(StatefulProcessor):
             last = now
         if out:
             self.latest.update(last)
-            if self.keep_days is not None:
-                self.handle.registerTimer(int(versions["started"].max().timestamp() * 1000) + self.keep_days * 86_400_000)
+            if self.expires:
+                self.handle.registerTimer(int(versions["started"].max().timestamp() * 1000))
         yield pd.DataFrame(out, columns=["time_entry_id", "export_file", "Client", "Billable_Hours", "Amount", "previous_client",
                                          "previous_amount", "change", "booked"], dtype=object)
 
@@ -72,7 +72,8 @@ def stream_corrections(entries: DataFrame, folder: str, checkpoint: str, keep_da
     """Book every first or changed version of a stream of export rows, in export order, under ``folder``.
 
     A restart from ``checkpoint`` books nothing twice: a repeated micro-batch overwrites its own rows. State
-    grows with the entries unless ``keep_days`` bounds it; an entry exported again after that is booked anew.
+    grows with the entries unless ``keep_days`` bounds it: work that started so many days before the newest is
+    closed, its state goes and later exports of it are ignored.
     With ``until_idle`` the bookings are returned once all files present are read, else the running query.
     """
     spark = entries.sparkSession
@@ -82,9 +83,9 @@ def stream_corrections(entries: DataFrame, folder: str, checkpoint: str, keep_da
                             F.coalesce(entry_amount(hours, client_rate(client)), F.lit(0)).cast("decimal(18,2)").alias("Amount"),
                             F.timestamp_millis(F.col("start").try_cast("bigint")).alias("started"))
     if keep_days is not None:
-        priced = priced.withWatermark("started", "0 seconds")
+        priced = priced.withWatermark("started", f"{keep_days} days")
     versions = priced.groupBy("time_entry_id").transformWithStateInPandas(
-        VersionTracker(keep_days), f"{BOOKED}, booked boolean", "Append", "None" if keep_days is None else "EventTime")
+        VersionTracker(keep_days is not None), f"{BOOKED}, booked boolean", "Append", "None" if keep_days is None else "EventTime")
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.persist()

@@ -1,7 +1,9 @@
 """Billing on an invented export mirroring a two-client month, plus files and archive."""
 
+import csv
 import datetime as dt
 import glob
+import io
 
 import pytest
 
@@ -65,15 +67,20 @@ def test_monthly_run_writes_files(spark, export, scratch):
     out = monthly_billing_run(export, scratch, CATEGORIES, RATES, BUDGETS, generated=dt.datetime(2025, 10, 1, 12, 0))
     assert out.count() == 9
     csv_dir = f"{scratch}/billing_report_2025-09-04_to_2025-09-29.csv"
-    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(csv_dir)
-    assert back.columns == ["Date", "Month-Year", "Client", "Name", "Billable Hours", "Task", "Task ID"]
-    assert back.count() == 9
-    assert back.filter("Task like '%\"quotes\", and commas'").count() == 1
+    joined = "".join(open(p, newline="").read() for p in sorted(glob.glob(f"{csv_dir}/part-*")))
+    header, *rows = csv.reader(io.StringIO(joined))
+    assert header == ["Date", "Month-Year", "Client", "Name", "Billable Hours", "Task", "Task ID"]
+    assert len(rows) == 9 and [r[0] for r in rows] == sorted(r[0] for r in rows)
+    assert rows[0][4:6] == ["3.0", 'Task with "quotes", and commas'] and "Task 4\nsecond line" in [r[5] for r in rows]
     report = "".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/billing_summary_2025-10.md/part-*")))
-    assert "All clients: $1862.50 for 12.25 hours" in report
-    assert "| A | 1.00 | $175.00 | $175.00 | $25.00 | 0.1 (low) |" in report
-    assert "## Budgets running out" in report
-    assert report.index("## Team members") < report.index("## Entries")
+    lines = report.splitlines()
+    assert lines[0] == "# Billing statement September 2025"
+    assert "$1862.50 for 12.25 h in 9 entries, worked from 2025-09-04 to 2025-09-29." in lines
+    at = lines.index("* **A** $175.00, 1.00 h; $25.00 of $200.00 budget left, 0.1 months")
+    assert lines[at + 1:at + 3] == ["    * 2025-09: $175.00, 1.00 h", "    * Member 1: $175.00, 1.00 h"]
+    assert "* 2025-09-08 Member 2 for B, 1.00 h at $150.00 = $150.00: Task 4 second line" in lines
+    heads = [x for x in lines if x.startswith("## ")]
+    assert heads == ["## Budgets to renew", "## By client", "## By member", "## Work done"]
 
 
 def test_monthly_run_needs_an_export(spark, export, scratch):
@@ -91,6 +98,10 @@ def test_archive_month(spark, export):
     assert moved.count() == 9
     assert spark.table(live).count() == 0
     assert archive_month(spark, live, archive, 2025, 8).count() == 0
+    late = entries.filter("Task = 'Task 9'").select(*spark.table(live).columns)
+    for n in (10, 11):  # the same late entry in two later runs is two rows
+        replace_partitions(late, live, ["Month_Year"])
+        assert archive_month(spark, live, archive, 2025, 9).count() == n
     with pytest.raises(ValueError):
         validate_month(2019, 5)
     with pytest.raises(ValueError):

@@ -3,7 +3,7 @@ on the regular tables and on the small tables with NULLs, repeats and repeated k
 
 import pytest
 
-from staffline.plans import analytics, billing, materialize, outcomes, recruiting, tenure, workforce
+from staffline.plans import activity, analytics, billing, materialize, outcomes, people, recruiting, rolling, tenure, workforce
 from tests.frames import assert_same
 
 CASES = [
@@ -64,6 +64,13 @@ CASES = [
     (recruiting.run_current_stage_per_pair, recruiting.CURRENT_STAGE_PER_PAIR_SQL),
     (recruiting.run_ai_screening_coverage, recruiting.AI_SCREENING_COVERAGE_SQL),
     (recruiting.run_applicant_dedup_clusters, recruiting.APPLICANT_DEDUP_CLUSTERS_SQL),
+    (billing.run_billing_cube, billing.BILLING_CUBE_SQL),
+    (billing.run_double_booked_hours, billing.DOUBLE_BOOKED_HOURS_SQL),
+    (tenure.run_rank_nearest_requisitions, tenure.RANK_NEAREST_REQUISITIONS_SQL),
+    (rolling.run_rolling_workforce, rolling.ROLLING_WORKFORCE_SQL),
+    (activity.run_refresh_daily_activity, activity.REFRESH_DAILY_ACTIVITY_SQL),
+    (people.run_merge_candidate_imports, people.MERGE_CANDIDATE_IMPORTS_SQL),
+    (people.run_erase_deleted_applicants, people.ERASE_DELETED_APPLICANTS_SQL),
 ]
 
 
