@@ -54,7 +54,8 @@ class Stretches(dict):
         self.model, self.pieces, self.limit = model, pieces, limit
 
     def __missing__(self, stretch: str) -> tuple[int, ...]:
-        ids = tuple(self.model.encode(stretch[1:]))  # the model puts a space in front
+        # The model puts a space in front, but not before nothing.
+        ids = tuple(self.model.encode(stretch[1:])) or (self.model.PieceToId("▁"),)
         if b"".join(map(self.pieces.__getitem__, ids)) != stretch.encode("utf-8", "surrogatepass"):
             ids = (-1,)
         if len(stretch) <= 40:
