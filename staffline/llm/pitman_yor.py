@@ -34,7 +34,7 @@ from staffline.workspace import run_database, spooled
 
 #: The closing symbol, a number like those of words.
 END = np.array([0x9E3779B97F4A7C15], np.uint64)
-CHUNK_CHARS, CHUNK_DOCS, PART_TOKENS = 4_000_000, 60_000, 6_000_000
+CHUNK_CHARS, CHUNK_DOCS, PART_TOKENS = 6_000_000, 60_000, 1_500_000
 #: The share of documents that shows which words are frequent; this decides where pairs lie, not what is counted.
 LAYOUT_SHARE = 1 / 16
 PAIRS = "part int, words binary, runs binary, contexts binary, counts binary"
@@ -279,7 +279,7 @@ def learn(texts: DataFrame, sweeps: int = 3, seed: int = 1) -> PitmanYor | None:
     sample = spooled(texts.filter(uniform(F.col("id"), F.lit("layout")) < LAYOUT_SHARE).mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "pitman_yor")
     seen = sample.agg(F.sum("n")).first()[0] or 0
-    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(seen / LAYOUT_SHARE / PART_TOKENS))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(seen / LAYOUT_SHARE / PART_TOKENS))
     frequent = [r.word for r in sample.filter(F.col("n") * 4 * parts >= seen).collect()] if seen >= 100 * parts else []
     layout = Layout(parts, np.sort(np.array(frequent, np.int64).view(np.uint64)))
 
