@@ -11,10 +11,9 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between
@@ -99,12 +98,32 @@ def hire_model_pipeline() -> Pipeline:
     ])
 
 
-def train_hire_model(features: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[PipelineModel, float]:
-    """Fit on closed pairs; return the model and its area under ROC on a held-out split."""
+def area_under_roc(scored: DataFrame, label: str = "label", probability: str = "probability") -> float:
+    """How often a positive row scores above a negative one, ties counting half; NaN without both classes.
+
+    Scores are first counted in ten thousand steps, so only those are ordered.
+    """
+    step = F.floor(F.get(vector_to_array(probability), 1) * 10_000)
+    steps = scored.groupBy(step.alias("step")).agg(
+        F.count_if(F.col(label) == 1).alias("hits"), F.count_if(F.col(label) == 0).alias("misses"))
+    below = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
+    sums = steps.select("hits", "misses", (F.col("hits") * below).alias("won")).agg(
+        F.sum("won").alias("won"), (F.sum("hits") * F.sum("misses")).alias("pairs")).first()
+    return sums["won"] / sums["pairs"] if sums["pairs"] else float("nan")
+
+
+def train_hire_model(features: DataFrame, holdout: float = 0.2) -> tuple[PipelineModel, float]:
+    """Fit on closed pairs; return the model and its area under ROC on the latest ``holdout`` of applications.
+
+    Testing on later applications than were learned from shows how the model does on those still open. Those made
+    just when the latest begin are split by the hash of their pair.
+    """
     closed = features.filter(F.col("label").isNotNull())
-    train, test = closed.randomSplit([1 - holdout, holdout], seed)
-    model = hire_model_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
+    until = F.lit(closed.agg(F.percentile_approx("applied_at", 1 - holdout).alias("t")).first()["t"])
+    at_start = (F.col("applied_at") == until) & (F.pmod(F.xxhash64(*PAIR), F.lit(1000)) < 1000 * holdout)
+    late = F.coalesce((F.col("applied_at") > until) | at_start, F.lit(False))
+    model = hire_model_pipeline().fit(closed.filter(~late))
+    auc = area_under_roc(model.transform(closed.filter(late)))
     log.info("hire model held-out AUC %.3f", auc)
     return model, auc
 

@@ -324,10 +324,11 @@ def monthly_billing_run(
     could not be read. Returns the priced entries in accounting order.
     """
     from staffline.sinks.files import write_csv, write_report_lines
+    from staffline.workspace import spooled
 
     latest = latest_export_file(raw)
     export = raw.filter(F.col("export_file") == F.lit(latest))
-    priced = price_entries(clean_time_entries(export, category_map, keep=("start",)), rates).persist()
+    priced = spooled(price_entries(clean_time_entries(export, category_map, keep=("start",)), rates), "priced_entries")
     stats = priced.agg(F.min("Date").alias("first"), F.max("Date").alias("last")).first()
     bad = export.filter(~duration_is_readable("time_tracked_text")).count()
     if bad:
