@@ -35,21 +35,19 @@ def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def append_rows(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
-    """Append by column name and return the number of rows written.
+    """Append by column name and return how many rows the table gained.
 
-    The count comes from an ``Observation`` on the write itself, so the data is read once.
+    The table is counted before and after, which reads no columns. An ``Observation`` would count on the way,
+    but a session that has used one can no longer run Spark ML models.
     """
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
-    obs = Observation("append")
+    before = 0
     if table_exists(spark, table):
-        observed = _aligned(df, spark, table).observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.insertInto(table, overwrite=False)
+        before = spark.table(table).count()
+        _aligned(df, spark, table).write.insertInto(table, overwrite=False)
     else:
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        _by_partition(observed, partition_by).write.mode("append").partitionBy(*partition_by).saveAsTable(table)
-    return int(obs.get.get("rows", 0))
+        _by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).saveAsTable(table)
+    return spark.table(table).count() - before
 
 
 def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
