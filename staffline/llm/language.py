@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm.common import fold, uniform
@@ -126,15 +126,22 @@ def learn_languages(labelled: DataFrame, order: int = 5, max_chars: int = 6_000_
     At most about ``max_chars`` characters are read per language, from documents drawn by a hash of
     their id, which also bounds the size of the model sent to the executors. The share ``calibration``
     of them sets the rejection limits instead: per length, the bits per letter that the share ``kept``
-    of true texts stay below, times ``margin``.
+    of true texts stay below, times ``margin``. Every language with letters is learned, from one text if it has no more.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    totals = {r.lang: r.n for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect() if r.n}
+    draw = uniform(F.col("id"), F.lit("calibration"))
+    # The text with the highest draw is always learned from, so that no language is left without any.
+    totals = {r.lang: r for r in rows.groupBy("lang").agg(
+        F.sum(F.length("text")).alias("n"), F.max(F.when(F.col("text").rlike(r"\p{L}"), draw)).alias("top")).collect() if r.top is not None}
     if not totals:
         return None
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, max_chars / n))]), F.col("lang"))
-    sample = rows.filter(uniform(F.col("id"), F.lit("sample")) < share)
-    calibrates = uniform(F.col("id"), F.lit("calibration")) < calibration
+
+    def per_language(value) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for k, r in totals.items() for x in (k, value(r))]), F.col("lang"))
+
+    top = per_language(lambda r: r.top)
+    sample = rows.filter((uniform(F.col("id"), F.lit("sample")) < per_language(lambda r: min(1.0, max_chars / r.n))) | (draw == top))
+    calibrates = (draw < calibration) & (draw < top)
     words = sample.filter(~calibrates).select("lang", "text").mapInPandas(_word_counts, "lang string, word string, n long").groupBy(
         "lang", "word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     if not len(words):
@@ -155,7 +162,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
     """One row per document: id, lang_pred, score, bits, letters, rejected.
 
     NULL texts and texts without a letter get ``und``, a score of 0 and are rejected, as is every
-    text when nothing was learned. An empty table gives no rows.
+    text when nothing was learned. Of languages that fit equally well, the first by code point is taken.
+    Rows that repeat an id are judged each; an empty table gives no rows.
     """
     if model is None:
         return docs.select(doc_id, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"),

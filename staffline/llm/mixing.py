@@ -6,7 +6,8 @@ its target. Documents meet in blocks, two at a time: one passes word mass to the
 that keep each document's expected share, until either is used up or full. The one left open meets
 the next. Every block leaves one open document, and those meet again one level up, so a source of
 ``n`` documents is settled after about ``log(n) / log(block_size)`` grouped passes. The words taken
-miss the target by at most half the one document left open at the root.
+miss the mass by at most half the one document left open at the root. Long documents are therefore
+settled first, and the shares of the short ones are moved to make up for what those took.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from staffline.llm.common import WORD, uniform
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
+#: Documents of more than this many times the mean size of their source are long.
+LONG = 4
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int) -> DataFrame:
     """Per source: source_size, docs and target words.
@@ -90,6 +94,18 @@ def _round_level(units: DataFrame, level: int, block_size: int, seed: int) -> Da
     return rows.select("source", "docs", F.explode(tagged).alias("x")).select("source", "docs", "x.u.*", "x.settled")
 
 
+def _rounded(units: DataFrame, levels: int, block_size: int, seed: int) -> DataFrame:
+    """Whether each document takes one copy more: source, id, size, weight, extra. Those without mass are left out."""
+    done, units = [], units.filter("mass > 0").select("source", "docs", "id", "size", "n", "weight", "mass")
+    for level in range(1, levels + 1):
+        met = spooled(_round_level(units, level, block_size, seed), "mixing")
+        done.append(met.filter("settled"))
+        units = met.filter("not settled").drop("settled")
+    # One document of each source is still open at the root; it goes to the nearer side.
+    done.append(units.withColumn("mass", F.when(F.col("mass") * 2 >= F.col("weight"), F.col("weight")).otherwise(0.0)))
+    return reduce(DataFrame.unionByName, [d.select("source", "id", "size", "weight", (F.col("mass") > 0).alias("extra")) for d in done])
+
+
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: Sequence[float] = (5, 2, 1), max_copies: int = 3, block_size: int = 64, seed: int = 7) -> DataFrame:
     """One row per document: id, source, size, source_size, target, copies and taken (copies x size).
@@ -106,22 +122,23 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     t = targets.withColumnRenamed("source", "target_source")
     rate = F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))
     rated = unit.join(t, F.col("source").eqNullSafe(F.col("target_source"))).withColumn(
-        "rate", F.when(F.col("source_size") > 0, rate).otherwise(0.0)).select(
-        "source", "docs", "id", "size", "n", F.floor("rate").alias("whole"),
-        (F.col("size") * F.col("n")).cast("double").alias("weight"),
-        (F.col("size") * F.col("n") * (F.col("rate") - F.floor("rate"))).alias("mass"))
-    open_units = rated.filter("mass > 0").drop("whole")
+        "part", F.when(F.col("source_size") > 0, rate - F.floor(rate)).otherwise(0.0)).select(
+        "source", "source_size", "docs", "id", "size", "n", "part", (F.col("size") * F.col("n")).cast("double").alias("weight"),
+        (F.col("size") * F.col("n") * F.col("part")).alias("mass"))
     most = targets.agg(F.max("docs")).first()[0] or 0
     levels = max(1, math.ceil(math.log(max(2, most), block_size)))
-    done = []
-    for level in range(1, levels + 1):
-        met = spooled(_round_level(open_units, level, block_size, seed), "mixing")
-        done.append(met.filter("settled"))
-        open_units = met.filter("not settled").drop("settled")
-    # One document of each source is still open at the root; it goes to the nearer side.
-    last = F.when(F.col("mass") * 2 >= F.col("weight"), F.col("weight")).otherwise(0.0)
-    done.append(open_units.withColumn("mass", last))
-    extra = reduce(DataFrame.unionByName, [d.select("source", "id", "size", (F.col("mass") > 0).alias("extra")) for d in done])
+    is_long = F.col("weight") > LONG * F.col("source_size") / F.col("docs")
+    long = _rounded(rated.filter(is_long), levels, block_size, seed)
+    # Short documents make up for what the long ones took too much or too little.
+    took = spooled(rated.groupBy("source").agg(
+        F.sum(F.when(is_long, F.col("weight")).otherwise(0).cast("long")).alias("long_size"),
+        F.sum(F.when(~is_long, F.col("weight")).otherwise(0).cast("long")).alias("short_size"), F.max("part").alias("share")).join(
+        long.filter("extra").groupBy(F.col("source").alias("s")).agg(F.sum(F.col("weight").cast("long")).alias("took")),
+        F.col("source").eqNullSafe(F.col("s")), "left").select(
+        F.col("source").alias("s"), ((F.col("long_size") + F.col("short_size")) * F.col("share") - F.coalesce("took", F.lit(0))).alias("rest"), "short_size"), "mixing")
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("rest") / F.greatest("short_size", F.lit(1))))
+    short = rated.filter(~is_long).join(took, F.col("source").eqNullSafe(F.col("s"))).withColumn("mass", F.col("weight") * part)
+    extra = long.unionByName(_rounded(short, levels, block_size, seed))
     extra = extra.filter("extra").select(F.col("source").alias("s"), F.col("id").alias("i"), F.col("size").alias("z"))
     mixed = unit.join(extra, F.col("source").eqNullSafe(F.col("s")) & F.col("id").eqNullSafe(F.col("i"))
                       & (F.col("size") == F.col("z")), "left")

@@ -1,8 +1,8 @@
 """Interpolated Kneser-Ney n-gram models of several classes, kept in sorted hash arrays.
 
-All classes share one table per order: a sorted array of 64-bit gram hashes beside a matrix of
-discounted probabilities, one column per class, and the same for context hashes and their backoff
-weights. One binary search therefore serves every class.
+Every class has arrays of its own: per order, sorted 64-bit hashes of the grams it has seen beside their
+discounted probabilities, and sorted hashes of contexts beside their backoff weights. A class so takes the
+room of its own grams, however many other classes there are.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ import numpy as np
 
 from staffline.llm.common import mix64
 
+#: Grams are looked up in slices of this many, which bounds the arrays in between.
+SLICE_GRAMS = 200_000
+
 
 def gram_hash(grams: np.ndarray) -> np.ndarray:
     """Hash each row of a matrix of symbols; rows of different lengths hash differently."""
@@ -22,70 +25,85 @@ def gram_hash(grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _matching(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_hashes(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hashes of the context and of the gram that end a row."""
+    width = grams.shape[1]
+    return [(gram_hash(grams[:, width - n:-1]), gram_hash(grams[:, width - n:])) for n in range(1, width + 1)]
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    return np.where(keys[at] == wanted, values[at], np.float32(missing))
 
 
 @dataclass
 class _Order:
+    """What a class knows of grams of one length."""
+
     grams: np.ndarray
     discounted: np.ndarray
     contexts: np.ndarray
     backoff: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> _Order:
+        once, twice = (counts == 1).sum(), (counts == 2).sum()
+        # A class of one short text has seen everything once; some of that must count.
+        discount = min(max(once, 1) / max(once + 2.0 * twice, 1.5), 0.9) if once + twice else 0.5
+        contexts, place = np.unique(gram_hash(grams[:, :-1]), return_inverse=True)
+        total, kinds = np.bincount(place, counts), np.bincount(place)
+        return cls(keys, (np.maximum(counts - discount, 0) / total[place]).astype(np.float32),
+                   contexts, (discount * kinds / total).astype(np.float32))
 
-class ClassModels:
-    """Kneser-Ney models of ``n_classes`` classes over grams of equal length.
+
+class NgramModel:
+    """Kneser-Ney model of one class over grams of equal length.
 
     The highest order uses counts; lower orders count the distinct symbols seen before a gram.
     Below single symbols lies a uniform distribution over ``n_symbols``.
     """
 
-    def __init__(self, grams: np.ndarray, classes: np.ndarray, counts: np.ndarray, n_classes: int, n_symbols: int):
-        self.order, self.n_classes, self.n_symbols = grams.shape[1], n_classes, n_symbols
-        self.orders: list[_Order] = []
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, n_symbols: int):
+        self.n_symbols, self.orders = n_symbols, []
         keys, first, place = np.unique(gram_hash(grams), return_index=True, return_inverse=True)
-        table = np.zeros((len(keys), n_classes))
-        np.add.at(table, (place, classes), counts)
-        grams = seen = grams[first]
+        grams, counts = grams[first], np.bincount(place, counts)
+        seen = grams
         while True:
-            self.orders.insert(0, self._discount(keys, grams, table))
+            self.orders.insert(0, _Order.of(keys, grams, counts))
             if grams.shape[1] == 1:
                 break
             lower = grams[:, 1:]
             keys, first, place = np.unique(gram_hash(lower), return_index=True, return_inverse=True)
-            continued = np.zeros((len(keys), n_classes))
-            np.add.at(continued, place, table > 0)
-            grams, table = lower[first], continued
+            grams, counts = lower[first], np.bincount(place)
         # Grams seen whole are the common case, so their final values are kept ready.
-        self.whole = self._interpolated(seen)
+        self.whole = self._interpolated(suffix_hashes(seen))
 
-    @staticmethod
-    def _discount(keys: np.ndarray, grams: np.ndarray, table: np.ndarray) -> _Order:
-        once, twice = (table == 1).sum(axis=0), (table == 2).sum(axis=0)
-        discount = np.where(once + twice > 0, np.maximum(once, 1) / np.maximum(once + 2.0 * twice, 1.5), 0.5)
-        contexts, place = np.unique(gram_hash(grams[:, :-1]), return_inverse=True)
-        total, kinds = np.zeros((2, len(contexts), table.shape[1]))
-        np.add.at(total, place, table)
-        np.add.at(kinds, place, table > 0)
-        backoff = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        discounted = np.maximum(table - discount, 0) / np.maximum(total[place], 1)
-        return _Order(keys, discounted.astype(np.float32), contexts, backoff.astype(np.float32))
+    def log_probability(self, hashes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Natural log probability of last symbols after the others, given their ``suffix_hashes``."""
+        out = _found(self.orders[-1].grams, self.whole, hashes[-1][1], 1.0)
+        unseen = np.flatnonzero(out > 0)  # no log probability is above 0
+        out[unseen] = self._interpolated([(context[unseen], gram[unseen]) for context, gram in hashes])
+        return out
+
+    def _interpolated(self, hashes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        p = np.full(len(hashes[0][0]), 1.0 / self.n_symbols, dtype=np.float32)
+        for order, (context, gram) in zip(self.orders, hashes):
+            p *= _found(order.contexts, order.backoff, context, 1.0)
+            p += _found(order.grams, order.discounted, gram, 0.0)
+        return np.log(np.minimum(p, np.float32(1)))
+
+
+class ClassModels:
+    """A model for each of ``n_classes`` classes, each of which has grams."""
+
+    def __init__(self, grams: np.ndarray, classes: np.ndarray, counts: np.ndarray, n_classes: int, n_symbols: int):
+        self.models = [NgramModel(grams[classes == c], counts[classes == c], n_symbols) for c in range(n_classes)]
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log probability of each gram's last symbol after the others, per class."""
-        at, seen = _matching(self.orders[-1].grams, gram_hash(grams))
-        out = self.whole[at]
-        out[~seen] = self._interpolated(grams[~seen])
+        """Natural log probability of each gram's last symbol after the others, one column per class."""
+        out = np.empty((len(grams), len(self.models)), np.float32)
+        for start in range(0, len(grams), SLICE_GRAMS):
+            hashes = suffix_hashes(grams[start:start + SLICE_GRAMS])
+            for c, model in enumerate(self.models):
+                out[start:start + SLICE_GRAMS, c] = model.log_probability(hashes)
         return out
-
-    def _interpolated(self, grams: np.ndarray) -> np.ndarray:
-        p = np.full((len(grams), self.n_classes), 1.0 / self.n_symbols, dtype=np.float32)
-        for length, order in enumerate(self.orders, 1):
-            suffix = grams[:, self.order - length:]
-            at, seen = _matching(order.contexts, gram_hash(suffix[:, :-1]))
-            p *= np.where(seen[:, None], order.backoff[at], np.float32(1))
-            at, seen = _matching(order.grams, gram_hash(suffix))
-            p += np.where(seen[:, None], order.discounted[at], np.float32(0))
-        return np.log(p)

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,14 @@ def test_mixing_meets_targets(spark):
     assert mixing.repeat_to_mix(frame).count() == sum(r.copies for r in rows)
 
 
+def test_one_long_document_does_not_push_a_source_off_its_target(spark):
+    texts = [invented(i, 5 + i % 20) for i in range(900)] + [invented(1, 4_000), invented(2, 3_000)]
+    rows = mixing.mix_sources(docs(spark, texts, sources=["abc"[i % 3] for i in range(902)])).collect()
+    for source in "abc":
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 40
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared = [invented(90 + k, 15 + k) for k in range(4)]
     texts = [" ".join([invented(i, i % 23), shared[i % 4], invented(i + 50, 9)]) for i in range(40)] + [None, "few words"]
@@ -166,6 +175,38 @@ def test_page_text_layout():
     assert html_text.page_text(None) == "" and html_text.page_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_page_text_of_drawings_veiled_parts_spans_and_numbers():
+    assert html_text.page_text("<p>a<svg><title>no</title><defs>no</defs><text>one</text><text>two</text></svg>b") == "a\none\ntwo\nb"
+    assert html_text.page_text("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>") == "yes"
+    assert html_text.page_text("<div hidden>no<b style='visibility: visible'>no</b></div><p hidden style='display: block'>yes") == "yes"
+    assert html_text.page_text("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>") == "a  b  c\n   d  e"
+    assert html_text.page_text(f"<ol start=5><li>x<li value=9>y<li>z</ol><table><td colspan={'9' * 5000}>w") == "5. x\n9. y\n10. z\n\nw"
+
+
+@pytest.mark.parametrize("piece, count", [("<b>x</i>", 100_000), ("<font>x", 100_000), ("<div>x", 50_000), ("<blockquote>x", 20_000), ("<table><td>x", 20_000)])
+def test_page_text_takes_time_in_proportion_to_unclosed_tags(piece, count):
+    start = time.process_time()
+    assert html_text.page_text(piece * count).count("x") == count
+    assert time.process_time() - start < 30  # comparing every tag with all open ones takes many minutes
+
+
+def test_pages_without_rows_and_with_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "x"), (1, None, "y"), (None, "", "z")], "page_id long, html string, text string")
+    assert sorted(r.text for r in html_text.extract_text(pages).collect()) == ["", "", "a"]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_languages_of_one_text_are_learned(spark):
+    texts = [invented(i, 30) for i in range(40)]
+    rare = ["ωψχ φθξ λσρ", "жщю бвг дзк", "אבג דהו זחט", "กขค งจฉ ชซฌ", "漢字 仮名 交文", "12 34"]
+    langs = ["xx"] * 40 + ["r0", "r1", "r2", "r3", "r4", "none"]
+    frame = docs(spark, texts + rare, langs).withColumnRenamed("doc_id", "id")
+    model = language.learn_languages(frame, calibration=0.9, max_chars=200)
+    assert model.languages == ["r0", "r1", "r2", "r3", "r4", "xx"]
+    got = {r.id: r.lang_pred for r in language.identify(frame, model, "id").collect()}
+    assert [got[i] for i in range(40, 46)] == ["r0", "r1", "r2", "r3", "r4", "und"] and got[0] == "xx"
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, mixing.mix_sources, mixing.repeat_to_mix, packing.pack,
     substring_dedup.drop_repeated_passages, jaccard_join.similar_documents, jaccard_join.drop_similar_documents, language.keep_known_languages,
