@@ -6,6 +6,11 @@ micro-batch appends its changed rows under its own epoch partition, and readers
 key, the row of the highest epoch. A batch replayed after a failure has the same epoch id and
 the same rows; it overwrites only its own partition, so the table stays the same.
 
+Now and then a batch also writes a summary: the newest row of every key up to its epoch. Readers start
+from the latest summary and skip all earlier epochs, so a read costs the table and a few batches however
+long the stream has run. Epochs and summaries older than the latest summary are no longer read; the table's
+owner may delete them.
+
 Reading picks the newest row with ``max_by`` per key, which aggregates partially inside each
 task, so a key updated in every batch costs one small partial result per task.
 """
@@ -20,6 +25,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 EPOCH = "_epoch"
+#: A folder that readers of the table's own partitions pass over.
+SUMMARIES = "_summaries"
 
 
 def append_changes(changed: DataFrame, path: str, epoch_id: int) -> None:
@@ -28,13 +35,35 @@ def append_changes(changed: DataFrame, path: str, epoch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key; an empty frame when nothing has been written yet."""
-    stored = StructType([*schema.fields, StructField(EPOCH, LongType())])
+def summarise(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], epoch_id: int) -> None:
+    """Write the newest row of every key up to ``epoch_id`` for readers to start from."""
+    append_changes(read_latest(spark, path, schema, keys, epoch_id), f"{path}/{SUMMARIES}", epoch_id)
+
+
+def keep_latest(changed: DataFrame, path: str, keys: Sequence[str], epoch_id: int, summary_every: int = 50) -> None:
+    """Append a micro-batch, and after every ``summary_every`` epochs a summary."""
+    append_changes(changed, path, epoch_id)
+    if epoch_id and epoch_id % summary_every == 0:
+        summarise(changed.sparkSession, path, changed.schema, keys, epoch_id)
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
-        log = spark.read.schema(stored).parquet(path)
+        return spark.read.schema(StructType([*schema.fields, StructField(EPOCH, LongType())])).parquet(path)
     except AnalysisException:
+        return None
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """The newest row of every key, on request as of epoch ``upto``; an empty frame when nothing has been written yet."""
+    log, summaries = _stored(spark, path, schema), _stored(spark, f"{path}/{SUMMARIES}", schema)
+    if log is None:
         return spark.createDataFrame([], schema)
+    known = F.lit(True) if upto is None else F.col(EPOCH) <= upto
+    log = log.filter(known)
+    start = None if summaries is None else summaries.filter(known).agg(F.max(EPOCH)).first()[0]
+    if start is not None:
+        log = log.filter(F.col(EPOCH) > start).unionByName(summaries.filter(F.col(EPOCH) == start))
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
     return newest.select(*[F.col(k) for k in keys], *[F.col("_row").getField(v).alias(v) for v in values]).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffline.functions.dates import year_floor
-from staffline.sinks.changelog import append_changes, read_latest
+from staffline.sinks.changelog import keep_latest, read_latest
 
 PAIR = ("requisition_id", "applicant_id")
 #: Stage event types and the column each fills.
@@ -57,7 +57,7 @@ def stream_funnel(applications: DataFrame, events: DataFrame, scores: DataFrame,
     """
     table = funnel(funnel_rows(applications, events, scores, from_year))
     writer = table.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch: append_changes(batch, table_path, epoch))
+        lambda batch, epoch: keep_latest(batch, table_path, PAIR, epoch))
     if not until_idle:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()

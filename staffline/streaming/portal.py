@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffline.sinks.changelog import append_changes, read_latest
+from staffline.sinks.changelog import keep_latest, read_latest
 
 STAGE_KEY = ("requisition_id", "applicant_id", "stage")
 HOUR_KEY = ("hour", "event_kind")
@@ -22,7 +22,7 @@ HOUR_KEY = ("hour", "event_kind")
 
 def _run(agg: DataFrame, keys, table_path: str, checkpoint: str, until_idle: bool):
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_changes(batch, table_path, epoch_id)
+        keep_latest(batch, table_path, keys, epoch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if until_idle:

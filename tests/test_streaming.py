@@ -102,6 +102,27 @@ def test_changelog_replay_and_restart(spark, scratch):
     assert got == [(2, 9), (3, 10)]
 
 
+def test_changelog_reads_start_from_the_latest_summary(spark, scratch):
+    from staffline.sinks.changelog import keep_latest, read_latest
+
+    def latest(upto=None):
+        return sorted(map(tuple, read_latest(spark, path, spark.createDataFrame([], schema).schema, ["k"], upto).collect()))
+
+    schema, path = "k bigint, v string", f"{scratch}/log"
+    for epoch in range(6):
+        keep_latest(spark.createDataFrame([(epoch % 4, f"v{epoch}"), (9, None)], schema), path, ["k"], epoch, summary_every=2)
+    assert latest() == [(0, "v4"), (1, "v5"), (2, "v2"), (3, "v3"), (9, None)]
+    assert latest(upto=3) == [(0, "v0"), (1, "v1"), (2, "v2"), (3, "v3"), (9, None)]
+    files = read_latest(spark, path, spark.createDataFrame([], schema).schema, ["k"])
+    assert files.count() == 5 and sorted(os.listdir(f"{path}/_summaries"))[-2:] == ["_epoch=2", "_epoch=4"]
+    # Epochs up to the latest summary are not read any more: the table stays whole with their files unreadable.
+    for epoch in range(4):
+        for name in os.listdir(f"{path}/_epoch={epoch}"):
+            with open(f"{path}/_epoch={epoch}/{name}", "w") as f:
+                f.write("spoilt")
+    assert latest() == [(0, "v4"), (1, "v5"), (2, "v2"), (3, "v3"), (9, None)]
+
+
 def test_ingest_with_bounded_dedupe(spark, scratch):
     folder, table, ckpt = f"{scratch}/drop", f"{scratch}/entries", f"{scratch}/ckpt"
     os.makedirs(folder)
