@@ -8,9 +8,10 @@ calibration texts of its length did is rejected: it is in none of the languages
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -28,16 +29,34 @@ UNKNOWN = "und"
 SLICE_CHARS, KNOWN_WORDS = 2_000_000, 300_000
 
 
+@cache
+def _letter_table() -> np.ndarray:
+    """For every code point, whether ``LETTERS`` takes it."""
+    table = np.zeros(0x110000, dtype=bool)
+    for run in LETTERS.finditer("".join(map(chr, range(len(table))))):
+        table[run.start():run.end()] = True
+    return table
+
+
 def letter_grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams that predict each letter and the end of every word, and the word each belongs to."""
-    joined = "".join(START * (order - 1) + w + END for w in words)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    if len(codes) < order:
+    """The grams that predict each letter and the end of every run of letters, and the word each belongs to.
+
+    Runs are cut from all words at once, so that no word or run becomes an object of its own.
+    """
+    codes = np.frombuffer("\n".join(words).lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    letter = _letter_table()[codes]
+    edges = np.flatnonzero(np.diff(letter, prepend=False, append=False))
+    start, length = edges[::2], edges[1::2] - edges[::2]
+    if not len(start):
         return np.zeros((0, order), np.uint32), np.zeros(0, np.int64)
-    grams = np.lib.stride_tricks.sliding_window_view(codes, order)
-    word = np.concatenate([[0], np.cumsum(codes == ord(END))[:-1]])[order - 1:]
-    real = grams[:, -1] != ord(START)
-    return grams[real], word[real]
+    # Every run gets its start marks before it and one end mark behind it.
+    symbols = np.full(length.sum() + order * len(start), ord(START), np.uint32)
+    run = np.repeat(np.arange(len(start)), length)
+    symbols[np.arange(len(run)) + order * run + order - 1] = codes[letter]
+    symbols[np.cumsum(length + order) - 1] = ord(END)
+    grams = np.lib.stride_tricks.sliding_window_view(symbols, order)
+    word = np.cumsum(codes == ord("\n"))[start]
+    return grams[grams[:, -1] != ord(START)], np.repeat(word, length + 1)
 
 
 class LanguageModel:
@@ -52,15 +71,13 @@ class LanguageModel:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Per word: bits needed in each language, then the number of symbols."""
-        pieces = [LETTERS.findall(w.lower()) for w in words]
-        grams, piece = letter_grams(list(chain.from_iterable(pieces)), self.order)
-        word = np.repeat(np.arange(len(words)), [len(p) for p in pieces])[piece]
+        grams, word = letter_grams(words, self.order)
         bits = -self.models.log_probability(grams) / np.log(2)
         return np.column_stack([np.bincount(word, b, len(words)) for b in (*bits.T, np.ones(len(word)))])
 
     def score(self, texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         """Per text: language, score, bits per letter, letters (0 when it has none)."""
-        index: dict[str, int] = {}
+        index = defaultdict(count().__next__)  # numbers words as they come
         table = np.zeros((0, len(self.languages) + 1))
         for batch in texts:
             sums = []
@@ -68,12 +85,12 @@ class LanguageModel:
                 split = [t.split() for t in part]
                 flat = list(chain.from_iterable(split))
                 if len(index) > KNOWN_WORDS:
-                    index, table = {}, table[:0]
-                new = list({w for w in flat if w not in index})
-                if new:
-                    index.update(zip(new, range(len(index), len(index) + len(new))))
-                    table = np.concatenate([table, self.score_words(new)])
-                rows = table[np.fromiter(map(index.__getitem__, flat), np.int64, len(flat))]
+                    index, table = defaultdict(count().__next__), table[:0]
+                known = len(index)
+                places = np.fromiter(map(index.__getitem__, flat), np.int64, len(flat))
+                if len(index) > known:
+                    table = np.concatenate([table, self.score_words(list(islice(index, known, None)))])
+                rows = table[places]
                 ends = np.cumsum([0] + [len(s) for s in split])
                 running = np.concatenate([np.zeros((1, table.shape[1])), np.cumsum(rows, axis=0)])
                 sums.append(running[ends[1:]] - running[ends[:-1]])
