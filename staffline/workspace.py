@@ -11,6 +11,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,12 +62,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Folders written by ``spooled`` in the innermost open block of ``intermediate_files``.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def intermediate_files(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate files that jobs write inside the block once it ends, also after an error.
+
+    Results are computed late and may still read those files, so write or collect them inside the block.
+    Catalog databases stay: they hold the tables that jobs publish.
+    """
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spooled(df: DataFrame, job: str) -> DataFrame:
     """Write a frame once to the shared folder and read it back.
 
     Cuts lineage like ``cut_lineage`` but computes the frame a single time (a checkpoint computes it
-    twice unless it is cached), and the files outlive any executor.
+    twice unless it is cached), and the files outlive any executor. They stay until removed, which
+    ``intermediate_files`` does for a whole job.
     """
     path = run_folder(df.sparkSession, job)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

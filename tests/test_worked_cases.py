@@ -2,7 +2,17 @@
 
 import datetime as dt
 
+from staffline.plans.billing import entry_revisions, member_weekly_hours
 from staffline.plans.outcomes import hire_payroll_reconciliation, retention_by_screening, screening_score_validity, stage_transitions
+from staffline.plans.recruiting import (
+    ai_screening_coverage,
+    current_stage_per_pair,
+    funnel_stage_counts,
+    recruiter_weekly_activity,
+    requisition_fill_status,
+    source_effectiveness,
+    time_to_hire,
+)
 from staffline.plans.workforce import headcount_trend, roster_week_changes, worker_history_scd2
 
 EVENTS = "event_id long, event_kind string, requisition_id long, applicant_id long, recruiter_id long, type_id int, created_at timestamp_ntz"
@@ -86,3 +96,58 @@ def test_headcount_trend_has_weeks_without_active_workers(spark):
         "snapshot_date date, associate_id string, position_status string, file_number string, client_code string, hire_date date"
     ).selectExpr("*", "cast(null as date) rehire_date", "'000100' home_department_code", "'Yard' home_department_description")
     assert rows(headcount_trend(history)) == {("000100", WEEKS[0], 2, None), ("000100", WEEKS[1], 0, -2), ("000100", WEEKS[2], 1, 1)}
+
+
+def applications(spark, found: list[tuple]):
+    return spark.createDataFrame(found, "requisition_id long, applicant_id long, created_at timestamp_ntz, applicant_source_id long")
+
+
+def test_hiring_time_runs_from_the_first_application_to_a_real_hire(spark):
+    applied = applications(spark, [(1, 1, day(2), 1), (1, 1, day(0), 1), (1, 2, day(0), None)])
+    events = spark.createDataFrame(
+        [(1, "offer_response", 1, 1, None, 1, day(10)), (2, "offer_response", 1, 2, None, 3, day(4))], EVENTS)
+    assert rows(time_to_hire(applied, events)) == {(1, 2, 1, 10.0)}
+    channels = spark.createDataFrame([(1, "Job board")], "source_id long, name string")
+    assert rows(source_effectiveness(applied, channels, events)) == {(1, "Job board", 2, 1, 1), (None, None, 1, 1, 0)}
+
+
+def test_only_unfilled_requisitions_are_overdue(spark):
+    due = day(0).date()
+    requisitions = spark.createDataFrame([(1, due), (2, due), (3, None)], "requisition_id long, fill_by date")
+    events = spark.createDataFrame([(1, "offer_response", 2, 1, None, 8, day(3))], EVENTS)
+    assert rows(requisition_fill_status(requisitions, events, day(10).date())) == {(1, due, 0, 10), (2, due, 1, None), (3, None, 0, None)}
+
+
+def test_funnel_counts_applied_pairs_once_a_stage(spark):
+    applied = applications(spark, [(1, 1, day(0), 1), (1, 2, day(0), 1)])
+    requisitions = spark.createDataFrame([(1, 7, True)], "requisition_id long, firm_id long, use_ai_screen boolean")
+    events = spark.createDataFrame([
+        (1, "stage", 1, 1, None, 2, day(1)), (2, "stage", 1, 1, None, 2, day(2)), (3, "stage", 1, 2, None, 2, day(1)),
+        (4, "stage", 1, 1, None, 5, day(2)), (5, "stage", 1, 9, None, 2, day(1))], EVENTS)
+    assert rows(funnel_stage_counts(applied, requisitions, events)) == {(7, "2024-03", 0, 2), (7, "2024-03", 2, 2), (7, "2024-03", 5, 1)}
+    # Two stages at the same time: the higher one is current.
+    assert (1, 1, 5, day(2), 3) in rows(current_stage_per_pair(events))
+    scores = spark.createDataFrame([(1, 1, "chat"), (1, 1, "chat")], "requisition_id long, applicant_id long, score_kind string")
+    assert rows(ai_screening_coverage(applied, requisitions, scores)) == {(7, "2024-03", "MINNIE", 2, 1, 0)}
+
+
+def test_recruiter_weeks_start_on_monday_and_count_copies_once(spark):
+    events = spark.createDataFrame([
+        (1, "view", 1, 1, 5, None, day(0)), (1, "view", 1, 1, 5, None, day(0)), (2, "stage", 1, 2, 5, 2, day(2)),
+        (3, "view", 1, 1, 5, None, day(3)), (4, "view", 1, 1, None, None, day(3))], EVENTS)
+    recruiters = spark.createDataFrame([(6,)], "recruiter_id long")
+    assert rows(recruiter_weekly_activity(events, recruiters)) == {
+        (5, dt.date(2024, 2, 26), 1, 1, 0, 2, False), (5, dt.date(2024, 3, 4), 1, 0, 0, 1, False)}
+
+
+def test_repeated_entries_and_weekly_hours(spark):
+    entries = spark.createDataFrame([
+        ("e1", "a.csv", "01:30:00", "m1", "09/29/2025, 1:23:21 PM EDT", "BILLABLE - NORTH"),
+        ("e1", "b.csv", "01:30:00", "m1", "09/29/2025, 1:23:21 PM EDT", "BILLABLE - NORTH"),
+        ("e2", "a.csv", "00:30:00", "m1", "10/05/2025, 1:23:21 PM EDT", "INTERNAL"),
+        ("e2", "b.csv", None, "m1", "09/28/2025, 1:23:21 PM EDT", None),
+        ("e3", "b.csv", "02:00:00", "m2", "09/28/2025, 1:23:21 PM EDT", None)],
+        "time_entry_id string, export_file string, time_tracked_text string, username string, start_text string, category string")
+    assert rows(entry_revisions(entries)) == {("e1", 2, 2, "a.csv", "b.csv", False), ("e2", 2, 2, "a.csv", "b.csv", True)}
+    assert rows(member_weekly_hours(entries, {"BILLABLE - NORTH": "North"})) == {
+        ("m1", dt.date(2025, 9, 29), 3.0, 0.5), ("m1", dt.date(2025, 9, 22), 0.0, 0.0), ("m2", dt.date(2025, 9, 22), 0.0, 2.0)}
