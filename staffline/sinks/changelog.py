@@ -18,8 +18,9 @@ task, so a key updated in every batch costs one small partial result per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -54,8 +55,17 @@ def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | N
         return None
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """The newest row of every key, on request as of epoch ``upto``; an empty frame when nothing has been written yet."""
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on ``keys``; NULL equals NULL, as when grouping."""
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], upto: int | None = None,
+                among: DataFrame | None = None) -> DataFrame:
+    """The newest row of every key, on request as of epoch ``upto``; an empty frame when nothing has been written yet.
+
+    With ``among`` only keys that occur in that frame are looked up, and the rest of the table is not grouped.
+    """
     log, summaries = _stored(spark, path, schema), _stored(spark, f"{path}/{SUMMARIES}", schema)
     if log is None:
         return spark.createDataFrame([], schema)
@@ -64,6 +74,8 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequen
     start = None if summaries is None else summaries.filter(known).agg(F.max(EPOCH)).first()[0]
     if start is not None:
         log = log.filter(F.col(EPOCH) > start).unionByName(summaries.filter(F.col(EPOCH) == start))
+    if among is not None:
+        log = log.join(among, same_keys(log, among, keys), "left_semi")
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
     return newest.select(*[F.col(k) for k in keys], *[F.col("_row").getField(v).alias(v) for v in values]).select(

@@ -1,120 +1,102 @@
 """Booking corrections of time entries that were already billed.
 
-A later export may hold an entry again with another duration or client. The stream keeps each entry's
-latest version as state (``transformWithState``) and passes on every version with what it changes against
-the one before. Two tables come out: the bookings, whose changes add up to an entry's latest amount, and
-the latest version of every entry. Timers drop the state of entries too old to be corrected, if asked to.
+A later export may hold an entry again with another duration or client. The stream keeps a table with each
+entry's latest version. Every micro-batch looks its entries up there, compares their versions in export order,
+each with the one before, and books what changed. Two tables come out: the bookings, whose changes add up to an
+entry's latest amount, and the latest versions. On request, entries too old to be corrected are closed.
+
+All of this is joins and windows over whole batches: state kept entry by entry costs a call for each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from staffline.functions.billing import category_to_client, client_rate, duration_to_hours, entry_amount
 from staffline.plans.billing import PRICED_SQL
-from staffline.sinks.changelog import append_changes, read_latest
+from staffline.sinks.changelog import append_changes, keep_latest, read_latest, same_keys
 
 VERSION = "export_file string, Client string, Billable_Hours double, Amount decimal(18,2)"
 BOOKED = f"time_entry_id string, {VERSION}, previous_client string, previous_amount decimal(18,2), change decimal(18,2)"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+LATEST = f"time_entry_id string, {VERSION}, started timestamp"
+#: The newest start of work in every micro-batch, from which closed entries are told.
+STARTS = "batch long, started timestamp"
+ENTRY = ["time_entry_id"]
+
 
+def _table(spark: SparkSession, folder: str, name: str, schema: str, keys: list[str], **options) -> DataFrame:
+    return read_latest(spark, f"{folder}/{name}", spark.createDataFrame([], schema).schema, keys, **options)
 
-class VersionTracker(StatefulProcessor):
-    """Compares an entry's versions, in export order, each with the one before it.
+
+def compare_versions(versions: DataFrame, known: DataFrame) -> DataFrame:
+    """Every new version with the one before it (``before``), which may be the latest ``known`` of its entry.
 
     A version from the same export as the latest known, or from an earlier one, is a replay and is skipped.
-    With ``expires``, an entry's state goes once the watermark passes the time its work started.
     """
-
-    def __init__(self, expires: bool = False):
-        self.expires = expires
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.latest = handle.getValueState("latest", VERSION)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        versions = pd.concat(list(rows)).sort_values("export_file")
-        last = self.latest.get() if self.latest.exists() else None
-        out = []
-        for v in versions.itertuples(index=False):
-            now = (v.export_file, v.Client, float(v.Billable_Hours), v.Amount)
-            if last is not None and now[0] <= last[0]:
-                continue
-            booked = last is None or now[1:3] != tuple(last[1:3])
-            before = (None, None) if last is None else (last[1], last[3])
-            out.append((key[0], *now, *before, v.Amount - (before[1] or Decimal(0)), booked))
-            last = now
-        if out:
-            self.latest.update(last)
-            if self.expires:
-                self.handle.registerTimer(int(versions["started"].max().timestamp() * 1000))
-        yield pd.DataFrame(out, columns=["time_entry_id", "export_file", "Client", "Billable_Hours", "Amount", "previous_client",
-                                         "previous_amount", "change", "booked"], dtype=object)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.latest.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
+    fields = ("export_file", "Client", "Billable_Hours", "Amount")
+    once = versions.dropDuplicates(["time_entry_id", "export_file"])
+    last = known.select("time_entry_id", F.struct(*fields).alias("last"))
+    new = once.join(last, same_keys(once, last, ENTRY), "left").drop(last["time_entry_id"]).filter(
+        F.col("last").isNull() | (F.col("export_file") > F.col("last.export_file")))
+    one_before = F.lag(F.struct(*fields)).over(Window.partitionBy("time_entry_id").orderBy("export_file"))
+    return new.withColumn("before", F.coalesce(one_before, "last")).drop("last")
 
 
 def stream_corrections(entries: DataFrame, folder: str, checkpoint: str, keep_days: int | None = None,
                        until_idle: bool = True) -> DataFrame | StreamingQuery:
     """Book every first or changed version of a stream of export rows, in export order, under ``folder``.
 
-    A restart from ``checkpoint`` books nothing twice: a repeated micro-batch overwrites its own rows. State
-    grows with the entries unless ``keep_days`` bounds it: work that started so many days before the newest is
-    closed, its state goes and later exports of it are ignored.
+    A restart from ``checkpoint`` books nothing twice: a repeated micro-batch overwrites its own rows and
+    compares with what was known before it. Any entry may be corrected at any time unless ``keep_days`` bounds it:
+    work that started so many days before the newest is closed, and later exports of it are ignored. As with a
+    watermark, the newest start counts from the next batch but one.
     With ``until_idle`` the bookings are returned once all files present are read, else the running query.
     """
-    spark = entries.sparkSession
     client = category_to_client("category")
     hours = duration_to_hours("time_tracked_text")
     priced = entries.select("time_entry_id", "export_file", client.alias("Client"), hours.alias("Billable_Hours"),
                             F.coalesce(entry_amount(hours, client_rate(client)), F.lit(0)).cast("decimal(18,2)").alias("Amount"),
                             F.timestamp_millis(F.col("start").try_cast("bigint")).alias("started"))
-    if keep_days is not None:
-        priced = priced.withWatermark("started", f"{keep_days} days")
-    versions = priced.groupBy("time_entry_id").transformWithStateInPandas(
-        VersionTracker(keep_days is not None), f"{BOOKED}, booked boolean", "Append", "None" if keep_days is None else "EventTime")
 
     def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
-        append_changes(batch.filter("booked").drop("booked"), f"{folder}/bookings", epoch)
-        latest = batch.groupBy("time_entry_id").agg(F.max_by(F.struct("export_file", "Client", "Billable_Hours", "Amount"), "export_file").alias("v"))
-        append_changes(latest.select("time_entry_id", "v.*"), f"{folder}/latest", epoch)
+        known, versions = _table(spark, folder, "latest", LATEST, ENTRY, upto=epoch - 1, among=batch), batch
+        if keep_days is not None:
+            newest = _table(spark, folder, "starts", STARTS, ["batch"], upto=epoch - 2).agg(F.max("started")).first()[0]
+            append_changes(batch.agg(F.lit(epoch).cast("long").alias("batch"), F.max("started").alias("started")), f"{folder}/starts", epoch)
+            if newest is not None:
+                is_open = F.col("started").isNull() | (F.col("started") >= F.lit(newest) - F.make_dt_interval(F.lit(keep_days)))
+                known, versions = known.filter(is_open), versions.filter(is_open)
+        compared = compare_versions(versions, known).persist()
+        changed = F.col("before").isNull() | ~F.col("Client").eqNullSafe(F.col("before.Client")) | (
+            F.col("Billable_Hours") != F.col("before.Billable_Hours"))
+        append_changes(compared.filter(changed).select(
+            "time_entry_id", "export_file", "Client", "Billable_Hours", "Amount", F.col("before.Client").alias("previous_client"),
+            F.col("before.Amount").alias("previous_amount"),
+            (F.col("Amount") - F.coalesce("before.Amount", F.lit(0))).cast("decimal(18,2)").alias("change")), f"{folder}/bookings", epoch)
+        latest = compared.groupBy("time_entry_id").agg(F.max(F.struct("export_file", "Client", "Billable_Hours", "Amount", "started")).alias("v"))
+        keep_latest(latest.select("time_entry_id", "v.*"), f"{folder}/latest", ENTRY, epoch)
+        compared.unpersist()
         batch.unpersist()
 
-    writer = versions.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    provider = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, ROCKSDB)  # the only store that keeps this kind of state; fixed when a query starts
-    try:
-        query = writer.trigger(availableNow=True).start() if until_idle else writer.start()
-    finally:
-        spark.conf.set(_PROVIDER, provider)
+    writer = priced.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if not until_idle:
-        return query
-    query.awaitTermination()
-    return read_bookings(spark, folder)
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_bookings(entries.sparkSession, folder)
 
 
 def read_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """All bookings: one row per entry and export that changed it."""
-    return read_latest(spark, f"{folder}/bookings", spark.createDataFrame([], BOOKED).schema, ["time_entry_id", "export_file"])
+    return _table(spark, folder, "bookings", BOOKED, ["time_entry_id", "export_file"])
 
 
 def read_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every entry."""
-    return read_latest(spark, f"{folder}/latest", spark.createDataFrame([], f"time_entry_id string, {VERSION}").schema, ["time_entry_id"])
+    return _table(spark, folder, "latest", LATEST, ENTRY).drop("started")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

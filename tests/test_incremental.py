@@ -135,6 +135,18 @@ def test_corrections_book_differences_once(spark, scratch):
     assert booked == {"1.csv": None, "2.csv": "NORTH", "3.csv": "NORTH", "4.csv": None}  # the old state is gone
 
 
+def test_corrections_compare_a_batch_without_a_call_per_entry(spark):
+    known = spark.createDataFrame([("x", "2", "NORTH", 1.0, Decimal("175.00"))], f"time_entry_id string, {corrections.VERSION}")
+    versions = spark.createDataFrame([(i, f, "PINE", float(h), Decimal(h)) for i, f, h in (
+        ("x", "1", 9), ("x", "2", 9), ("x", "4", 4), ("x", "3", 3), ("x", "3", 3), (None, "1", 1), (None, "2", 2))], known.schema)
+    compared = corrections.compare_versions(versions, known)
+    assert {(r.time_entry_id, r.export_file, r.before and r.before.export_file) for r in compared.collect()} == {
+        ("x", "3", "2"), ("x", "4", "3"), (None, "1", None), (None, "2", "1")}
+    assert compared.count() == 4
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Pandas", "NestedLoop", "Cartesian"))
+
+
 def test_funnel_takes_rows_in_any_order(spark, scratch):
     at = [dt.datetime(2024, 3, n) for n in range(1, 9)]
     schemas = {"applications": "requisition_id long, applicant_id long, created_at timestamp_ntz",
