@@ -3,12 +3,13 @@
 Each new export file is cleaned once and appended to the cleaned-entries table. An entry id
 seen in an earlier export is dropped, even when the repeat was edited: corrections go
 through the monthly billing run instead. The stream's checkpoint records which files were
-read and which ids were seen, so a restart reads no file twice and appends nothing twice.
-By default the set of seen ids is streaming state that grows with the number of entries; on a
-cluster use the RocksDB state store provider for it. ``dedupe_within`` bounds it instead: an id
-is remembered until the watermark on entry start times passes the entry's start plus that
-interval. A repeat arriving later is appended again, so the interval must exceed the span over
-which exports can repeat an entry; that is why the bound is opt-in.
+read, so a restart reads no file twice; a repeated micro-batch overwrites its own rows, so it
+appends nothing twice. By default the table itself tells which ids were seen: each micro-batch
+looks its ids up there, and may hold any number of exports. ``dedupe_within`` keeps ids as
+streaming state instead: an id is remembered until the watermark on entry start times passes the
+entry's start plus that interval. A repeat arriving later is appended again, so the interval must
+exceed the span over which exports can repeat an entry; that is why the bound is opt-in. A table
+is written in one of these two ways throughout.
 """
 
 from __future__ import annotations
@@ -17,6 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.plans.billing import ENTRIES_SQL, ENTRY_COLUMNS, clean_time_entries
+from staffline.sinks.changelog import append_changes, read_latest, same_keys
+
+ENTRY = ["time_entry_id"]
+
+
+def append_new_entries(cleaned: DataFrame, table_path: str, epoch: int) -> None:
+    """Append the entries that no earlier micro-batch held, each from its first export by name."""
+    cleaned.persist()
+    others = [c for c in cleaned.columns if c not in ENTRY]
+    first = cleaned.groupBy(*ENTRY).agg(F.min_by(F.struct(*others), "export_file").alias("row")).select(*ENTRY, "row.*")
+    seen = read_latest(cleaned.sparkSession, table_path, cleaned.select(*ENTRY, "export_file").schema, ENTRY, epoch - 1, among=cleaned)
+    append_changes(first.join(seen, same_keys(first, seen, ENTRY), "left_anti"), table_path, epoch)
+    cleaned.unpersist()
 
 
 def ingest_exports(
@@ -26,22 +40,23 @@ def ingest_exports(
 
     With ``until_idle`` the query processes every file available now and stops, returning
     the table; otherwise the running query keeps polling and ``None`` is returned.
-    ``dedupe_within`` (an interval such as ``"90 days"``) bounds the seen-id state by a
+    ``dedupe_within`` (an interval such as ``"90 days"``) bounds the seen ids by a
     watermark on the entry's start time (epoch milliseconds in ``start``).
     """
     if dedupe_within is None:
         cleaned = clean_time_entries(stream, keep=("time_entry_id", "export_file"))
-        deduped = cleaned.dropDuplicates(["time_entry_id"])
+        writer = cleaned.writeStream.foreachBatch(lambda batch, epoch: append_new_entries(batch, table_path, epoch))
     else:
         started = stream.withColumn("_started", F.timestamp_millis(F.col("start").try_cast("bigint")))
         cleaned = clean_time_entries(started, keep=("time_entry_id", "export_file", "_started"))
         deduped = cleaned.withWatermark("_started", dedupe_within).dropDuplicatesWithinWatermark(
             ["time_entry_id"]).drop("_started")
-    writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        writer = deduped.writeStream.format("parquet").outputMode("append").option("path", table_path)
+    writer = writer.option("checkpointLocation", checkpoint)
     if until_idle:
-        writer.trigger(availableNow=True).start(table_path).awaitTermination()
+        writer.trigger(availableNow=True).start().awaitTermination()
         return read_cleaned_entries(stream.sparkSession, table_path)
-    writer.start(table_path)
+    writer.start()
     return None
 
 

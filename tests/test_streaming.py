@@ -6,6 +6,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from staffline.streaming import exports, portal
 from staffline.streaming.sources import file_stream
@@ -49,6 +50,22 @@ def test_ingest_first_export_wins_and_restart_reads_nothing_twice(spark, scratch
     assert sorted(r.time_entry_id for r in out.collect()) == ["1", "2", "3", "4"]
 
 
+def test_ingest_takes_many_exports_at_once(spark, scratch):
+    folder, table, ckpt = f"{scratch}/drop", f"{scratch}/entries", f"{scratch}/ckpt"
+    os.makedirs(folder)
+    for n in range(12):  # the newest export is dropped first
+        drop(spark, [export_row("1", f"{n:02}.csv", f"{n}:00"), export_row(str(n + 2), f"{n:02}.csv")], EXPORT_SCHEMA, folder, str(n), 12 - n)
+    out = exports.ingest_exports(file_stream(spark, folder, EXPORT_SCHEMA, files_per_batch=20), table, ckpt)
+    got = {r.time_entry_id: (r.export_file, r.Billable_Hours) for r in out.collect()}
+    assert got == {"1": ("00.csv", 0.0)} | {str(n + 2): (f"{n:02}.csv", 1.0) for n in range(12)} and out.count() == 13
+    # A repeated micro-batch leaves the table as it is, and later ones add no entry again.
+    batch = out.withColumn("export_file", F.lit("99.csv"))
+    exports.append_new_entries(batch.limit(5).localCheckpoint(), table, 1)
+    exports.append_new_entries(batch.withColumn("time_entry_id", F.lit(None).cast("string")).localCheckpoint(), table, 2)
+    exports.append_new_entries(batch.withColumn("time_entry_id", F.lit(None).cast("string")).localCheckpoint(), table, 3)
+    assert exports.read_cleaned_entries(spark, table).count() == 14
+
+
 def events(rows):
     t = dt.datetime(2024, 3, 1, 10, 0)
     return [(eid, kind, 1, app, 7, typ, t + dt.timedelta(hours=h), t + dt.timedelta(hours=h + lag))
