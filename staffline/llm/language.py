@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm.common import fold, uniform
-from staffline.llm.ngram_models import ClassModels
+from staffline.llm.ngram_models import ClassModels, count_grams
 from staffline.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -27,6 +27,8 @@ START, END = "\x02", "\x03"
 UNKNOWN = "und"
 #: Texts are scored a slice at a time, and known words are forgotten beyond this many, to bound memory.
 SLICE_CHARS, KNOWN_WORDS = 2_000_000, 300_000
+#: Words whose grams are counted at once when learning.
+SLICE_WORDS = 50_000
 
 
 @cache
@@ -63,10 +65,14 @@ class LanguageModel:
     """Character models of the learned languages and the bits per letter above which texts are rejected."""
 
     def __init__(self, languages: list[str], words: pd.DataFrame, order: int):
-        grams, word = letter_grams(list(words["word"]), order)
         classes = words["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
         self.languages, self.order = languages, order
-        self.models = ClassModels(grams, classes[word], words["n"].to_numpy()[word], len(languages), 0x110000)
+        # Words hold many more grams than distinct ones, so they are counted a slice at a time.
+        parts = []
+        for top in range(0, len(words), SLICE_WORDS):
+            grams, word = letter_grams(list(words["word"].iloc[top:top + SLICE_WORDS]), order)
+            parts.append(count_grams(grams, classes[top + word], words["n"].to_numpy()[top + word], len(languages)))
+        self.models = ClassModels(*map(np.concatenate, zip(*parts)), len(languages), 0x110000)
         self.limits: dict[int, float] = {}
 
     def score_words(self, words: list[str]) -> np.ndarray:

@@ -22,6 +22,14 @@ def gram_hash(grams: np.ndarray) -> np.ndarray:
     return out
 
 
+def count_grams(grams: np.ndarray, classes: np.ndarray, counts: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams of each class with their counts, in the form that ``ClassModels`` takes."""
+    keys, first, place = np.unique(gram_hash(grams), return_index=True, return_inverse=True)
+    total = np.bincount(place * n_classes + classes, counts, len(keys) * n_classes)
+    held = np.flatnonzero(total)
+    return grams[first[held // n_classes]], held % n_classes, total[held]
+
+
 def _matching(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted

@@ -4,11 +4,14 @@ import hashlib
 import itertools
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from staffline.llm import embedding_dedup, exact_dedup, html_text, jaccard_join, language, mixing, packing, pitman_yor, substring_dedup, toxicity
+from staffline.llm.ngram_models import ClassModels
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, n long"
 
@@ -196,6 +199,27 @@ def test_pages_without_rows_and_with_clashing_columns(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_learning_languages_takes_little_memory():
+    """Memory follows the distinct letter grams, not all the words they are counted in."""
+    rng = np.random.default_rng(3)
+    # Words made up for the test, from syllables that repeat.
+    syllables = np.array([a + b for a in "bdklmnrst" for b in "aeiou"])
+    made_up = sorted({"".join(w) for w in syllables[rng.integers(0, 12, (300_000, 6))]})
+    words = pd.DataFrame({"lang": ["aa", "bb"] * (len(made_up) // 2), "word": made_up[:len(made_up) // 2 * 2], "n": 1})
+    tracemalloc.start()
+    try:
+        model = language.LanguageModel(["aa", "bb"], words, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150e6
+    # The same model from all grams at once.
+    every, word = language.letter_grams(list(words["word"]), 5)
+    whole = ClassModels(every, (words["lang"] == "bb").to_numpy().astype(int)[word], words["n"].to_numpy()[word], 2, 0x110000)
+    grams = language.letter_grams(made_up[:2000], 5)[0]
+    assert np.array_equal(model.models.log_probability(grams), whole.log_probability(grams))
+
+
 def test_languages_of_one_text_are_learned(spark):
     texts = [invented(i, 30) for i in range(40)]
     rare = ["ωψχ φθξ λσρ", "жщю бвг дзк", "אבג דהו זחט", "กขค งจฉ ชซฌ", "漢字 仮名 交文", "12 34"]
