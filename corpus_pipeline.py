@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffline.llm.common import small_batches
 from staffline.llm.exact_dedup import drop_exact_duplicates
 from staffline.llm.jaccard_join import drop_similar_documents
 from staffline.llm.language import keep_known_languages
@@ -16,9 +17,13 @@ from staffline.llm.packing import pack
 from staffline.sources.tables import read_table
 from staffline.workspace import spooled
 
+#: Rows handed to Python at once. They carry whole documents, or the shingles of two, so a batch is kept to a few megabytes.
+BATCH_ROWS = 500
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters or in none of the corpus's languages."""
+    small_batches(spark, BATCH_ROWS)
     return keep_known_languages(docs)
 
 
@@ -29,6 +34,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    small_batches(spark, BATCH_ROWS)
     return drop_similar_documents(docs)
 
 

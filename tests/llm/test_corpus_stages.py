@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -66,3 +67,17 @@ def test_mix_repeats_documents_unchanged_and_all_are_packed(spark, docs, texts):
 @pytest.mark.parametrize("stage", STAGES)
 def test_stages_take_an_empty_table(spark, docs, stage):
     assert STAGES[stage](spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("stage", ["known_languages", "near_copies"])
+def test_stages_hand_few_documents_to_python_at_once(spark, docs, stage):
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.unset(limit)
+    try:
+        STAGES[stage](spark, docs, "")
+        sizes = spark.range(0, 3000, numPartitions=1).mapInPandas(
+            lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long").collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sum(r.n for r in sizes) == 3000 and max(r.n for r in sizes) <= corpus_pipeline.BATCH_ROWS
