@@ -258,9 +258,14 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def drop_similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group, the smallest id, with all its columns; wordless texts all stay."""
-    dropped = similar_documents(docs, doc_id, text, **options).filter(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("id"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("row_id"))
-    return rows.join(dropped, F.col("row_id") == F.col("id"), "left_anti").select("doc.*")
+    dropped = spooled(similar_documents(docs, doc_id, text, **options).filter(F.col(doc_id) != F.col("component_id")).select(
+        F.col(doc_id).alias("id")), "jaccard")
+    wanted = shared_filter(dropped, "id")
+    listed = F.pandas_udf(lambda places: pd.Series(passes(wanted.value, places.to_numpy())), BooleanType())
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("row_id")).withColumn("listed", listed(filter_place(F.col("row_id"))))
+    # Only documents that the filter lists are shuffled, to be looked up exactly; the others stay where they are.
+    looked_up = rows.filter("listed").join(dropped, F.col("row_id") == F.col("id"), "left_anti")
+    return rows.filter("NOT listed").select("doc.*").unionByName(looked_up.select("doc.*"))
 
 
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

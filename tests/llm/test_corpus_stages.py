@@ -4,6 +4,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -55,6 +56,17 @@ def test_one_near_copy_of_a_group_stays(spark, docs, texts):
     assert set(texts) - {2, 100, 101} == set(left) - {2, 101}
 
 
+def test_documents_without_near_copies_are_not_shuffled(spark, docs, scratch):
+    docs.filter("doc_id <> 100").write.parquet(f"{scratch}/docs")
+    kept = STAGES["near_copies"](spark, spark.read.parquet(f"{scratch}/docs"), "")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Join LeftAnti") == 1
+    # A repeated id goes with all its rows, and one that is NULL stays.
+    twice = docs.filter("doc_id IN (2, 101)").unionByName(docs.filter("doc_id = 101")).unionByName(
+        docs.filter("doc_id = 5").withColumn("doc_id", F.lit(None).cast("long")))
+    assert [r.doc_id for r in STAGES["near_copies"](spark, twice, "").orderBy("doc_id").collect()] == [None, 2]
+
+
 def test_mix_repeats_documents_unchanged_and_all_are_packed(spark, docs, texts):
     mixed = STAGES["source_mix"](spark, docs, "")
     assert mixed.columns == docs.columns
