@@ -229,7 +229,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "jaccard")
 
     tiles = described.select("set_hash", F.explode("keys").alias("key"))
-    tiles = spooled(tiles.distinct(), "jaccard")
+    tiles = tiles.distinct()
     sizes = tiles.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     tiles = spooled(tiles.join(sizes, "key"), "jaccard")
     company = tiles.groupBy("set_hash").agg(F.sum("size").alias("company"))
