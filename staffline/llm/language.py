@@ -198,7 +198,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
         yield from shared.value.score(texts)
 
     limits = F.create_map(*[F.lit(x) for k, v in model.limits.items() for x in (k, float(v))]) if model.limits else None
-    out = docs.select(doc_id, scored(F.col(text)).alias("s")).select(doc_id, "s.*")
+    # A filter on the result would move below it and score every text a second time, in Python workers of its own,
+    # if Spark took the scores to be repeatable.
+    out = docs.select(doc_id, scored.asNondeterministic()(F.col(text)).alias("s")).select(doc_id, "s.*")
     above = F.col("bits") > F.element_at(limits, length_class(F.col("letters"))) if limits is not None else F.lit(False)
     return out.withColumn("rejected", (F.col("letters") == 0) | above)
 

@@ -9,6 +9,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staffline.llm import embedding_dedup, exact_dedup, html_text, jaccard_join, language, mixing, packing, pitman_yor, substring_dedup, toxicity
 from staffline.llm.ngram_models import ClassModels
@@ -231,6 +232,14 @@ def test_languages_of_one_text_are_learned(spark):
     assert [got[i] for i in range(40, 46)] == ["r0", "r1", "r2", "r3", "r4", "und"] and got[0] == "xx"
 
 
+def test_texts_are_scored_once_when_the_result_is_filtered(spark):
+    frame = docs(spark, [invented(i, 30) for i in range(20)] + ["12 34"], ["xx"] * 21).withColumnRenamed("doc_id", "id")
+    scored = language.identify(frame, language.learn_languages(frame), "id").filter("letters > 0")
+    totals = scored.groupBy("letters").agg(F.max("bits").alias("bits"))
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert scored.count() == 20
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, mixing.mix_sources, mixing.repeat_to_mix, packing.pack,
     substring_dedup.drop_repeated_passages, jaccard_join.similar_documents, jaccard_join.drop_similar_documents, language.keep_known_languages,
