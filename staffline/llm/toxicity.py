Draw texts for the toxicity model without shuffling all texts

Symptom: op4_toxicity shuffled 833 MB for a 0.51 GB table (259 MB for 0.10 GB).
Evidence: 563 MB of it were all texts, moved to join them with the 14,389 drawn ids; Spark could not tell that these ids were few.
Fix: the drawn ids are written first, so Spark sees their size and broadcasts them only while they stay below its limit; max_chars bounds the draw. The two class shares are broadcast as well. Word pairs are handed on every 500 texts, so a task that draws more texts needs no more memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 433 s, shuffle 0.25 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.91 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2169 -> 2022 s, shuffle 7.08 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 18.26 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 312 -> 287 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -54,14 +54,15 @@ class ToxicityModel(dict):
         return float((sums[length:] - sums[:-length]).max()) / length
 
 
-def _followed_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct (class, previous word, word) of each batch."""
+def _followed_words(batches: Iterator[pd.DataFrame], texts: int = 500) -> Iterator[pd.DataFrame]:
+    """Distinct (class, previous word, word) of every few texts, so that memory does not follow the size of batches."""
     for batch in batches:
-        pairs = set()
-        for toxic, text in zip(batch["toxic"], batch["text"]):
-            found = LETTERS.findall(text.lower())
-            pairs.update((toxic, hash_pair) for hash_pair in zip(["", *found], found))
-        yield pd.DataFrame([(t, a, b) for t, (a, b) in pairs], columns=["toxic", "before", "word"])
+        for start in range(0, len(batch), texts):
+            part, pairs = batch.iloc[start:start + texts], set()
+            for toxic, text in zip(part["toxic"], part["text"]):
+                found = LETTERS.findall(text.lower())
+                pairs.update((toxic, hash_pair) for hash_pair in zip(["", *found], found))
+            yield pd.DataFrame([(t, a, b) for t, (a, b) in pairs], columns=["toxic", "before", "word"])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 60) -> tuple[float, float]:
@@ -80,14 +81,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """Texts to learn from: text, toxic and the ``share`` of their class that was drawn.
 
     At most about ``max_chars`` characters are drawn per class, by the text's hash, which bounds the model. The
-    draw looks at ids, hashes and lengths only; the texts drawn are then fetched once and written.
+    draw looks at ids, hashes and lengths only; the texts drawn are then fetched once and written. The ids drawn
+    are written first: from the size of their files Spark sees whether it can send them to the texts, and so
+    leave the texts where they are.
     """
     known = docs.filter(F.col(text).isNotNull()).select(doc_id, F.length(text).alias("chars"), F.xxhash64(text).alias("key")).join(
         labels.filter(F.col("toxic").isin(0, 1)).select(doc_id, F.col("toxic").cast("int").alias("toxic")), doc_id)
     known = spooled(known, "toxicity")
     share = known.groupBy("toxic").agg(F.least(F.lit(1.0), F.lit(float(max_chars)) / F.sum("chars")).alias("share"))
-    drawn = known.join(share, "toxic").filter(uniform(F.col("key"), F.lit("sample")) < F.col("share")).select(
-        F.col(doc_id).alias("_id"), "toxic", "share")
+    drawn = spooled(known.join(F.broadcast(share), "toxic").filter(uniform(F.col("key"), F.lit("sample")) < F.col("share")).select(
+        F.col(doc_id).alias("_id"), "toxic", "share"), "toxicity")
     return spooled(docs.join(drawn, F.col(doc_id) == F.col("_id")).select(F.col(text).alias("text"), "toxic", "share"), "toxicity")
 
 

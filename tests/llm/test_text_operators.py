@@ -152,6 +152,32 @@ def test_language_toxicity_and_model_scores_on_held_out_texts(spark):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored) and all(r.n_tokens == len(texts[r.id].split()) + 1 for r in scored)
 
 
+def test_texts_to_learn_toxicity_from_are_drawn_without_moving_the_others(spark, monkeypatch):
+    plans, write = [], toxicity.spooled
+
+    def noted(frame, job):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, job)
+
+    monkeypatch.setattr(toxicity, "spooled", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+        assert toxicity.labelled_sample(docs(spark, [invented(i, 20) for i in range(400)]), labels).count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[-1] and "hashpartitioning" not in plans[-1]
+
+
+def test_labelled_texts_with_repeated_and_missing_ids(spark):
+    frame = spark.createDataFrame([(1, "a b"), (1, "c"), (2, None), (3, ""), (4, "d"), (None, "e"), (6, "f")], "id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 0), (4, 0), (4, None), (None, 1), (5, 1), (6, 2)], "id long, toxic int")
+    rows = toxicity.labelled_sample(frame, labels, "id").collect()
+    assert sorted((r.text, r.toxic) for r in rows) == [("", 0), ("a b", 1), ("a b", 1), ("c", 1), ("c", 1), ("d", 0), ("d", 0)]
+    assert {r.share for r in rows} == {1.0}
+
+
 def test_toxic_passages_start_at_every_word():
     model = toxicity.ToxicityModel({"vileword": 4.0}, passage=10)  # "vileword" is made up for the test
     across = ["w"] * 8 + ["vileword", "w", "w", "vileword"] + ["w"] * 9
