Count the words of toxic and other texts once

Symptom: op4_toxicity still shuffled 263 MB for a 0.51 GB table (148 MB for 0.10 GB).
Evidence: the same word pairs were found in Python and shuffled twice, 109 MB each time: once for the totals of both classes, once for the ratios of the words.
Fix: the counts per word are written once and read for both.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 433 s, shuffle 0.25 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.91 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2169 -> 2022 s, shuffle 7.08 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 18.26 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 312 -> 287 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -107,9 +107,9 @@ def learn_toxicity(sample: DataFrame, min_contexts: int = 6, least_ratio: float
         return None
     sample = sample.withColumn("key", F.xxhash64("text"))
     calibrates = uniform(F.col("key"), F.lit("calibration")) < calibration
-    counts = sample.filter(~calibrates).select("toxic", "text").mapInPandas(
+    counts = spooled(sample.filter(~calibrates).select("toxic", "text").mapInPandas(
         _followed_words, "toxic int, before string, word string").distinct().groupBy("word").agg(
-        F.count_if(F.col("toxic") == 0).alias("c0"), F.count_if(F.col("toxic") == 1).alias("c1"))
+        F.count_if(F.col("toxic") == 0).alias("c0"), F.count_if(F.col("toxic") == 1).alias("c1")), "toxicity")
     sums = counts.agg(*[f(c).alias(f"{n}{c[1]}") for c in ("c0", "c1") for n, f in (
         ("total", F.sum), ("once", lambda c: F.count_if(F.col(c) == 1)), ("twice", lambda c: F.count_if(F.col(c) == 2)),
         ("kinds", lambda c: F.count_if(F.col(c) > 0)))]).first()

@@ -178,6 +178,19 @@ def test_labelled_texts_with_repeated_and_missing_ids(spark):
     assert {r.share for r in rows} == {1.0}
 
 
+def test_words_of_toxic_and_other_texts_are_counted_once(spark, monkeypatch):
+    read, count = spark.sparkContext.accumulator(0), toxicity._followed_words
+
+    def noted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield from count([batch])
+
+    monkeypatch.setattr(toxicity, "_followed_words", noted)
+    sample = spark.createDataFrame([(invented(i, 20), i % 2, 1.0) for i in range(200)], "text string, toxic int, share double")
+    assert toxicity.learn_toxicity(sample, calibration=0.0) is not None and read.value == 200
+
+
 def test_toxic_passages_start_at_every_word():
     model = toxicity.ToxicityModel({"vileword": 4.0}, passage=10)  # "vileword" is made up for the test
     across = ["w"] * 8 + ["vileword", "w", "w", "vileword"] + ["w"] * 9
